@@ -1,0 +1,34 @@
+"""Small building blocks for other operators."""
+
+from collections.abc import Iterable, Mapping
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from txnrisk.functions.numbers import constant
+
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def with_evaluated(rows: DataFrame, name: str, expression: Column) -> DataFrame:
+    """Add a costly column that is computed once per row, however later steps use it.
+
+    Spark moves a filter below the projection that feeds it and so repeats the expression for
+    every mention. It cannot move one below ``explode``; filters on other columns still pass.
+    """
+    return rows.withColumn(name, expression).withColumn(name, F.explode(F.array(name)))
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A few records of plain values, or none, as a frame that needs no Python worker."""
+    records = constant(list(rows), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))
+
+
+def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
+    """Broadcast a narrow frame known to have at most ``row_bound`` rows, if that is few enough.
+
+    A larger one is left to a shuffle join, whose skewed partitions adaptive execution splits.
+    """
+    return F.broadcast(rows) if row_bound <= MAX_BROADCAST_ROWS else rows

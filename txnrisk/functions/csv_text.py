@@ -45,14 +45,11 @@ _COMPLETE_LINE = _line_of(_field(_NUMBER))
 _FULL_WIDTH_LINE = _line_of(_ANY_FIELD)
 _HEADER_LINE = r"\A" + ",".join(map(_field, EXCHANGE_NAMES.values())) + r"\z"
 
-# Nearly every line is a time, 29 plain fractions and a one-digit label, all certainly finite. This
-# pattern has few alternatives to try, so it costs half as much as the general ones and goes first.
-_ROUTINE_LINE = r"\A\d{1,18}(?:\.\d+)?," + r"-?\d{1,18}\.\d+," * (WIDTH - 2) + r'(?:\d|"\d")\r?\z'
-
-
-def is_payment_line(line: Column) -> Column:
-    """Whether a line has 31 fields that are each a number, empty or ``NaN``."""
-    return line.rlike(_ROUTINE_LINE) | line.rlike(_PAYMENT_LINE)
+# Nearly every line is a time, 29 plain fractions and a one-digit label. All these are finite, and
+# the fractions are valid JSON as they stand. This pattern has few alternatives to try, so it costs
+# half as much as the general ones and goes first.
+_PLAIN_FRACTION = r"-?+(?:\d|[1-9]\d{1,17})\.\d+"
+_ROUTINE_LINE = rf'\A\d{{1,18}}(?:\.\d+)?,(?:{_PLAIN_FRACTION},){{{WIDTH - 2}}}+(?:\d|"\d")\r?\z'
 
 
 def is_finite_line(line: Column) -> Column:
@@ -90,6 +87,22 @@ def payment_fields(line: Column) -> Column:
     )
 
 
+def float_texts(line: Column) -> Column:
+    """A payment line as 31 JSON floats, in text; null for every other line.
+
+    An empty field becomes ``NaN``, and a number too large for a double stays one.
+    """
+    fields = F.split(line, ",")
+    of_routine_line = F.concat(
+        F.array(_float_text(F.substring_index(line, ",", 1))),
+        F.slice(fields, 2, WIDTH - 2),
+        F.array(label_field(line).cast("string")),
+    )
+    return F.when(line.rlike(_ROUTINE_LINE), of_routine_line).when(
+        line.rlike(_PAYMENT_LINE), F.transform(F.split(_bare(line), ","), _float_text)
+    )
+
+
 def label_field(line: Column) -> Column:
     """The last field of a payment line as a double, read without parsing the other 30."""
     return _bare(F.substring_index(line, ",", -1)).try_cast("double")
@@ -114,12 +127,18 @@ def _field_kind(field: Column) -> Column:
         return field.rlike(rf"\A{_field(content)}\z")
 
     return (
-        F.when(holds(""), EMPTY_FIELD)
+        F.when(field.rlike(rf"\A{_PLAIN_FRACTION}\z"), DOUBLE_FIELD)
+        .when(holds(""), EMPTY_FIELD)
         .when(holds(r"[+-]?\d++"), INTEGER_FIELD)
         .when(holds(f"(?:{_NUMBER}|NaN)"), DOUBLE_FIELD)
         .otherwise(TEXT_FIELD)
     )
 
 
+def _float_text(field: Column) -> Column:
+    spelled = F.coalesce(field.try_cast("double").cast("string"), F.lit("NaN"))
+    return F.replace(spelled, F.lit("Infinity"), F.lit("1.0E999"))
+
+
 def _bare(text: Column) -> Column:
     return F.regexp_replace(text, r'["\s]', "")

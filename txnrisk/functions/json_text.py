@@ -8,7 +8,14 @@ and reads the string ``"NaN"`` as a number.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIALECT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+# A string field of this name is filled in if the parser meets any error, a wrong type included.
+ERROR_FIELD = "_unparsed"
+
+_DIALECT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "true",
+    "columnNameOfCorruptRecord": ERROR_FIELD,
+}
 
 
 def parse_json(text: Column, schema: str) -> Column:
@@ -16,14 +23,18 @@ def parse_json(text: Column, schema: str) -> Column:
     return F.from_json(text, schema, _DIALECT)
 
 
-def is_flat(payload: Column) -> Column:
-    """Whether bytes are UTF-8 without escapes, and their only closing brace is the last of them.
+def ends_at_first_brace(payload: Column) -> Column:
+    """Whether bytes are valid UTF-8 and their only closing brace is the last of them.
 
-    If ``parse_json`` finds a field in such a text, it has read all of it without an error. The
-    text is then one JSON object, and the costlier ``is_json_object`` need not be asked.
+    If ``parse_json`` reads an object from such a text without an error, nothing can follow it.
     """
     body = F.substring(payload, 1, F.octet_length(payload) - 1).cast("string")
-    return payload.endswith("}") & ~body.contains("}") & ~body.contains("\\") & F.is_valid_utf8(body)
+    return payload.endswith("}") & ~body.contains("}") & F.is_valid_utf8(body)
+
+
+def may_quote_non_finite(text: Column) -> Column:
+    """Whether a text may hold a string that ``parse_json`` takes for NaN or infinity."""
+    return text.rlike(r'"[+-]?(?:NaN|INF|Infinity)"|\\u')
 
 
 def is_json_object(text: Column) -> Column:

@@ -4,12 +4,9 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from txnrisk.functions.csv_text import is_payment_line
 from txnrisk.functions.draws import DEFAULT_SEED
-from txnrisk.operators.exports import parse_lines
-from txnrisk.operators.messages import payload_of_payment
+from txnrisk.operators.messages import encode_lines
 from txnrisk.operators.ordering import with_position
 from txnrisk.operators.sampling import Sampler
 from txnrisk.sources.csv_files import read_export_lines
@@ -27,14 +24,9 @@ def publish_exports(
     ``line_id``, ``send_no`` from 1 and ``payload``.
     """
     lines = read_export_lines(spark, inputs).select("line_id", "line_text")
-    payments = lines.where(is_payment_line(F.col("line_text")))
     order = Sampler("line_id", seed).shuffled_order()
-    outbox = with_position(payments, order, "send_no", after_sort=_encode)
+    messages = encode_lines(lines.orderBy(*order)).drop("line_text")
+    outbox = with_position(messages, "send_no")
     topic.publish(outbox)
     log.info("Sent %d messages", outbox.count())
     return outbox.select("line_id", "send_no", "payload")
-
-
-def _encode(lines: DataFrame) -> DataFrame:
-    kept = lines.drop("line_text").columns
-    return parse_lines(lines).select(*kept, payload_of_payment().alias("payload"))

@@ -28,6 +28,8 @@ MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 500_000
 
 _VECTOR = "feature_vector"
+# Column metadata that spares Spark ML a scan for the number of classes.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def logistic_regression(max_iterations: int = 10, tolerance: float = 1e-6) -> LogisticRegression:
@@ -70,37 +72,26 @@ class FittedModel:
 
     def score(self, payments: DataFrame, output: str = "probability") -> DataFrame:
         """Add the chance of fraud; it is null unless all of the row's features are finite."""
-        return score_with_each(payments, [self], output).drop("model_no")
+        scored, chances = _with_chances(payments, [self])
+        chance = F.when(all_finite(self.features), chances[0]).alias(output)
+        return with_evaluated(scored, chance).select(*payments.drop(output).columns, output)
 
 
 def score_with_each(
-    payments: DataFrame, models: Sequence[FittedModel], output: str = "probability"
+    payments: DataFrame, models: Sequence[FittedModel], only: Sequence[Column] | None = None
 ) -> DataFrame:
-    """One row per payment and model, numbered from 0 as ``model_no``, with the chance of fraud.
+    """The label and ``probability`` for each payment and model, numbered from 0 as ``model_no``.
 
-    The models must share their features. The payments are read and assembled once for all.
+    The payments, whose features must be finite, are read and assembled once for all models.
+    ``only`` gives each model a condition; it does not score the payments that fail it.
     """
-    first = models[0]
-    scored = first.assembler.transform(payments)
-    chances = []
-    for number, model in enumerate(models):
-        classifier, column = model.classifier, f"_chances_{number}"
-        if isinstance(classifier, LogisticRegressionModel):
-            # Plain arithmetic needs no vectors, and keeps the model's training summary, which
-            # holds the whole session, out of the tasks.
-            chances.append(1 / (1 + F.exp(-log_odds(model))))
-            continue
-        only_chances = {
-            classifier.probabilityCol: column,
-            classifier.rawPredictionCol: "",
-            classifier.predictionCol: "",
-        }
-        scored = classifier.transform(scored, only_chances)
-        chances.append(vector_to_array(column)[FRAUD])
-    no_chances = F.array_repeat(F.lit(None).cast("double"), len(models))
-    guarded = F.when(all_finite(first.features), F.array(*chances)).otherwise(no_chances)
-    return scored.withColumn("_chances", guarded).select(
-        *payments.columns, F.posexplode_outer("_chances").alias("model_no", output)
+    scored, chances = _with_chances(payments, models)
+    if only is not None:
+        chances = [F.when(*pair) for pair in zip(only, chances, strict=True)]
+    return (
+        with_evaluated(scored, F.array(*chances).alias("chances"))
+        .select(LABEL, F.posexplode("chances").alias("model_no", "probability"))
+        .where(F.col("probability").isNotNull())
     )
 
 
@@ -140,7 +131,8 @@ def fit(classifier: Estimator, rows: DataFrame, features: Sequence[str] = FEATUR
     """Fit any probabilistic Spark ML classifier. A missing feature value makes the fit fail."""
     assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR, handleInvalid="keep")
     columns = {classifier.featuresCol: _VECTOR, classifier.labelCol: LABEL}
-    model = classifier.fit(assembler.transform(rows).select(_VECTOR, LABEL), columns)
+    label = F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES)
+    model = classifier.fit(assembler.transform(rows).select(_VECTOR, label), columns)
     return FittedModel(PipelineModel([assembler, model]))
 
 
@@ -150,3 +142,27 @@ def fit_all(
     """Fit each classifier to its rows, side by side."""
     spark = tasks[0][1].sparkSession
     return run_together(spark, [partial(fit, *task, features) for task in tasks])
+
+
+def _with_chances(
+    payments: DataFrame, models: Sequence[FittedModel]
+) -> tuple[DataFrame, list[Column]]:
+    """The payments with working columns, and each model's chance of fraud in terms of those."""
+    scored, chances = payments, []
+    for number, model in enumerate(models):
+        classifier, column = model.classifier, f"_chances_{number}"
+        if isinstance(classifier, LogisticRegressionModel):
+            # Plain arithmetic needs no vectors, and keeps the model's training summary, which
+            # holds the whole session, out of the tasks.
+            chances.append(1 / (1 + F.exp(-log_odds(model))))
+            continue
+        if scored is payments:
+            scored = model.assembler.transform(payments)
+        only_chances = {
+            classifier.probabilityCol: column,
+            classifier.rawPredictionCol: "",
+            classifier.predictionCol: "",
+        }
+        scored = classifier.transform(scored, only_chances)
+        chances.append(vector_to_array(column)[FRAUD])
+    return scored, chances

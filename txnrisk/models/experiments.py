@@ -1,7 +1,7 @@
 """Ways to train and test classifiers on labelled payments.
 
-However many models an experiment fits, it reads the payments three times: to count the classes, to
-cache the training rows and to score the test rows.
+However many models an experiment fits on balanced rows, it reads the payments three times: to count
+the classes, to cache the sample and to score the test rows.
 """
 
 import logging
@@ -89,7 +89,7 @@ class Experiment:
 
     def test_balanced(self, fitted: BalancedFit) -> DataFrame:
         """Each model's full metrics record on the test side of its balanced split."""
-        outcomes = self._test(list(fitted.models.values()), fitted.rows.where(F.col("side") == TEST))
+        outcomes = _outcomes(list(fitted.models.values()), fitted.rows.where(F.col("side") == TEST))
         before, train, test = fitted.counts, fitted.trained_on, outcomes[0]
         after = ClassCounts(
             train.fraud_rows + test["tp"] + test["fn"], train.valid_rows + test["tn"] + test["fp"]
@@ -117,14 +117,16 @@ class Experiment:
         """Train with and without undersampling, and test on one untouched hold-out."""
         classifiers = self._or_standard(classifiers)
         in_test = self.sampler.in_test()
-        counts = count_classes(self.rows.where(~in_test))
-        kept = self.sampler.in_balanced(counts.keep_rate)
-        with training_set(self.rows.where(~in_test), counts.total, self.sampler.key) as everything:
-            sets = {"all": everything, "undersampled": everything.where(kept)}
-            sizes = {"all": counts.total, "undersampled": sets["undersampled"].count()}
+        training = self.rows.where(~in_test)
+        counts = count_classes(training)
+        balanced = training.where(self.sampler.in_balanced(counts.keep_rate))
+        # The whole training side is not cached: Spark ML keeps its own, more compact copy.
+        with training_set(balanced, counts.balanced_total, self.sampler.key) as sample:
+            sets = {"all": training, "undersampled": sample}
+            sizes = {"all": counts.total, "undersampled": sample.count()}
             grid = list(product(classifiers, sets))
             models = fit_all([(classifiers[name], sets[on]) for name, on in grid], self.features)
-        outcomes = self._test(models, self.rows.where(in_test))
+        outcomes = _outcomes(models, self.rows.where(in_test))
         usable_rows = counts.total + _test_rows(outcomes[0])
         trials = [(name, on, usable_rows, sizes[on]) for name, on in grid]
         columns = "model_name string, training string, usable_rows bigint, train_rows bigint"
@@ -137,7 +139,7 @@ class Experiment:
         classifiers = self._or_standard(classifiers)
         is_early = F.col("time_s") < cut_at
         models, _, trained_on = self.fit_undersampled(list(classifiers.values()), is_early)
-        outcomes = self._test(models, self.rows.where(~is_early))
+        outcomes = _outcomes(models, self.rows.where(~is_early))
         trials = [(name, trained_on.fraud_rows) for name in classifiers]
         table = self._table(trials, "model_name string, train_frauds bigint", outcomes)
         return _with_fraud_scores(
@@ -161,14 +163,7 @@ class Experiment:
             sizes = dict(zip(numbers, pool.agg(*map(F.count_if, trains.values())).first()))
             tasks = [(classifiers[name], pool.where(trains[fold])) for fold, name in grid]
             models = fit_all(tasks, self.features)
-
-        def score_fold(fold: int) -> DataFrame:
-            first = (fold - 1) * len(classifiers)
-            own = models[first : first + len(classifiers)]
-            scored = score_with_each(self.rows.where(fold_no == fold), own)
-            return scored.withColumn("model_no", F.col("model_no") + first)
-
-        outcomes = _outcomes(reduce(DataFrame.union, map(score_fold, numbers)), len(models))
+        outcomes = _outcomes(models, self.rows, only=[fold_no == fold for fold, _ in grid])
         trials = [(name, fold, sizes[fold]) for fold, name in grid]
         table = self._table(trials, "model_name string, fold_no int, train_rows bigint", outcomes)
         mean_auc = "avg(roc_auc) over (partition by model_name) as mean_auc"
@@ -185,7 +180,7 @@ class Experiment:
         grid = sorted(product(tree_counts, depths))
         forests = [random_forest(trees, depth, self.sampler.seed) for trees, depth in grid]
         models, before, trained_on = self.fit_undersampled(forests, ~in_test)
-        outcomes = self._test(models, self.rows.where(in_test))
+        outcomes = _outcomes(models, self.rows.where(in_test))
         best = max(range(len(grid)), key=lambda number: outcomes[number]["roc_auc"] or 0.0)
         usable_rows = before.total + _test_rows(outcomes[0])
         trials = [(*shape, usable_rows, trained_on.total, shape == grid[best]) for shape in grid]
@@ -207,9 +202,6 @@ class Experiment:
             counts.require_both()
             return fit_all([(each, cached) for each in classifiers], self.features), counts
 
-    def _test(self, models: Sequence[FittedModel], rows: DataFrame) -> list[dict]:
-        return _outcomes(score_with_each(rows, models), len(models))
-
     def _table(self, trials: Sequence[tuple], columns: str, outcomes: Sequence[dict]) -> DataFrame:
         """One row per model: what describes its trial, then its outcome."""
         names = [column.split()[0] for column in columns.split(",")]
@@ -220,12 +212,14 @@ class Experiment:
         return small_frame(self.rows.sparkSession, records, f"{columns}, {_OUTCOME}")
 
 
-def _outcomes(scored: DataFrame, model_count: int) -> list[dict]:
-    """Each model's confusion matrix and ROC AUC."""
-    scores = scored.select("model_no", F.col(LABEL).alias("actual_class"), "probability")
+def _outcomes(
+    models: Sequence[FittedModel], rows: DataFrame, only: Sequence[Column] | None = None
+) -> list[dict]:
+    """Each model's confusion matrix and ROC AUC on the test rows."""
+    scores = score_with_each(rows, models, only).withColumnRenamed(LABEL, "actual_class")
     results = model_metrics(scores, by=["model_no"]).select("model_no", *_NO_TEST_ROWS)
     found = {row.model_no: row.asDict() for row in results.collect()}
-    return [found.get(number, _NO_TEST_ROWS) for number in range(model_count)]
+    return [found.get(number, _NO_TEST_ROWS) for number in range(len(models))]
 
 
 def _counts_outside_each(

@@ -9,7 +9,6 @@ from txnrisk.models.classifiers import (
     log_odds,
     logistic_regression,
     random_forest,
-    training_set,
 )
 from txnrisk.models.experiments import Experiment
 from txnrisk.operators.frames import small_frame
@@ -40,9 +39,8 @@ def logistic_coefficients(experiment: Experiment) -> DataFrame:
     counts = count_classes(experiment.rows)
     counts.require_both()
     regression = logistic_regression(CONVERGENCE_ITERATIONS, CONVERGENCE_TOLERANCE)
-    with training_set(experiment.rows, counts.total, experiment.sampler.key) as rows:
-        model = fit(regression, rows, experiment.features)
-        log_loss = rows.agg(F.avg(_loss(log_odds(model)))).first()[0]
+    model = fit(regression, experiment.rows, experiment.features)
+    log_loss = experiment.rows.agg(F.avg(_loss(log_odds(model)))).first()[0]
     records = (
         {"term": term, "coefficient": value, "train_rows": counts.total, "log_loss": log_loss}
         for term, value in {"intercept": model.classifier.intercept, **coefficients(model)}.items()

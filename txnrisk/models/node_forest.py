@@ -8,7 +8,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import all_finite, comparable, constant
@@ -61,7 +61,7 @@ class NodeForest:
         """Add the chance of fraud; it is null unless all of the row's features are finite."""
         shares = self._trees_sql(lambda leaf: f"{leaf.fraud_share!r}D")
         mean = F.expr(_sum_sql(shares)) / len(shares)
-        return with_evaluated(payments, output, _compiled_apart(F.when(all_finite(FEATURES), mean)))
+        return with_evaluated(payments, F.when(all_finite(FEATURES), mean).alias(output))
 
     def explain(self, payments: DataFrame, from_probability: float = HIGH_FROM) -> DataFrame:
         """The payments scored at least that high, with ``top_feature`` and its ``contribution``.
@@ -84,7 +84,7 @@ class NodeForest:
 
         flagged = self.score(payments).where(F.col("probability") >= from_probability)
         return (
-            with_evaluated(flagged, "_leaves", _compiled_apart(leaves))
+            with_evaluated(flagged, leaves.alias("_leaves"))
             .withColumn("_contributions", totals)
             .withColumn("_top", top)
             .withColumn("top_feature", constant(FEATURES, "array<string>")[F.col("_top")])
@@ -134,12 +134,3 @@ def _sum_sql(terms: list[str], run: int = 32) -> str:
     """Add from left to right, in runs, so that hundreds of trees do not nest hundreds deep."""
     runs = [f"({' + '.join(terms[start : start + run])})" for start in range(0, len(terms), run)]
     return runs[0] if len(runs) == 1 else _sum_sql(runs, run)
-
-
-def _compiled_apart(trees: Column) -> Column:
-    """Have Spark compile an expression into many small methods.
-
-    Whole-stage code generation would put the forest into one method, too long for the JIT
-    compiler and ten times slower. It skips any projection that holds a lambda function.
-    """
-    return F.when(F.exists(F.array(F.lit(True)), lambda always: always), trees)

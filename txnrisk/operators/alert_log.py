@@ -23,7 +23,7 @@ from txnrisk.schemas import ALERT_COLUMNS
 
 # What an alert says, apart from which one it is and when it was written.
 ALERT_CONTENT = ("time_s", "amount", "actual_class", "prediction", "probability", "risk_level")
-AMOUNT_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+AMOUNT_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99, "max_amount": 1.0}
 
 
 def review_queue(alerts: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def review_queue(alerts: DataFrame) -> DataFrame:
         finite_or_null("probability").desc_nulls_last(),
         *newest_first(),
     ]
-    queue = with_position(flagged.select("alert_id", *shown), order, "queue_pos")
+    queue = with_position(flagged.select("alert_id", *shown).orderBy(*order), "queue_pos")
     return queue.select("alert_id", "queue_pos", *shown)
 
 
@@ -53,12 +53,15 @@ def daily_tier_summary(alerts: DataFrame) -> DataFrame:
         F.sum(finite_or_null("probability")).alias("probability_sum"),
         F.count(finite_or_null("probability")).alias("probabilities"),
     )
-    totals = cells.cube("log_day", "tier").agg(
-        F.sum("alerts").alias("alerts"),
-        F.sum("frauds").alias("frauds"),
+    figures = [
+        F.zeroifnull(F.sum("alerts")).alias("alerts"),
+        F.zeroifnull(F.sum("frauds")).alias("frauds"),
         F.zeroifnull(F.sum("amount")).alias("total_amount"),
         F.try_divide(F.sum("probability_sum"), F.sum("probabilities")).alias("mean_probability"),
-    )
+    ]
+    # The grand total is taken apart from the others, because even an empty log has one.
+    parts = cells.groupingSets([["log_day", "tier"], ["log_day"], ["tier"]], "log_day", "tier")
+    totals = parts.agg(*figures).unionByName(cells.agg(*figures), allowMissingColumns=True)
     return totals.withColumn("log_day", F.col("log_day").cast("string")).fillna("ALL")
 
 
@@ -110,7 +113,6 @@ def amount_quantiles(alerts: DataFrame) -> DataFrame:
         *groups,
         F.col("finite_values").alias("alerts"),
         *(F.col("quantiles")[place].alias(name) for place, name in enumerate(AMOUNT_QUANTILES)),
-        F.col("largest").alias("max_amount"),
     )
 
 

@@ -13,16 +13,14 @@ from txnrisk.schemas import EXCHANGE_NAMES, FEATURES, FRAUD, LABEL, VALID
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``is_payment`` and the 31 payment columns, all as doubles, to every line."""
-    parsed = with_evaluated(lines, "_fields", csv_text.payment_fields(F.col("line_text")))
-    is_payment = F.col("_fields").isNotNull().alias("is_payment")
-    return parsed.select(*lines.columns, is_payment, "_fields.*")
+    """The payment lines, with the 31 payment columns added as doubles."""
+    parsed = with_evaluated(lines, csv_text.payment_fields(F.col("line_text")).alias("fields"))
+    return parsed.where("fields is not null").select(*lines.columns, F.inline(F.array("fields")))
 
 
 def typed_payments(lines: DataFrame) -> DataFrame:
     """One row per payment line: its file, 30 features and the label without its fraction."""
-    payments = parse_lines(lines).where("is_payment")
-    return payments.select("source_file", *FEATURES, F.col(LABEL).try_cast("int"))
+    return parse_lines(lines).select("source_file", *FEATURES, F.col(LABEL).try_cast("int"))
 
 
 def with_training_label(lines: DataFrame) -> DataFrame:
@@ -33,7 +31,7 @@ def with_training_label(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     label = csv_text.label_field(line)
     usable = label.isin(VALID, FRAUD) & csv_text.is_finite_line(line)
-    return lines.withColumn(LABEL, F.when(usable, label))
+    return with_evaluated(lines, F.when(usable, label).alias(LABEL))
 
 
 def training_candidates(lines: DataFrame) -> DataFrame:
@@ -47,7 +45,7 @@ def training_candidates(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither payments, headers nor blank, each with its ``problem``."""
-    judged = lines.withColumn("problem", csv_text.line_kind(F.col("line_text")))
+    judged = with_evaluated(lines, csv_text.line_kind(F.col("line_text")).alias("problem"))
     return judged.where(F.col("problem").isin(csv_text.WRONG_WIDTH, csv_text.BAD_NUMBER))
 
 
@@ -76,7 +74,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     those, not its lines, are spread out into 31 rows each.
     """
     patterns = (
-        with_evaluated(lines, "kinds", csv_text.field_kinds(F.col("line_text")))
+        with_evaluated(lines, csv_text.field_kinds(F.col("line_text")).alias("kinds"))
         .where(F.col("kinds").isNotNull())
         .groupBy("source_file", "kinds")
         .count()

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import (
     all_finite,
+    constant,
     count_not_finite,
-    finite_or_null_sql,
+    finite_or_null,
     first_not_finite,
     is_finite,
 )
+from txnrisk.operators.frames import with_evaluated
 from txnrisk.operators.quantiles import approximate_quantiles, with_merge_lane
 from txnrisk.operators.sampling import is_labelled
 from txnrisk.schemas import FEATURES, LABEL
@@ -30,8 +32,8 @@ def feature_columns(rows: DataFrame, exclude: Sequence[str] = BOOKKEEPING_COLUMN
 
 
 def is_usable(features: Sequence[str] = FEATURES) -> Column:
-    """Whether a model can learn from a row: a label of 0 or 1 and finite features; never null."""
-    return F.coalesce(is_labelled(), F.lit(False)) & all_finite(features)
+    """Whether a model can learn from a row: a label of 0 or 1 and finite features."""
+    return is_labelled() & all_finite(features)
 
 
 def assemble_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -39,32 +41,31 @@ def assemble_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> Da
 
     ``bad_values`` counts the null, NaN and infinite values and ``first_bad`` names the first.
     """
-    return rows.withColumns(
-        {
-            "features": F.when(all_finite(features), F.array(*features)),
-            "bad_values": count_not_finite(features),
-            "first_bad": first_not_finite(features),
-        }
+    return with_evaluated(
+        rows,
+        F.when(all_finite(features), F.array(*features)).alias("features"),
+        count_not_finite(features).alias("bad_values"),
+        first_not_finite(features).alias("first_bad"),
     )
 
 
 def profile_by_class(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Count, mean, spread and range of each feature's finite values, for fraud and valid rows."""
-    statistics = ", ".join(
-        f"named_struct('feature_name', '{name}', 'finite_values', count(`{name}`), "
-        f"'missing_values', count(*) - count(`{name}`), 'mean_value', avg(`{name}`), "
-        f"'std_dev', stddev_samp(`{name}`), 'min_value', min(`{name}`), 'max_value', max(`{name}`))"
-        for name in features
-    )
-    finite = (f"{finite_or_null_sql(name)} as `{name}`" for name in features)
-    profile = (
+    values = (
         rows.where(is_labelled())
-        .selectExpr(LABEL, *finite)
-        .groupBy(LABEL)
-        .agg(F.expr(f"array({statistics})").alias("statistics"))
-        .select(LABEL, F.inline("statistics"))
+        .select(LABEL, F.posexplode(F.array(*features)).alias("feature_no", "value"))
+        .withColumn("value", finite_or_null("value"))
+    )
+    profile = values.groupBy("feature_no", LABEL).agg(
+        F.count("value").alias("finite_values"),
+        F.count_if(F.col("value").isNull()).alias("missing_values"),
+        F.avg("value").alias("mean_value"),
+        F.stddev_samp("value").alias("std_dev"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )
-    return profile.select("feature_name", *profile.drop("feature_name").columns)
+    name = constant(features, "array<string>")[F.col("feature_no")]
+    return profile.select(name.alias("feature_name"), *profile.columns[1:])
 
 
 def bin_edges(

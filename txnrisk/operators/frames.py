@@ -11,13 +11,18 @@ from txnrisk.functions.numbers import constant
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def with_evaluated(rows: DataFrame, name: str, expression: Column) -> DataFrame:
-    """Add a costly column that is computed once per row, however later steps use it.
+def with_evaluated(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Add or replace costly named columns, computed once per row however later steps use them.
 
-    Spark moves a filter below the projection that feeds it and so repeats the expression for
-    every mention. It cannot move one below ``explode``; filters on other columns still pass.
+    Two things would otherwise slow them down. Spark moves a filter below the projection that feeds
+    it, and so repeats the expression for every mention; it cannot move one below ``inline``. And
+    whole-stage code generation puts a wide expression into one method, too long for the JIT
+    compiler; a projection that holds a lambda function is compiled in small pieces instead.
     """
-    return rows.withColumn(name, expression).withColumn(name, F.explode(F.array(name)))
+    holds_lambda = F.expr("exists(array(true), always -> always) as _lambda")
+    packed = rows.withColumn("_packed", F.struct(*columns, holds_lambda))
+    names = packed.schema["_packed"].dataType.names
+    return packed.drop(*names).selectExpr("*", "inline(array(_packed))").drop("_packed", "_lambda")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions import json_text
+from txnrisk.functions import csv_text, json_text
 from txnrisk.functions.numbers import (
     all_finite,
     constant,
@@ -28,16 +28,17 @@ NOT_NUMBER = "not_number"
 INCOMPLETE = "incomplete"
 
 
-def payload_of_payment() -> Column:
-    """The message text for a row's 31 payment columns.
+def encode_lines(lines: DataFrame) -> DataFrame:
+    """The payment lines of CSV exports, each with its message text as ``payload``.
 
-    ``to_json`` would quote NaN. Infinities are written as numbers too large for a double.
+    The text is put together directly, because ``to_json`` would quote NaN.
     """
-    members = ", ".join(
-        f"""concat('"{key}": ', coalesce(string(double({name})), 'NaN'))"""
-        for name, key in EXCHANGE_NAMES.items()
+    numbers = with_evaluated(lines, csv_text.float_texts(F.col("line_text")).alias("numbers"))
+    members = ", ', ', ".join(
+        f"'\"{key}\": ', numbers[{place}]" for place, key in enumerate(EXCHANGE_NAMES.values())
     )
-    return F.expr(f"replace(concat('{{', concat_ws(', ', {members}), '}}'), 'Infinity', '1.0E999')")
+    payload = f"concat('{{', {members}, '}}') as payload"
+    return numbers.where("numbers is not null").selectExpr(*lines.columns, payload)
 
 
 def parse_messages(
@@ -48,17 +49,27 @@ def parse_messages(
     ``reason`` is null if the payload is one JSON object with a finite unquoted number under each
     required key. The values mean nothing if the payload is empty, not UTF-8 or not an object.
 
-    A routine message is parsed once. Only the others pay for the checks that find the reason.
+    A flat object of numbers is parsed once. Only the others pay for the checks that find the reason.
     """
     text = F.col("payload").cast("string")
     keys = {name: EXCHANGE_NAMES[name] for name in (*required, *optional)}
-    numbers = json_text.parse_json(text, ", ".join(f"{key} double" for key in keys.values()))
-    parsed = with_evaluated(messages, "_numbers", numbers).selectExpr(
-        *messages.columns, *(f"_numbers.{key} as {name}" for name, key in keys.items())
+    schema = "".join(f"{key} double, " for key in keys.values()) + f"{json_text.ERROR_FIELD} string"
+    parsed = messages.withColumn("_json", json_text.parse_json(text, schema)).selectExpr(
+        "*", *(f"_json.{key} as {name}" for name, key in keys.items())
     )
-    routine = all_finite(required) & json_text.is_flat(F.col("payload"))
-    judged = with_evaluated(parsed, "_fault", F.when(~routine, _fault(text, required)))
-    return judged.selectExpr(*parsed.columns, "_fault.*")
+    complete = all_finite(required)
+    plainly_numbers = (
+        F.col("_json")[json_text.ERROR_FIELD].isNull()
+        & json_text.ends_at_first_brace(F.col("payload"))
+        & (complete | ~json_text.may_quote_non_finite(text))
+    )
+    required_keys = [keys[name] for name in required]
+    fault = F.coalesce(
+        F.when(plainly_numbers, None).otherwise(_malformation(text, required_keys)),
+        F.when(~complete, _fault(INCOMPLETE, first_not_finite(required, required_keys))),
+    )
+    judged = with_evaluated(parsed.withColumn("_fault", fault), *keys, "_fault.*")
+    return judged.drop("_json", "_fault")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -75,7 +86,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         *(f"{finite_or_null_sql(name)} as {name}" for name in FEATURES),
         f"try_cast({finite_or_null_sql(LABEL)} as int) as {LABEL}",
     )
-    return with_evaluated(payments, "null_fields", count_not_finite(PAYMENT_COLUMNS))
+    null_fields = count_not_finite(PAYMENT_COLUMNS).alias("null_fields")
+    return with_evaluated(payments, *PAYMENT_COLUMNS, null_fields)
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
@@ -90,22 +102,18 @@ def rejects(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _fault(text: Column, required: Sequence[str]) -> Column:
-    """The first thing wrong with a message, as ``reason`` and ``bad_field``; null if nothing is."""
+def _fault(reason: str, field: Column | None = None) -> Column:
+    return F.struct(F.lit(reason).alias("reason"), F.lit(field).cast("string").alias("bad_field"))
 
-    def fault(reason: str, field: Column | None = None) -> Column:
-        bad_field = F.lit(field).cast("string")
-        return F.struct(F.lit(reason).alias("reason"), bad_field.alias("bad_field"))
 
-    keys = [EXCHANGE_NAMES[name] for name in required]
+def _malformation(text: Column, keys: Sequence[str]) -> Column:
+    """The first thing wrong with a message, short of missing values; null if there is none."""
     not_number = _first_not_number(text, keys)
-    not_finite = first_not_finite(required, keys)
     return (
-        F.when(F.zeroifnull(F.octet_length(text)) == 0, fault(EMPTY))
-        .when(~F.is_valid_utf8(text), fault(NOT_UTF8))
-        .when(~json_text.is_json_object(text), fault(NOT_OBJECT))
-        .when(not_number.isNotNull(), fault(NOT_NUMBER, not_number))
-        .when(~all_finite(required), fault(INCOMPLETE, not_finite))
+        F.when(F.zeroifnull(F.octet_length(text)) == 0, _fault(EMPTY))
+        .when(~F.is_valid_utf8(text), _fault(NOT_UTF8))
+        .when(~json_text.is_json_object(text), _fault(NOT_OBJECT))
+        .when(not_number.isNotNull(), _fault(NOT_NUMBER, not_number))
     )
 
 

@@ -16,21 +16,17 @@ from txnrisk.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` holds the partition above this many bits of row number.
 _ROW_BITS = 33
+# A running sum is taken within sections of at most 2 ** SECTION_BITS consecutive rows.
+SECTION_BITS = 16
 
 
-def with_position(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    name: str,
-    after_sort: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """Number all rows from 1, without gaps. The order must have no ties.
+def with_position(ordered: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a sorted frame from 1, without gaps. The order must have no ties.
 
-    Sorting reads its input twice, once to choose the ranges. Costly row-by-row work therefore
-    belongs in ``after_sort``, which runs once and must keep every row and unknown column.
+    Sorting reads its input twice, once to choose the ranges, so costly row-by-row work is best
+    done between the sort and this call.
     """
-    slotted = rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id())
-    fixed = materialize(after_sort(slotted))
+    fixed = _with_slots(ordered)
     part = F.shiftright("_slot", _ROW_BITS).cast("int")
     sizes = dict(fixed.groupBy(part).count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
@@ -48,15 +44,14 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``running_<v>``, the sum up to and including the row, and ``total_<v>`` for each value.
 
-    Group keys must not be null, and the order must have no ties within a group. The ranges come
-    from a sample of the rows, so a group that holds most of them is spread over most tasks. A
-    caller who knows ranges of bounded size can pass ``section``, which never falls along the order.
+    Group keys must not be null, and the order must have no ties within a group. The rows are sorted
+    and cut into sections, so a group that holds most of them is spread over most tasks. To skip
+    the sort, pass a ``section`` of bounded size that never falls along the order.
     """
     if section is None:
-        ranged = rows.repartitionByRange(*groups, *order)
-        sectioned = materialize(ranged.withColumn("_section", F.spark_partition_id()))
-    else:
-        sectioned = rows.withColumn("_section", section)
+        rows = _with_slots(rows.orderBy(*groups, *order))
+        section = F.shiftright("_slot", SECTION_BITS)
+    sectioned = rows.withColumn("_section", section).drop("_slot")
     keys = [*groups, "_section"]
 
     across = Window.partitionBy(*groups).orderBy("_section")
@@ -98,3 +93,8 @@ def with_trailing_sums(
         .where(distance == 0)
         .drop("_distance")
     )
+
+
+def _with_slots(ordered: DataFrame) -> DataFrame:
+    """Add ``_slot``, which rises along the order. It is written down, so it can never change."""
+    return materialize(ordered.withColumn("_slot", F.monotonically_increasing_id()))

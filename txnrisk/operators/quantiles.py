@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import constant, finite_or_null_sql, is_finite
+from txnrisk.operators.frames import with_evaluated
 from txnrisk.operators.ordering import with_running_totals
 
 # A KLL sketch of this size takes about 300 KB and is exact up to this many values. Beyond that
@@ -32,31 +33,26 @@ def approximate_quantiles(
 ) -> DataFrame:
     """Quantiles of the finite values, for each group and each column that has any.
 
-    Returns the group keys, ``column_name``, the exact ``finite_values`` and ``largest``, and
-    ``quantiles``: per fraction, a value that occurs, with a rank within ``RANK_ERROR`` of it.
+    Returns the group keys, ``column_name``, the exact count ``finite_values``, and ``quantiles``:
+    per fraction, a value that occurs, with a rank within ``RANK_ERROR`` of it. The fractions 0 and
+    1 give the exact minimum and maximum.
     """
-    summaries = ", ".join(
-        f"named_struct('column_name', '{name}', 'largest', max({finite_or_null_sql(name)}), "
-        f"'sketch', kll_sketch_agg_double({finite_or_null_sql(name)}, {SKETCH_SIZE}))"
-        for name in columns
-    )
-    lanes = with_merge_lane(rows).groupBy(*groups, "_lane")
+    finite = (F.expr(finite_or_null_sql(name)).alias(name) for name in columns)
+    sketches = ", ".join(f"'{x}', kll_sketch_agg_double(`{x}`, {SKETCH_SIZE})" for x in columns)
     merged = (
-        lanes.agg(F.expr(f"array({summaries})").alias("summaries"))
-        .select(*groups, F.inline("summaries"))
-        .where(F.col("largest").isNotNull())
+        with_merge_lane(with_evaluated(rows, *finite))
+        .groupBy(*groups, "_lane")
+        .agg(F.expr(f"map({sketches})").alias("sketches"))
+        .select(*groups, F.explode("sketches").alias("column_name", "sketch"))
+        .where(F.kll_sketch_get_n_double("sketch") > 0)
         .groupBy(*groups, "column_name")
-        .agg(
-            F.max("largest").alias("largest"),
-            F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"),
-        )
+        .agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
     )
     ranks = constant(list(fractions), "array<double>")
     return merged.select(
         *groups,
         "column_name",
         F.kll_sketch_get_n_double("sketch").alias("finite_values"),
-        "largest",
         F.kll_sketch_get_quantile_double("sketch", ranks).alias("quantiles"),
     )
 

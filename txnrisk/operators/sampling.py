@@ -146,14 +146,12 @@ def count_classes(rows: DataFrame) -> ClassCounts:
 def class_balance(rows: DataFrame, by: str = "source_file") -> DataFrame:
     """Class counts, fraud share and undersampling rate per file and, as ``*``, for the table."""
     per_file = rows.groupBy(by).agg(*class_counts(), F.count("*").alias("all_rows"))
-    levels = per_file.groupingSets([[by], []], by).agg(
-        (F.grouping(by) == 1).alias("is_total"),
-        *(F.sum(name).alias(name) for name in ("fraud_rows", "valid_rows", "all_rows")),
-    )
-    frauds, valid, is_total = F.col("fraud_rows"), F.col("valid_rows"), F.col("is_total")
+    whole = per_file.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in per_file.columns[1:]))
+    levels = per_file.selectExpr("'file' as scope", "*").union(whole.selectExpr("'all'", "'*'", "*"))
+    frauds, valid = F.col("fraud_rows"), F.col("valid_rows")
     return levels.select(
-        F.when(is_total, "all").otherwise("file").alias("scope"),
-        F.when(is_total, "*").otherwise(F.col(by)).alias(by),
+        "scope",
+        by,
         frauds,
         valid,
         (F.col("all_rows") - frauds - valid).alias("other_rows"),

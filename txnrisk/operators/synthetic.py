@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.draws import DEFAULT_SEED, random_bits, standard_normal, uniform
+from txnrisk.operators.frames import with_evaluated
 from txnrisk.operators.sampling import is_fraud
 from txnrisk.schemas import LABEL, MEASUREMENTS, PAYMENT_COLUMNS
 
@@ -48,12 +49,11 @@ def labelled_payments(
 def draw_features(keys: DataFrame, key: str = "txn_id", seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a uniform time, 28 standard normal measurements and a lognormal amount."""
     log_amount = LOG_AMOUNT_MEAN + LOG_AMOUNT_STD_DEV * standard_normal(key, "amount", seed)
-    return keys.withColumns(
-        {
-            "time_s": F.floor(uniform(key, "time_s", seed) * PERIOD_SECONDS).cast("double"),
-            **{name: standard_normal(key, name, seed) for name in MEASUREMENTS},
-            "amount": F.exp(log_amount),
-        }
+    return with_evaluated(
+        keys,
+        F.floor(uniform(key, "time_s", seed) * PERIOD_SECONDS).cast("double").alias("time_s"),
+        *(standard_normal(key, name, seed).alias(name) for name in MEASUREMENTS),
+        F.exp(log_amount).alias("amount"),
     )
 
 

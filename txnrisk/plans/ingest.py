@@ -18,12 +18,12 @@ def load_csv_transactions(spark: SparkSession, tables: str, output: str | None =
 
 def csv_load_report(spark: SparkSession, tables: str) -> DataFrame:
     """Account for every line of every export, to show which senders deliver broken files."""
-    return exports.load_report(read_table(spark, tables, "csv_lines"))
+    return exports.load_report(_read(spark, tables, "csv_lines"))
 
 
 def infer_csv_types(spark: SparkSession, tables: str) -> DataFrame:
     """Give each export column's type, to find files where a stray word turns numbers into text."""
-    return exports.infer_types(read_table(spark, tables, "csv_lines"))
+    return exports.infer_types(_read(spark, tables, "csv_lines"))
 
 
 def export_transactions_csv(
@@ -31,7 +31,7 @@ def export_transactions_csv(
 ) -> DataFrame:
     """Write the history as exchange CSV without losing a digit, and return the files read back."""
     path = f"{output_folder(spark, output)}/export"
-    write_payments_csv(read_table(spark, tables, "card_txns"), path)
+    write_payments_csv(_read(spark, tables, "card_txns"), path)
     return read_payments_csv(spark, path)
 
 
@@ -45,10 +45,14 @@ def publish_csv_as_messages(
 
 def decode_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Recover typed payments from the archived topic, so that live traffic can be learned from."""
-    return messages.decode_messages(read_table(spark, tables, "txn_messages"))
+    return messages.decode_messages(_read(spark, tables, "txn_messages"))
 
 
 def message_rejects(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Quarantine the messages that no model can score, bytes and all, and list why."""
-    rejects = messages.rejects(messages.parse_messages(read_table(spark, tables, "txn_messages")))
+    rejects = messages.rejects(messages.parse_messages(_read(spark, tables, "txn_messages")))
     return replace_parquet(rejects, f"{output_folder(spark, output)}/quarantine").drop("payload")
+
+
+def _read(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    return read_table(spark, tables, name, spread=True)

@@ -14,7 +14,8 @@ def score_and_monitor_counts(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Score the archived messages by rule into an alert table, and count its newest by tier."""
-    judged = scoring.judge_messages_with_rule(read_table(spark, tables, "txn_messages"))
+    messages = read_table(spark, tables, "txn_messages", spread=True)
+    judged = scoring.judge_messages_with_rule(messages)
     stored = replace_parquet(scoring.alerts_of(judged), f"{output_folder(spark, output)}/alerts")
     return monitor.headline_counts(stored)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.schemas import CSV_LINE, EXCHANGE_NAMES, LABEL
 from txnrisk.sources import filesystem
+from txnrisk.sources.tables import spread_out
 
 
 def read_export_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -17,7 +18,7 @@ def read_export_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     """
     path = filesystem.first_existing(spark, paths)
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(CSV_LINE).parquet(path)
+        return spread_out(spark.read.schema(CSV_LINE).parquet(path))
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("source_file"),

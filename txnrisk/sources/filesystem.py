@@ -8,6 +8,7 @@ Structured Streaming's checkpoints do, and one writer per output at a time.
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def row_group_sizes(spark: SparkSession, uri: str) -> list[int]:
+    """The row count of each row group of a Parquet file that ``inputFiles`` has named."""
+    system, location = _resolve(spark, unquote(uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(system.getConf(), location)
+    return [group.getRowCount() for group in footer.getBlocks().toArray()]
+
+
 class OwnFolder:
     """A folder that this run made under a fresh name: the only kind that is ever removed."""
 

@@ -20,7 +20,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="txnrisk-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
@@ -36,5 +35,6 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once, into the shared folder, so that all later readers see the same rows."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    path = f"{output_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -18,6 +18,8 @@ TABLE_SCHEMAS = {
 
 # A backlog is worked off in micro-batches of at most this much input per core.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+# Fewer rows than this do not repay a task of their own.
+MIN_ROWS_PER_TASK = 2_500
 
 
 def table_path(tables: str, name: str) -> str:
@@ -25,14 +27,33 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """One of ``TABLE_SCHEMAS``. A missing table is an error."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables, name))
+def read_table(spark: SparkSession, tables: str, name: str, spread: bool = False) -> DataFrame:
+    """One of ``TABLE_SCHEMAS``. A missing table is an error. For ``spread``, see ``spread_out``."""
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables, name))
+    return spread_out(rows) if spread else rows
 
 
-def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """One of ``TABLE_SCHEMAS`` as a stream, from its oldest file on."""
-    return stream_parquet(spark, table_path(tables, name), TABLE_SCHEMAS[name])
+def stream_table(spark: SparkSession, tables: str, name: str, spread: bool = False) -> DataFrame:
+    """One of ``TABLE_SCHEMAS`` as a stream, from its oldest file on. It may not exist yet."""
+    path, schema = table_path(tables, name), TABLE_SCHEMAS[name]
+    rows = stream_parquet(spark, path, schema)
+    return spread_out(rows, read_parquet_or_empty(spark, path, schema)) if spread else rows
+
+
+def spread_out(rows: DataFrame, stored_as: DataFrame | None = None) -> DataFrame:
+    """Share a Parquet table among all cores, by its first column, if its layout would idle most.
+
+    A row group is read by one task, so a table of very few of them is worth a shuffle before
+    costly row-by-row work. A large table has more than enough, and is returned as it is.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = (rows if stored_as is None else stored_as).inputFiles()
+    if 2 * len(files) > cores:
+        return rows
+    sizes = [size for file in files for size in filesystem.row_group_sizes(spark, file)]
+    tasks = min(cores, sum(sizes) // MIN_ROWS_PER_TASK)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 2 * len(sizes) else rows
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests import building
 from txnrisk.session import build_session
 
 
@@ -31,3 +32,14 @@ def data_dir() -> Path:
 @pytest.fixture(scope="session")
 def tables(data_dir) -> str:
     return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory) -> str:
+    return building.odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    return building.write_tables(folder, forest_nodes=building.SMALL_FOREST)

@@ -134,9 +134,8 @@ def _odd_messages(rng: random.Random) -> list[tuple]:
     payloads += [whole[:-1], whole + "}", whole + whole, f"[{whole}]", whole.replace('"', "'")]
     payloads += [whole.lower(), f" {whole}\n", message_text(Memo='"é } \\" ]"')] + [whole] * 60
     payloads += [message_text(Class=label) for label in ["1.5", "2.0", "-1.0", "1e0", "1e12"]]
-    payloads += [
-        message_text(**{key: value}) for key in ["Time", "V7", "Amount", "Class"] for value in values
-    ]
+    for key in ["Time", "V7", "Amount", "Class"]:
+        payloads += [message_text(**{key: value}) for value in values]
     payloads += [json.dumps(dict(zip(KEYS, payment(rng, n % 2)))) for n in range(80)]
     rng.shuffle(payloads)
     return [(n, part, at(rng.uniform(-9e4, 9e4)), p) for n, part, _, p in message_rows(payloads)]

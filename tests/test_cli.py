@@ -6,8 +6,8 @@ from txnrisk.sources.alert_store import AlertStore
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    def command(text: str) -> str:
-        assert main([word.replace("~", str(tmp_path)) for word in text.split()]) == 0
+    def command(text: str, status: int = 0) -> str:
+        assert main([word.replace("~", str(tmp_path)) for word in text.split()]) == status
         return capsys.readouterr().out
 
     return command
@@ -17,14 +17,15 @@ def test_the_whole_system_from_nothing(spark, run, tmp_path):
     run("generate --size 3000 --fraud-share 0.05 --output ~/csv")
     run("load ~/csv --output ~/typed")
     assert "Logistic Regression" in run("train ~/absent.csv ~/csv --output ~/model")
-    assert "|Accuracy|F1 Score|Precision|Recall|ROC AUC|" in run("report ~/model/metrics")
+    report = run("report ~/model")
+    assert "|Accuracy|F1 Score|Precision|Recall|ROC AUC|" in report and "NULL" not in report
     run("publish ~/csv --topic ~/topic")
     run("score --topic ~/topic --output ~/by-rule")
     run("score --topic ~/topic --output ~/by-forest --model ~/model/forest")
     assert "|3000        |150        |" in run("monitor ~/by-rule/alerts --output ~/monitor")
 
     alerts = AlertStore(spark, str(tmp_path / "by-forest" / "alerts")).read()
-    assert alerts.count() == spark.read.parquet(str(tmp_path / "typed/transactions")).count() == 3000
+    assert alerts.count() == spark.read.parquet(f"{tmp_path}/typed/transactions").count() == 3000
     assert alerts.where("prediction <> actual_class").count() < 30
 
 
@@ -33,9 +34,19 @@ def test_a_named_query_can_be_saved(spark, run, tables, tmp_path):
     assert spark.read.parquet(str(tmp_path / "feed")).count() == 20
 
 
-def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, caplog):
-    assert main(["train", str(tmp_path / "absent.csv"), "--output", str(tmp_path / "out")]) == 1
-    assert "None of the input paths exists" in caplog.text
+@pytest.mark.parametrize(
+    ("command", "status", "complaint"),
+    [
+        ("train ~/absent.csv --output ~/out", 1, "None of the input paths exists"),
+        ("query roc_curve ~/absent", 1, "holdout_scores.parquet"),
+        ("generate --size -5 --output ~/out", 1, "must not be negative"),
+        ("score --topic ~/topic --model ~/absent --output ~/out", 1, "no saved model"),
+        ("score --topic ~/absent --output ~/out", 0, "Nothing has been written"),
+    ],
+)
+def test_mistakes_are_reported_without_a_traceback(run, caplog, command, status, complaint):
+    run(command, status)
+    assert complaint in caplog.text
 
 
 def test_help_says_what_every_named_query_is_for(capsys):

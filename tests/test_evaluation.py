@@ -75,7 +75,7 @@ def test_metrics_report_is_nested_replaced_and_readable(spark, tmp_path):
     results = curves.model_metrics(both)
     write_metrics(results, path, keys=["run_id"])
 
-    lines = [line for file in tmp_path.glob("metrics/part-*") for line in file.read_text().splitlines()]
+    lines = "".join(file.read_text() for file in tmp_path.glob("metrics/part-*")).splitlines()
     record = next(r for r in map(json.loads, lines) if r["model_name"] == "Random Forest")
     assert list(record)[1:-1] == "model_name accuracy f1_score precision recall roc_auc".split()
     assert record["confusion_matrix"] == {"TP": 3, "TN": 4, "FP": 1, "FN": 0}

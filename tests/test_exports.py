@@ -51,9 +51,10 @@ def judge_by_hand(line: str) -> tuple[str, list | None]:
 def damaged_lines() -> list[str]:
     rng = random.Random(1)
     pieces = [*'",, \t\r.-+eE0199', "NaN", "nan", "Inf", "d", "0x", "€", '"1"', "e999", "9" * 400]
+    intact = [csv_line(), csv_line(Time="12", Class='"1"'), csv_line(Class="1.0"), HEADER, " "]
     lines = []
     for _ in range(3_000):
-        line = rng.choice([csv_line(), csv_line(Time="12", Class='"1"'), HEADER, " "])
+        line = rng.choice(intact)
         for _ in range(rng.randrange(3)):
             place = rng.choice([0, len(line), rng.randrange(len(line) + 1)])
             line = line[:place] + rng.choice(pieces) + line[place + rng.choice([0, 0, 1, 3]) :]

@@ -73,7 +73,8 @@ def test_values_agree_with_python(spark, damaged):
 
 
 def test_payloads_hold_floats_in_exchange_order(spark):
-    spellings = ["007.50", "+.5", "5.", "1E3", ' "-2" ', "", "NaN", "-1e999", "0.1234567890123456789"]
+    spellings = ["007.50", "+.5", "5.", "1E3", ' "-2" ', "", "NaN", "-1e999"]
+    spellings.append("0.1234567890123456789")
     texts = [csv_line(Time="0042", V1=v1, Class='"1"') + "\r" for v1 in spellings]
     lines = [(n, "a.csv", text) for n, text in enumerate([*texts, HEADER, "1,2", ""])]
     encoded = messages.encode_lines(frame(spark, lines, schemas.CSV_LINE)).orderBy("line_id")

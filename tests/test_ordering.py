@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.building import alert, frame
 from tests.comparing import assert_same_rows
-from txnrisk import schemas
-from txnrisk.operators import frames, monitor, ordering
+from txnrisk import frames, schemas
+from txnrisk.operators import monitor, ordering
 from txnrisk.operators.monitor_history import counts_history
 from txnrisk.plans import monitoring
 from txnrisk.session import session_setting
@@ -74,13 +74,20 @@ def test_counts_history_equals_replaying_the_view(spark, monkeypatch, view_size,
 
 
 def test_a_high_risk_alert_outside_the_view_never_shows(spark):
-    rows = [alert(9, 0, "HIGH RISK"), alert(1, 5, "HIGH RISK"), alert(2, 5, "HIGH RISK"), alert(3, 5)]
-    alerts = frame(spark, rows, schemas.ALERT)
+    high = [alert(9, 0, "HIGH RISK"), alert(1, 5, "HIGH RISK"), alert(2, 5, "HIGH RISK")]
+    alerts = frame(spark, [*high, alert(3, 5)], schemas.ALERT)
     assert_same_rows(monitor.headline_counts(alerts, view_size=2), [(2, 1, 0)])
     listed = monitor.latest_high_risk(alerts, view_size=2)
     assert_same_rows(listed.select("high_rank", "alert_id"), [(1, 2)])
 
 
+@pytest.mark.parametrize("limit", [1, 3_100, 10_000])
+def test_narrowing_a_large_log_loses_none_of_the_newest(spark, odd_tables, monkeypatch, limit):
+    from_whole_log = monitoring.latest_alerts(spark, odd_tables, limit)
+    monkeypatch.setattr(monitoring, "SMALL_LOG_BYTES", 0)
+    assert_same_rows(monitoring.latest_alerts(spark, odd_tables, limit), from_whole_log)
+
+
 def test_a_missing_log_gives_an_empty_view(spark, tmp_path):
     latest = monitoring.latest_alerts(spark, str(tmp_path))
     assert latest.isEmpty() and latest.columns == [*schemas.ALERT_COLUMNS, "recency"]

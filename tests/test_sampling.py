@@ -155,7 +155,8 @@ def test_generated_dataset_has_the_stated_distributions(spark, tmp_path):
     measurements, error = valid[list(schemas.MEASUREMENTS)], 4.5 / math.sqrt(len(valid))
 
     assert len(fraud) == 300 and len(valid) == 19_700
-    assert (measurements.mean().abs() < error).all() and ((measurements.std() - 1).abs() < error).all()
+    assert (measurements.mean().abs() < error).all()
+    assert ((measurements.std() - 1).abs() < error).all()
     assert np.abs(np.corrcoef(measurements.T) - np.eye(28)).max() < error
     assert np.log(valid.amount).agg(["mean", "std"]).tolist() == pytest.approx([2, 1.5], abs=0.05)
     assert rows.time_s.isin(range(172_800)).all()

@@ -25,7 +25,7 @@ def test_a_missing_store_reads_as_empty(spark, tmp_path):
 def test_merging_adds_each_id_once_and_never_changes_a_stored_alert(spark, tmp_path):
     store = AlertStore(spark, str(tmp_path / "alerts"))
     first = [alert(1, 0), alert(2, 86_399), alert(2, 86_399)]
-    second = frame(spark, [alert(2, 9e5, "changed"), alert(3, 0), alert(4, -1, None)], schemas.ALERT)
+    second = frame(spark, [alert(2, 9e5, "other"), alert(3, 0), alert(4, -1, None)], schemas.ALERT)
 
     store.merge(frame(spark, first, schemas.ALERT))
     with pytest.raises(Exception, match="interrupted"):
@@ -92,7 +92,11 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.shared_folder(cluster_session({}))
 
 
-@pytest.mark.parametrize(("rows", "files", "moved"), [(50_000, 1, True), (50_000, 4, False), (9, 1, False)])
+@pytest.mark.parametrize(
+    ("rows", "files", "moved"),
+    [(50_000, 1, True), (50_000, 4, False), (50_000, 20, False), (9, 1, False)],
+)
 def test_only_a_table_of_few_large_row_groups_is_spread(spark, tmp_path, rows, files, moved):
-    table = replace_parquet(spark.range(rows, numPartitions=files), str(tmp_path / "ü 100%"))
-    assert (spread_out(table) is not table) == moved
+    path = str(tmp_path / "_work" / "ü 100%")
+    table = replace_parquet(spark.range(rows, numPartitions=files), path)
+    assert (spread_out(table, path) is not table) == moved

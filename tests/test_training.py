@@ -157,7 +157,7 @@ def test_coefficients_reach_the_lowest_loss(spark, usable, case):
     weights = table.set_index("term").coefficient[["intercept", *FEATURES]].to_numpy()
     design, labels = with_intercept(rows), rows.class_label.to_numpy()
     assert set(table.train_rows) == {len(rows)}
-    assert table.log_loss.tolist() == pytest.approx([log_loss(design, labels, weights)] * 31, abs=1e-9)
+    assert (table.log_loss - log_loss(design, labels, weights)).abs().max() <= 1e-9
     assert table.log_loss[0] <= lowest_log_loss(design, labels) + 1e-5
 
 

@@ -96,8 +96,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    spark.sparkContext.setLogLevel(args.spark_log_level)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        args.run(spark, args)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         log.error("%s", error)
         return 1
@@ -106,6 +108,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txnrisk", description=__doc__)
+    parser.add_argument("--spark-log-level", choices=["INFO", "WARN", "ERROR"], default="ERROR")
     commands = parser.add_subparsers(required=True, metavar="command")
     shared = {
         "inputs": {"nargs": "+", "help": "CSV files, folders or patterns; the first found is used"},

@@ -1,4 +1,4 @@
-"""Small building blocks for other operators."""
+"""Small DataFrame helpers that every layer of the library uses."""
 
 from collections.abc import Iterable, Mapping
 from typing import Any

@@ -17,7 +17,7 @@ def period_no(instant: Column | str, seconds: int) -> Column:
 
 def period_start(number: Column | str, seconds: int) -> Column:
     """The first instant of a period numbered by ``period_no``."""
-    return F.timestamp_seconds(as_column(number) * seconds)
+    return F.timestamp_seconds(as_column(number).cast("bigint") * seconds)
 
 
 def utc_date(instant: Column | str) -> Column:

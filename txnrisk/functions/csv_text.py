@@ -45,11 +45,15 @@ _COMPLETE_LINE = _line_of(_field(_NUMBER))
 _FULL_WIDTH_LINE = _line_of(_ANY_FIELD)
 _HEADER_LINE = r"\A" + ",".join(map(_field, EXCHANGE_NAMES.values())) + r"\z"
 
-# Nearly every line is a time, 29 plain fractions and a one-digit label. All these are finite, and
-# the fractions are valid JSON as they stand. This pattern has few alternatives to try, so it costs
-# half as much as the general ones and goes first.
+# Nearly every line is a time, 29 plain fractions and a label. All these are finite, and the
+# fractions are valid JSON as they stand. This pattern has few alternatives to try, so it costs a
+# third as much as the general ones and goes first.
+_PLAIN_NUMBER = r"\d{1,18}(?:\.\d+)?"
 _PLAIN_FRACTION = r"-?+(?:\d|[1-9]\d{1,17})\.\d+"
-_ROUTINE_LINE = rf'\A\d{{1,18}}(?:\.\d+)?,(?:{_PLAIN_FRACTION},){{{WIDTH - 2}}}+(?:\d|"\d")\r?\z'
+_ROUTINE_LINE = (
+    rf"\A{_PLAIN_NUMBER},(?:{_PLAIN_FRACTION},){{{WIDTH - 2}}}+"
+    rf'(?:{_PLAIN_NUMBER}|"{_PLAIN_NUMBER}")\r?\z'
+)
 
 
 def is_finite_line(line: Column) -> Column:
@@ -110,11 +114,13 @@ def label_field(line: Column) -> Column:
 
 def field_kinds(line: Column) -> Column:
     """One letter per field of a 31-field line; null for headers and lines of another width."""
-    fractional_time = F.substring_index(line, ",", 1).contains(".")
-    after_time = DOUBLE_FIELD * (WIDTH - 2) + INTEGER_FIELD
-    of_routine_line = F.when(fractional_time, DOUBLE_FIELD + after_time).otherwise(
-        INTEGER_FIELD + after_time
-    )
+
+    def of_plain_number(end: int) -> Column:
+        has_fraction = F.substring_index(line, ",", end).contains(".")
+        return F.when(has_fraction, DOUBLE_FIELD).otherwise(INTEGER_FIELD)
+
+    fractions = F.lit(DOUBLE_FIELD * (WIDTH - 2))
+    of_routine_line = F.concat(of_plain_number(1), fractions, of_plain_number(-1))
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
     return F.when(line.rlike(_ROUTINE_LINE), of_routine_line).when(
         line.rlike(_FULL_WIDTH_LINE) & ~line.rlike(_HEADER_LINE),

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from txnrisk.functions.numbers import ratio_or_zero
 
 CELLS = ("tp", "tn", "fp", "fn")
-WEIGHTED_SCORES = ("accuracy", "weighted_f1", "weighted_precision", "weighted_recall")
 
 
 def confusion_cells(is_fraud: Column, flagged: Column) -> dict[str, Column]:
@@ -46,7 +45,7 @@ def accuracy() -> Column:
 
 
 def weighted_scores() -> list[Column]:
-    """``WEIGHTED_SCORES``: each class's score, weighted by the class's true share of the rows."""
+    """Accuracy, then F1, precision and recall averaged over both classes by their true shares."""
     return [
         accuracy(),
         _weighted(_f1("tp"), _f1("tn")).alias("weighted_f1"),

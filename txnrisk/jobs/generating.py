@@ -17,6 +17,8 @@ def generate_dataset(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Overwrite a CSV folder with ``size`` stand-in payments, and return them with their ids."""
+    if size < 0:
+        raise ValueError(f"The size must not be negative, but is {size}")
     keys = spark.range(size, numPartitions=size // ROWS_PER_FILE + 1).toDF("txn_id")
     return generate_for_keys(keys, output, fraud_share, seed)
 

@@ -11,7 +11,6 @@ from txnrisk.models.experiments import BalancedFit, Experiment
 from txnrisk.models.store import ModelStore
 from txnrisk.operators.evaluation import FOREST
 from txnrisk.operators.exports import training_candidates, with_training_label
-from txnrisk.operators.features import is_usable
 from txnrisk.operators.sampling import ClassCounts, Sampler, class_counts
 from txnrisk.schemas import LABEL
 from txnrisk.session import run_together

@@ -16,10 +16,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.frames import with_evaluated
 from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.functions.numbers import all_finite
 from txnrisk.operators.evaluation import FOREST, LOGISTIC
-from txnrisk.operators.frames import with_evaluated
 from txnrisk.schemas import FEATURES, FRAUD, LABEL
 from txnrisk.session import run_together
 
@@ -50,7 +50,7 @@ def standard_classifiers(seed: int = DEFAULT_SEED) -> dict[str, Estimator]:
 
 
 class FittedModel:
-    """A Spark ML model of two stages: the assembler, which fixes the feature order, and a classifier."""
+    """A Spark ML model in two stages: an assembler, which fixes feature order, and a classifier."""
 
     def __init__(self, stages: PipelineModel):
         self._stages = stages

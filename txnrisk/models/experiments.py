@@ -6,14 +6,14 @@ the classes, to cache the sample and to score the test rows.
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import asdict, dataclass
 from itertools import product
 
 from pyspark.ml import Estimator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.frames import small_frame
 from txnrisk.functions import metrics
 from txnrisk.models.classifiers import (
     FittedModel,
@@ -24,8 +24,7 @@ from txnrisk.models.classifiers import (
     training_set,
 )
 from txnrisk.operators.curves import model_metrics
-from txnrisk.operators.features import is_usable
-from txnrisk.operators.frames import small_frame
+from txnrisk.operators.features import usable_rows
 from txnrisk.operators.sampling import (
     STANDARD_SAMPLER,
     TEST,
@@ -45,9 +44,34 @@ TUNED_TREES = (20, 40)
 TUNED_DEPTHS = (3, 5, 8)
 FIRST_DAY_SECONDS = 86_400
 
-_OUTCOME = "tp bigint, tn bigint, fp bigint, fn bigint, roc_auc double"
-_NO_TEST_ROWS = {"tp": 0, "tn": 0, "fp": 0, "fn": 0, "roc_auc": None}
-_TEST_SIZES = ("tp + tn + fp + fn as test_rows", "tp + fn as test_frauds")
+# All that an experiment may record about one model; each shows the columns that it fills in.
+_TRIAL = (
+    "model_name string, training string, fold_no int, num_trees int, max_depth int, "
+    "usable_rows bigint, fraud_rows bigint, valid_rows bigint, train_rows bigint, "
+    "train_frauds bigint, test_rows bigint, test_frauds bigint, "
+    "tp bigint, tn bigint, fp bigint, fn bigint, roc_auc double, is_best boolean"
+)
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """How a model did on its test rows. ``roc_auc`` is ``None`` unless they hold both classes."""
+
+    tp: int = 0
+    tn: int = 0
+    fp: int = 0
+    fn: int = 0
+    roc_auc: float | None = None
+
+    @property
+    def tested_on(self) -> ClassCounts:
+        """The classes of the test rows."""
+        return ClassCounts(self.tp + self.fn, self.tn + self.fp)
+
+    def record(self, **trial) -> dict:
+        """The outcome together with what describes its trial."""
+        tested = {"test_rows": self.tested_on.total, "test_frauds": self.tested_on.fraud_rows}
+        return trial | tested | asdict(self)
 
 
 @dataclass(frozen=True)
@@ -64,7 +88,10 @@ class BalancedFit:
 
 
 class Experiment:
-    """Training and testing on the usable rows of a table: labelled 0 or 1, with finite features."""
+    """Training and testing on the usable rows of a table: labelled 0 or 1, with finite features.
+
+    Wherever ``classifiers`` are left out, the logistic regression and the forest are compared.
+    """
 
     def __init__(
         self,
@@ -74,7 +101,7 @@ class Experiment:
     ):
         self.sampler = sampler
         self.features = features
-        self.rows = payments.where(is_usable(features)).select(sampler.key, *features, LABEL)
+        self.rows = usable_rows(payments, features).select(sampler.key, *features, LABEL)
 
     def fit_balanced(
         self, classifiers: Classifiers | None = None, counts: ClassCounts | None = None
@@ -89,16 +116,16 @@ class Experiment:
 
     def test_balanced(self, fitted: BalancedFit) -> DataFrame:
         """Each model's full metrics record on the test side of its balanced split."""
-        outcomes = _outcomes(list(fitted.models.values()), fitted.rows.where(F.col("side") == TEST))
-        before, train, test = fitted.counts, fitted.trained_on, outcomes[0]
-        after = ClassCounts(
-            train.fraud_rows + test["tp"] + test["fn"], train.valid_rows + test["tn"] + test["fp"]
+        outcomes = _test(list(fitted.models.values()), fitted.rows.where(F.col("side") == TEST))
+        log.info("Undersampled %s to %s", fitted.counts, fitted.trained_on + outcomes[0].tested_on)
+        sizes = {**asdict(fitted.counts), "train_rows": fitted.trained_on.total}
+        records = [
+            outcome.record(model_name=name, **sizes)
+            for name, outcome in zip(fitted.models, outcomes, strict=True)
+        ]
+        return self._table(records).select(
+            "model_name", *sizes, *metrics.CELLS, *metrics.weighted_scores(), "roc_auc"
         )
-        log.info("Undersampled %s to %s", before, after)
-        trials = [(name, before.fraud_rows, before.valid_rows, train.total) for name in fitted.models]
-        columns = "model_name string, fraud_rows bigint, valid_rows bigint, train_rows bigint"
-        table = self._table(trials, columns, outcomes)
-        return table.select(*table.drop("roc_auc").columns, *metrics.weighted_scores(), "roc_auc")
 
     def fit_undersampled(
         self, classifiers: Sequence[Estimator], within: Column | None = None
@@ -126,11 +153,16 @@ class Experiment:
             sizes = {"all": counts.total, "undersampled": sample.count()}
             grid = list(product(classifiers, sets))
             models = fit_all([(classifiers[name], sets[on]) for name, on in grid], self.features)
-        outcomes = _outcomes(models, self.rows.where(in_test))
-        usable_rows = counts.total + _test_rows(outcomes[0])
-        trials = [(name, on, usable_rows, sizes[on]) for name, on in grid]
-        columns = "model_name string, training string, usable_rows bigint, train_rows bigint"
-        return _with_fraud_scores(self._table(trials, columns, outcomes))
+
+        outcomes = _test(models, self.rows.where(in_test))
+        usable = counts.total + outcomes[0].tested_on.total
+        records = [
+            outcome.record(model_name=name, training=on, usable_rows=usable, train_rows=sizes[on])
+            for (name, on), outcome in zip(grid, outcomes, strict=True)
+        ]
+        return self._table(records).select(
+            "model_name", "training", "usable_rows", "train_rows", *_fraud_scores()
+        )
 
     def out_of_time(
         self, cut_at: float = FIRST_DAY_SECONDS, classifiers: Classifiers | None = None
@@ -139,18 +171,21 @@ class Experiment:
         classifiers = self._or_standard(classifiers)
         is_early = F.col("time_s") < cut_at
         models, _, trained_on = self.fit_undersampled(list(classifiers.values()), is_early)
-        outcomes = _outcomes(models, self.rows.where(~is_early))
-        trials = [(name, trained_on.fraud_rows) for name in classifiers]
-        table = self._table(trials, "model_name string, train_frauds bigint", outcomes)
-        return _with_fraud_scores(
-            table.selectExpr("model_name", "train_frauds", *_TEST_SIZES, *metrics.CELLS, "roc_auc")
+
+        outcomes = _test(models, self.rows.where(~is_early))
+        records = [
+            outcome.record(model_name=name, train_frauds=trained_on.fraud_rows)
+            for name, outcome in zip(classifiers, outcomes, strict=True)
+        ]
+        return self._table(records).select(
+            "model_name", "train_frauds", "test_rows", "test_frauds", *_fraud_scores()
         )
 
     def cross_validate(self, folds: int = 5, classifiers: Classifiers | None = None) -> DataFrame:
         """Test on each whole fold after training on a balanced sample of the others."""
         classifiers = self._or_standard(classifiers)
-        fold_no, numbers = self.sampler.fold_no(folds), range(1, folds + 1)
-        outside = _counts_outside_each(self.rows, fold_no, numbers)
+        fold_no = self.sampler.fold_no(folds)
+        outside = _counts_outside_each(self.rows, fold_no, folds)
         trains = {
             fold: (fold_no != fold) & self.sampler.in_balanced(counts.keep_rate)
             for fold, counts in outside.items()
@@ -158,16 +193,22 @@ class Experiment:
         # The folds' samples come from one draw, so the widest of them contains all the others.
         widest = max(outside.values(), key=lambda counts: counts.keep_rate)
         sampled = self.rows.where(self.sampler.in_balanced(widest.keep_rate))
-        grid = list(product(numbers, classifiers))
+        grid = list(product(classifiers, trains))
         with training_set(sampled, widest.balanced_total, self.sampler.key) as pool:
-            sizes = dict(zip(numbers, pool.agg(*map(F.count_if, trains.values())).first()))
-            tasks = [(classifiers[name], pool.where(trains[fold])) for fold, name in grid]
+            counted = pool.agg(*map(F.count_if, trains.values())).first()
+            sizes = dict(zip(trains, counted, strict=True))
+            tasks = [(classifiers[name], pool.where(trains[fold])) for name, fold in grid]
             models = fit_all(tasks, self.features)
-        outcomes = _outcomes(models, self.rows, only=[fold_no == fold for fold, _ in grid])
-        trials = [(name, fold, sizes[fold]) for fold, name in grid]
-        table = self._table(trials, "model_name string, fold_no int, train_rows bigint", outcomes)
-        mean_auc = "avg(roc_auc) over (partition by model_name) as mean_auc"
-        return table.selectExpr(*table.columns[:3], *_TEST_SIZES, "roc_auc", mean_auc)
+
+        outcomes = _test(models, self.rows, only=[fold_no == fold for _, fold in grid])
+        records = [
+            outcome.record(model_name=name, fold_no=fold, train_rows=sizes[fold])
+            for (name, fold), outcome in zip(grid, outcomes, strict=True)
+        ]
+        mean_auc = F.avg("roc_auc").over(Window.partitionBy("model_name")).alias("mean_auc")
+        return self._table(records).select(
+            "model_name", "fold_no", "train_rows", "test_rows", "test_frauds", "roc_auc", mean_auc
+        )
 
     def tune_forest(
         self, tree_counts: Sequence[int] = TUNED_TREES, depths: Sequence[int] = TUNED_DEPTHS
@@ -180,16 +221,19 @@ class Experiment:
         grid = sorted(product(tree_counts, depths))
         forests = [random_forest(trees, depth, self.sampler.seed) for trees, depth in grid]
         models, before, trained_on = self.fit_undersampled(forests, ~in_test)
-        outcomes = _outcomes(models, self.rows.where(in_test))
-        best = max(range(len(grid)), key=lambda number: outcomes[number]["roc_auc"] or 0.0)
-        usable_rows = before.total + _test_rows(outcomes[0])
-        trials = [(*shape, usable_rows, trained_on.total, shape == grid[best]) for shape in grid]
-        columns = (
-            "num_trees int, max_depth int, usable_rows bigint, train_rows bigint, is_best boolean"
+
+        outcomes = _test(models, self.rows.where(in_test))
+        best = max(range(len(grid)), key=lambda number: outcomes[number].roc_auc or 0.0)
+        usable = before.total + outcomes[0].tested_on.total
+        sizes = {"usable_rows": usable, "train_rows": trained_on.total}
+        records = [
+            outcomes[n].record(num_trees=trees, max_depth=depth, is_best=n == best, **sizes)
+            for n, (trees, depth) in enumerate(grid)
+        ]
+        trials = self._table(records).select(
+            "num_trees", "max_depth", *sizes, "test_frauds", "roc_auc", "is_best"
         )
-        table = self._table(trials, columns, outcomes)
-        shown = [*table.columns[:4], "tp + fn as test_frauds", "roc_auc", "is_best"]
-        return table.selectExpr(*shown), models[best]
+        return trials, models[best]
 
     def _or_standard(self, classifiers: Classifiers | None) -> Classifiers:
         return classifiers or standard_classifiers(self.sampler.seed)
@@ -202,43 +246,28 @@ class Experiment:
             counts.require_both()
             return fit_all([(each, cached) for each in classifiers], self.features), counts
 
-    def _table(self, trials: Sequence[tuple], columns: str, outcomes: Sequence[dict]) -> DataFrame:
-        """One row per model: what describes its trial, then its outcome."""
-        names = [column.split()[0] for column in columns.split(",")]
-        records = (
-            dict(zip(names, trial, strict=True)) | outcome
-            for trial, outcome in zip(trials, outcomes, strict=True)
-        )
-        return small_frame(self.rows.sparkSession, records, f"{columns}, {_OUTCOME}")
+    def _table(self, records: Sequence[dict]) -> DataFrame:
+        return small_frame(self.rows.sparkSession, records, _TRIAL)
 
 
-def _outcomes(
+def _test(
     models: Sequence[FittedModel], rows: DataFrame, only: Sequence[Column] | None = None
-) -> list[dict]:
-    """Each model's confusion matrix and ROC AUC on the test rows."""
+) -> list[Outcome]:
+    """Test all models in one pass over the rows. ``only`` is as in ``score_with_each``."""
     scores = score_with_each(rows, models, only).withColumnRenamed(LABEL, "actual_class")
-    results = model_metrics(scores, by=["model_no"]).select("model_no", *_NO_TEST_ROWS)
-    found = {row.model_no: row.asDict() for row in results.collect()}
-    return [found.get(number, _NO_TEST_ROWS) for number in range(len(models))]
+    results = model_metrics(scores, by=["model_no"]).select("model_no", *metrics.CELLS, "roc_auc")
+    found = {model_no: Outcome(*figures) for model_no, *figures in results.collect()}
+    return [found.get(model_no, Outcome()) for model_no in range(len(models))]
 
 
-def _counts_outside_each(
-    rows: DataFrame, fold_no: Column, numbers: Sequence[int]
-) -> dict[int, ClassCounts]:
-    per_fold = rows.groupBy(fold_no.alias("fold_no")).agg(*class_counts()).collect()
+def _counts_outside_each(rows: DataFrame, fold_no: Column, folds: int) -> dict[int, ClassCounts]:
+    per_fold = rows.groupBy(fold_no).agg(*class_counts()).collect()
+    inside = {fold: ClassCounts(*counts) for fold, *counts in per_fold}
     return {
-        number: ClassCounts(
-            sum(fold.fraud_rows for fold in per_fold if fold.fold_no != number),
-            sum(fold.valid_rows for fold in per_fold if fold.fold_no != number),
-        )
-        for number in numbers
+        fold: sum((counts for other, counts in inside.items() if other != fold), ClassCounts(0, 0))
+        for fold in range(1, folds + 1)
     }
 
 
-def _test_rows(outcome: Mapping[str, int]) -> int:
-    return sum(outcome[cell] for cell in metrics.CELLS)
-
-
-def _with_fraud_scores(table: DataFrame) -> DataFrame:
-    scores = [metrics.fraud_precision(), metrics.fraud_recall()]
-    return table.select(*table.drop("roc_auc").columns, *scores, "roc_auc")
+def _fraud_scores() -> list[Column | str]:
+    return [*metrics.CELLS, metrics.fraud_precision(), metrics.fraud_recall(), "roc_auc"]

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.frames import small_frame
 from txnrisk.models.classifiers import (
     coefficients,
     fit,
@@ -11,7 +12,6 @@ from txnrisk.models.classifiers import (
     random_forest,
 )
 from txnrisk.models.experiments import Experiment
-from txnrisk.operators.frames import small_frame
 from txnrisk.operators.sampling import count_classes, is_fraud
 
 # Limits under which the optimiser runs until the loss has stopped falling.

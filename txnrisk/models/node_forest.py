@@ -11,9 +11,9 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.frames import small_frame, with_evaluated
 from txnrisk.functions.numbers import all_finite, comparable, constant
 from txnrisk.functions.risk import HIGH_FROM
-from txnrisk.operators.frames import small_frame, with_evaluated
 from txnrisk.schemas import FEATURES, FOREST_NODE
 
 # The forest becomes part of the query plan, so its size is checked. The standard one has 1,260

@@ -11,10 +11,15 @@ from txnrisk.sources import filesystem
 
 def load_model(spark: SparkSession, path: str) -> Model:
     """A model saved by Spark ML, or a Parquet table of forest nodes. A missing one is an error."""
-    if not filesystem.exists(spark, path):
-        raise FileNotFoundError(f"There is no saved model at {path}")
     if "metadata" in filesystem.list_names(spark, path):
         return FittedModel.load(spark, path)
+    return load_node_forest(spark, path)
+
+
+def load_node_forest(spark: SparkSession, path: str) -> NodeForest:
+    """The forest in a Parquet table of nodes. A missing one is an error."""
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"There is no saved model at {path}")
     return NodeForest(spark.read.schema(FOREST_NODE).parquet(path))
 
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from txnrisk.operators.frames import small_frame
+from txnrisk.frames import small_frame
 from txnrisk.operators.quantiles import edges_below, exact_quantiles, finite_values
 from txnrisk.schemas import FEATURES
 

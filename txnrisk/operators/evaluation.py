@@ -99,8 +99,10 @@ def threshold_sweep(scores: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFram
     cells = (
         usable_scores(scores)
         .groupBy(*by, grid_step("probability", 100).alias("percent"))
-        .agg(F.expr("struct(count_if(is_fraud) as frauds, count_if(not is_fraud) as valid) as cell"))
+        .agg(F.count_if("is_fraud").alias("frauds"), F.count_if(~F.col("is_fraud")).alias("valid"))
+        .withColumn("cell", F.struct("frauds", "valid"))
     )
+    # A model has at most 101 cells. Looking each step up among them also yields the empty steps.
     grid = (
         cells.groupBy(*by)
         .agg(F.map_from_entries(F.collect_list(F.struct("percent", "cell"))).alias("cells"))

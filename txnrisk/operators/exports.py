@@ -6,9 +6,9 @@ The input everywhere is a frame of ``line_id, source_file, line_text``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.frames import with_evaluated
 from txnrisk.functions import csv_text
 from txnrisk.functions.numbers import constant
-from txnrisk.operators.frames import with_evaluated
 from txnrisk.schemas import EXCHANGE_NAMES, FEATURES, FRAUD, LABEL, VALID
 
 

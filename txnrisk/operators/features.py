@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.frames import with_evaluated
 from txnrisk.functions.numbers import (
     all_finite,
     constant,
@@ -13,7 +14,6 @@ from txnrisk.functions.numbers import (
     first_not_finite,
     is_finite,
 )
-from txnrisk.operators.frames import with_evaluated
 from txnrisk.operators.quantiles import approximate_quantiles, with_merge_lane
 from txnrisk.operators.sampling import is_labelled
 from txnrisk.schemas import FEATURES, LABEL
@@ -31,9 +31,13 @@ def feature_columns(rows: DataFrame, exclude: Sequence[str] = BOOKKEEPING_COLUMN
     return [name for name in rows.columns if name not in exclude]
 
 
-def is_usable(features: Sequence[str] = FEATURES) -> Column:
-    """Whether a model can learn from a row: a label of 0 or 1 and finite features."""
-    return is_labelled() & all_finite(features)
+def usable_rows(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The rows that a model can learn from: a label of 0 or 1 and finite features.
+
+    A later filter on the label or the key, such as a sample, runs before the features are checked.
+    """
+    checked = with_evaluated(rows.where(is_labelled()), all_finite(features).alias("_finite"))
+    return checked.where("_finite").drop("_finite")
 
 
 def assemble_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

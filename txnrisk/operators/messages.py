@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.frames import with_evaluated
 from txnrisk.functions import csv_text, json_text
 from txnrisk.functions.numbers import (
     all_finite,
@@ -17,7 +18,6 @@ from txnrisk.functions.numbers import (
     finite_or_null_sql,
     first_not_finite,
 )
-from txnrisk.operators.frames import with_evaluated
 from txnrisk.schemas import EXCHANGE_NAMES, FEATURES, LABEL, PAYMENT_COLUMNS
 
 # What can be wrong with a message, in the order in which it is checked.
@@ -49,7 +49,7 @@ def parse_messages(
     ``reason`` is null if the payload is one JSON object with a finite unquoted number under each
     required key. The values mean nothing if the payload is empty, not UTF-8 or not an object.
 
-    A flat object of numbers is parsed once. Only the others pay for the checks that find the reason.
+    A flat object of numbers is parsed once. Only other messages pay for the strict checks.
     """
     text = F.col("payload").cast("string")
     keys = {name: EXCHANGE_NAMES[name] for name in (*required, *optional)}
@@ -68,8 +68,8 @@ def parse_messages(
         F.when(plainly_numbers, None).otherwise(_malformation(text, required_keys)),
         F.when(~complete, _fault(INCOMPLETE, first_not_finite(required, required_keys))),
     )
-    judged = with_evaluated(parsed.withColumn("_fault", fault), *keys, "_fault.*")
-    return judged.drop("_json", "_fault")
+    judged = with_evaluated(parsed, *keys, fault.alias("_fault"))
+    return judged.selectExpr(*messages.columns, *keys, "_fault.*")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

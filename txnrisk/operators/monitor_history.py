@@ -8,15 +8,16 @@ looked at only in edge seconds, of which each minute has one, so the log is neve
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.frames import broadcast_if_small
 from txnrisk.functions.clock import DAY, MINUTE, period_start
 from txnrisk.functions.risk import HIGH_RISK, MEDIUM_RISK, in_tier
-from txnrisk.operators.frames import broadcast_if_small
 from txnrisk.operators.monitor import VIEW_SIZE, newest_first
 from txnrisk.operators.ordering import with_running_totals
 from txnrisk.sources.scratch import materialize
 
-# A crowded edge second is first thinned out in this many independent parts.
-EDGE_SALTS = 1_024
+# A crowded edge second is thinned out in steps, each time in this many independent parts. A part
+# passes on no more alerts than the view holds, so every step bounds the input of the next.
+EDGE_SALTS = (2_048, 8)
 
 
 def counts_history(alerts: DataFrame, view_size: int = VIEW_SIZE) -> DataFrame:
@@ -95,13 +96,15 @@ def _views(seconds: DataFrame, view_size: int) -> DataFrame:
 def _edge_alerts(marked: DataFrame, views: DataFrame) -> DataFrame:
     """The newest alerts of the edge seconds, each with its ``depth`` and the counts down to it."""
     edges = views.groupBy("second").agg(F.max("depth").alias("deepest"))
-    part = ["second", F.pmod(F.xxhash64("alert_id"), F.lit(EDGE_SALTS))]
-    candidates = (
-        marked.join(broadcast_if_small(edges, views.count()), "second")
-        .repartition(*part)
-        .withColumn("depth", F.row_number().over(Window.partitionBy(*part).orderBy(*newest_first())))
-        .where(F.col("depth") <= F.col("deepest"))
-    )
+    candidates = marked.join(broadcast_if_small(edges, views.count()), "second")
+    for salts in EDGE_SALTS:
+        depth = F.row_number().over(Window.partitionBy("second", "salt").orderBy(*newest_first()))
+        candidates = (
+            candidates.withColumn("salt", F.pmod(F.xxhash64("alert_id"), F.lit(salts)))
+            .repartition("second", "salt")
+            .withColumn("depth", depth)
+            .where("depth <= deepest")
+        )
     down_to_here = (
         Window.partitionBy("second")
         .orderBy(*newest_first())

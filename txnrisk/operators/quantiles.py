@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.frames import with_evaluated
 from txnrisk.functions.numbers import constant, finite_or_null_sql, is_finite
-from txnrisk.operators.frames import with_evaluated
 from txnrisk.operators.ordering import with_running_totals
 
 # A KLL sketch of this size takes about 300 KB and is exact up to this many values. Beyond that

@@ -10,15 +10,9 @@ from pyspark.sql import functions as F
 from txnrisk.functions import json_text, metrics
 from txnrisk.functions.numbers import finite_or_null, ratio_or_zero
 from txnrisk.operators.sampling import ClassCounts
+from txnrisk.schemas import SCORE_KEYS, metrics_record
 
-# What a report calls each score, and the heading under which people are shown it.
-SCORE_KEYS = {
-    "accuracy": "accuracy",
-    "weighted_f1": "f1_score",
-    "weighted_precision": "precision",
-    "weighted_recall": "recall",
-    "roc_auc": "roc_auc",
-}
+# The headings under which people are shown the comparison table.
 HEADINGS = {
     "model_name": "Model",
     "accuracy": "Accuracy",
@@ -29,13 +23,6 @@ HEADINGS = {
 }
 
 
-def record_fields(count_type: str) -> str:
-    """The schema of one model's record."""
-    scores = ", ".join(f"{key} double" for key in SCORE_KEYS.values())
-    cells = ", ".join(f"{cell.upper()} {count_type}" for cell in metrics.CELLS)
-    return f"model_name string, {scores}, confusion_matrix struct<{cells}>"
-
-
 def unreadable_reports(reports: DataFrame) -> DataFrame:
     """The reports whose text is not a complete JSON array of objects."""
     return reports.where(~_is_readable())
@@ -46,7 +33,7 @@ def report_entries(reports: DataFrame) -> DataFrame:
 
     A score or count that is not a finite unquoted number is null.
     """
-    schema = f"array<struct<{record_fields('double')}>>"
+    schema = f"array<struct<{metrics_record(count_type='double')}>>"
     records = F.when(_is_readable(), json_text.parse_json(F.col("report_text"), schema))
     entries = reports.select("report_id", F.posexplode(records).alias("place", "record"))
     record = F.col("record")

@@ -55,6 +55,9 @@ class ClassCounts:
         if not (self.fraud_rows and self.valid_rows):
             raise EmptyClassError(f"Both classes are needed, but there are {self}")
 
+    def __add__(self, other: "ClassCounts") -> "ClassCounts":
+        return ClassCounts(self.fraud_rows + other.fraud_rows, self.valid_rows + other.valid_rows)
+
     def __str__(self) -> str:
         return f"{self.fraud_rows} fraud and {self.valid_rows} valid rows"
 
@@ -76,7 +79,7 @@ class Sampler:
 
     def in_balanced(self, keep_rate: float) -> Column:
         """True for every fraud and for a sample of the valid rows."""
-        return is_fraud() | ((F.col(LABEL) == VALID) & self.in_sample(keep_rate))
+        return is_fraud() | (is_valid() & self.in_sample(keep_rate))
 
     def fold_no(self, folds: int) -> Column:
         """A fold from 1 to ``folds``, each equally likely."""
@@ -125,6 +128,11 @@ def is_fraud(label: str = LABEL) -> Column:
     return F.col(label) == FRAUD
 
 
+def is_valid(label: str = LABEL) -> Column:
+    """Whether the label says valid."""
+    return F.col(label) == VALID
+
+
 def is_labelled(label: str = LABEL) -> Column:
     """Whether the label says fraud or valid, rather than anything else."""
     return F.col(label).isin(VALID, FRAUD)
@@ -134,7 +142,7 @@ def class_counts() -> list[Column]:
     """Aggregates named like the fields of ``ClassCounts``."""
     return [
         F.count_if(is_fraud()).alias("fraud_rows"),
-        F.count_if(F.col(LABEL) == VALID).alias("valid_rows"),
+        F.count_if(is_valid()).alias("valid_rows"),
     ]
 
 
@@ -147,7 +155,9 @@ def class_balance(rows: DataFrame, by: str = "source_file") -> DataFrame:
     """Class counts, fraud share and undersampling rate per file and, as ``*``, for the table."""
     per_file = rows.groupBy(by).agg(*class_counts(), F.count("*").alias("all_rows"))
     whole = per_file.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in per_file.columns[1:]))
-    levels = per_file.selectExpr("'file' as scope", "*").union(whole.selectExpr("'all'", "'*'", "*"))
+    levels = per_file.withColumn("scope", F.lit("file")).unionByName(
+        whole.withColumns({"scope": F.lit("all"), by: F.lit("*")})
+    )
     frauds, valid = F.col("fraud_rows"), F.col("valid_rows")
     return levels.select(
         "scope",

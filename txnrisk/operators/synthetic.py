@@ -8,8 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.frames import with_evaluated
 from txnrisk.functions.draws import DEFAULT_SEED, random_bits, standard_normal, uniform
-from txnrisk.operators.frames import with_evaluated
 from txnrisk.operators.sampling import is_fraud
 from txnrisk.schemas import LABEL, MEASUREMENTS, PAYMENT_COLUMNS
 
@@ -21,7 +21,7 @@ FRAUD_SHARE = 0.015
 
 # The search for an exact share narrows the draws by this many bits per pass, until at most
 # ``MAX_SORTED_DRAWS`` candidates for the cut-off are left.
-BITS_PER_PASS = 14
+BITS_PER_PASS = 12
 MAX_SORTED_DRAWS = 10_000
 
 

@@ -63,7 +63,7 @@ DECODED_MESSAGES = f"""
 SELECT *, (31 - list_count([{FEATURE_LIST}, class_label]))::INT AS null_fields
 FROM (
     SELECT message_id, sent_at,
-           {", ".join(f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in FEATURES)},
+           {", ".join(f"CASE WHEN isfinite({x}) THEN {x} END AS {x}" for x in FEATURES)},
            try_cast(trunc(class_label) AS INT) AS class_label
     FROM {PARSED_MESSAGES} WHERE doc IS NOT NULL
 )"""

@@ -6,9 +6,13 @@ from txnrisk.operators import alert_log, monitor, scoring
 from txnrisk.operators.monitor_history import counts_history
 from txnrisk.schemas import ALERT_COLUMNS
 from txnrisk.sources.alert_store import AlertStore
+from txnrisk.sources.filesystem import size_in_bytes
 from txnrisk.sources.scratch import output_folder
 from txnrisk.sources.tables import read_table, replace_parquet, table_path
 
+# Up to this size, reading a whole log is quicker than first finding its last minutes.
+SMALL_LOG_BYTES = 16 * 1024 * 1024
+
 
 def score_and_monitor_counts(
     spark: SparkSession, tables: str, output: str | None = None
@@ -24,27 +28,27 @@ def latest_alerts(
     spark: SparkSession, tables: str, limit: int = monitor.DEFAULT_FETCH
 ) -> DataFrame:
     """Fetch the newest alerts, numbered by recency."""
-    return monitor.latest_alerts(_alerts(spark, tables), limit)
+    return monitor.latest_alerts(_recent(spark, tables, limit), limit)
 
 
 def raw_feed(spark: SparkSession, tables: str) -> DataFrame:
     """Show the last twenty alerts in full, as a sign of life from the scorer."""
-    return monitor.raw_feed(_alerts(spark, tables))
+    return monitor.raw_feed(_recent(spark, tables, monitor.FEED_SIZE))
 
 
 def monitor_tier_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Give the live view's headline: all, high and medium alerts among the newest 5,000."""
-    return monitor.headline_counts(_alerts(spark, tables))
+    return monitor.headline_counts(_recent(spark, tables, monitor.VIEW_SIZE))
 
 
 def latest_high_risk(spark: SparkSession, tables: str) -> DataFrame:
     """List the ten newest high-risk alerts that are still in the live view."""
-    return monitor.latest_high_risk(_alerts(spark, tables))
+    return monitor.latest_high_risk(_recent(spark, tables, monitor.VIEW_SIZE))
 
 
 def probability_series(spark: SparkSession, tables: str) -> DataFrame:
     """Give the points of the live chart: the last hundred probabilities, oldest first."""
-    return monitor.probability_series(_alerts(spark, tables))
+    return monitor.probability_series(_recent(spark, tables, monitor.SERIES_SIZE))
 
 
 def monitor_counts_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -92,3 +96,9 @@ def collapse_replayed_alerts(
 
 def _alerts(spark: SparkSession, tables: str) -> DataFrame:
     return AlertStore(spark, table_path(tables, "alert_log")).read().select(*ALERT_COLUMNS)
+
+
+def _recent(spark: SparkSession, tables: str, at_least: int) -> DataFrame:
+    alerts = _alerts(spark, tables)
+    is_large = size_in_bytes(spark, table_path(tables, "alert_log")) > SMALL_LOG_BYTES
+    return monitor.last_minutes(alerts, at_least) if is_large else alerts

@@ -49,7 +49,8 @@ QUALIFY row_number() OVER (PARTITION BY minute_start ORDER BY logged_at DESC, al
 REVIEW_QUEUE = """
 SELECT alert_id,
        row_number() OVER (
-           ORDER BY risk_level, CASE WHEN isfinite(probability) THEN probability END DESC NULLS LAST,
+           ORDER BY risk_level,
+                    CASE WHEN isfinite(probability) THEN probability END DESC NULLS LAST,
                     logged_at DESC, alert_id DESC
        ) AS queue_pos,
        risk_level, probability, amount, logged_at

@@ -8,7 +8,7 @@ from txnrisk.operators.messages import decode_messages
 from txnrisk.operators.sampling import STANDARD_SAMPLER
 from txnrisk.schemas import LABEL
 from txnrisk.sources.scratch import output_folder
-from txnrisk.sources.tables import read_table, spread_out
+from txnrisk.sources.tables import read_table
 
 
 def class_balance(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,7 +55,7 @@ def build_labelled_dataset(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Write a stand-in for the history as CSV: as many rows, none of them real, 1.5% fraud."""
-    keys = spread_out(_history(spark, tables))
+    keys = _history(spark, tables, spread=True)
     return generate_for_keys(keys, f"{output_folder(spark, output)}/dataset")
 
 
@@ -66,7 +66,7 @@ def feature_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def feature_bin_edges_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Cut each feature into 32 about equally filled bins: a forest's candidate split points."""
-    return features.bin_edges(spread_out(_history(spark, tables)))
+    return features.bin_edges(_history(spark, tables, spread=True))
 
 
 def frequent_amounts_approx(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,8 +77,8 @@ def frequent_amounts_approx(spark: SparkSession, tables: str) -> DataFrame:
 def feature_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Compare each feature in live messages with the history, as a signal to retrain."""
     live = decode_messages(read_table(spark, tables, "txn_messages", spread=True))
-    return drift.feature_drift(spread_out(_history(spark, tables)), live)
+    return drift.feature_drift(_history(spark, tables, spread=True), live)
 
 
-def _history(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "card_txns")
+def _history(spark: SparkSession, tables: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, tables, "card_txns", spread)

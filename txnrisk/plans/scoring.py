@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.jobs.rescoring import rescore_with_forest
 from txnrisk.models.node_forest import NodeForest
+from txnrisk.models.store import load_node_forest
 from txnrisk.operators import backtests
 from txnrisk.operators.scoring import score_with_model, score_with_rule
 from txnrisk.schemas import LABEL
 from txnrisk.sources.scratch import output_folder
-from txnrisk.sources.tables import read_table
+from txnrisk.sources.tables import read_table, table_path
 
 
 def rule_score_batch(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,4 +58,4 @@ def _history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _forest(spark: SparkSession, tables: str) -> NodeForest:
-    return NodeForest(read_table(spark, tables, "forest_nodes"))
+    return load_node_forest(spark, table_path(tables, "forest_nodes"))

@@ -17,6 +17,15 @@ EXCHANGE_NAMES = {
     LABEL: "Class",
 }
 
+# What metrics reports call each score.
+SCORE_KEYS = {
+    "accuracy": "accuracy",
+    "weighted_f1": "f1_score",
+    "weighted_precision": "precision",
+    "weighted_recall": "recall",
+    "roc_auc": "roc_auc",
+}
+
 ALERT_COLUMNS = (
     "alert_id",
     "time_s",
@@ -49,3 +58,10 @@ FOREST_NODE = (
     "tree_id bigint, node_no int, feature_name string, split_at double, "
     "valid_weight double, fraud_weight double"
 )
+
+
+def metrics_record(count_type: str) -> str:
+    """The layout of one model's record in a metrics report."""
+    scores = ", ".join(f"{key} double" for key in SCORE_KEYS.values())
+    cells = ", ".join(f"{cell} {count_type}" for cell in ("TP", "TN", "FP", "FN"))
+    return f"model_name string, {scores}, confusion_matrix struct<{cells}>"

@@ -45,7 +45,7 @@ class AlertStore:
             # The id range lets Parquet statistics skip the stored files that cannot overlap.
             lowest, highest = delivery.agg(F.min("alert_id"), F.max("alert_id")).first()
             stored = self.read().where(F.col("alert_id").between(lowest, highest))
-            unseen = delivery.join(stored.select("alert_id"), "alert_id", "left_anti")
+            unseen = delivery.join(stored.select("alert_id").hint("merge"), "alert_id", "left_anti")
         # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
         by_date = _dated(unseen.dropDuplicates(["alert_id"])).hint("rebalance", "log_date")
         self._table.add_new(by_date)

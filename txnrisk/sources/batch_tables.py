@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.operators.frames import small_frame
+from txnrisk.frames import small_frame
 from txnrisk.sources import filesystem
 from txnrisk.sources.tables import read_parquet_or_empty, stream_parquet
 
@@ -26,13 +26,9 @@ class BatchTable:
         self.schema = schema
         self.partition_by = list(partition_by)
 
-    def folder(self, name: int | str) -> str:
-        """Where a batch lies."""
-        return f"{self.path}/batch={name}"
-
     def add(self, name: int | str, rows: DataFrame) -> bool:
         """Add a batch, creating the table if absent. Returns false if it was added before."""
-        target = self.folder(name)
+        target = f"{self.path}/batch={name}"
         if filesystem.exists(self.spark, target):
             return False
         with filesystem.creating(self.spark, target) as staging:
@@ -88,9 +84,9 @@ class SnapshotTable:
             self._written.popleft().remove()
         return True
 
-    def read(self) -> DataFrame:
-        """The current version; no rows before the first."""
-        version = self.version()
+    def read(self, version: int | None = None) -> DataFrame:
+        """A version, by default the current one; no rows before the first."""
+        version = self.version() if version is None else version
         if version < 0:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.folder(version))

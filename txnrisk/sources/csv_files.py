@@ -18,7 +18,7 @@ def read_export_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     """
     path = filesystem.first_existing(spark, paths)
     if path.rstrip("/").endswith(".parquet"):
-        return spread_out(spark.read.schema(CSV_LINE).parquet(path))
+        return spread_out(spark.read.schema(CSV_LINE).parquet(path), path)
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("source_file"),

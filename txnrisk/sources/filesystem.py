@@ -7,8 +7,7 @@ Structured Streaming's checkpoints do, and one writer per output at a time.
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from urllib.parse import unquote
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,17 +46,30 @@ def list_numbers(spark: SparkSession, path: str, label: str) -> list[int]:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything under a folder."""
+    """The size of a file, or of everything under a folder; 0 if it is missing."""
     system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
-def row_group_sizes(spark: SparkSession, uri: str) -> list[int]:
-    """The row count of each row group of a Parquet file that ``inputFiles`` has named."""
-    system, location = _resolve(spark, unquote(uri))
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    footer = reader.readFooter(system.getConf(), location)
-    return [group.getRowCount() for group in footer.getBlocks().toArray()]
+def parquet_shape(spark: SparkSession, path: str, max_files: int) -> tuple[int, int] | None:
+    """The rows and row groups of a Parquet table; ``None`` if it is missing or has more files."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return None
+    listing, files = system.listFiles(location, True), []
+    while listing.hasNext():
+        file = listing.next().getPath()
+        if not _is_hidden(file.toString().removeprefix(system.makeQualified(location).toString())):
+            files.append(file)
+        if len(files) > max_files:
+            return None
+    rows = row_groups = 0
+    parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    for file in files:
+        with closing(parquet.open(system.getConf(), file)) as reader:
+            rows += reader.getRecordCount()
+            row_groups += reader.getRowGroups().size()
+    return rows, row_groups
 
 
 class OwnFolder:
@@ -112,6 +124,10 @@ def replacing(spark: SparkSession, target: str) -> Iterator[OwnFolder]:
             _rename(spark, target, f"{_parent(spark, target)}/_replaced-{name}-{uuid.uuid4().hex}")
 
 
+def _is_hidden(relative_path: str) -> bool:
+    return any(name.startswith(("_", ".")) for name in relative_path.split("/"))
+
+
 def _rename(spark: SparkSession, source: str, target: str) -> None:
     system, destination = _resolve(spark, target)
     if system.exists(destination):

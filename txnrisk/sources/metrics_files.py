@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.metrics import CELLS
-from txnrisk.operators.reports import SCORE_KEYS, record_fields
-from txnrisk.schemas import METRIC_REPORT
+from txnrisk.schemas import METRIC_REPORT, SCORE_KEYS, metrics_record
 from txnrisk.sources import filesystem
 from txnrisk.sources.tables import read_parquet_or_empty
 
@@ -26,7 +25,7 @@ def write_metrics(metrics: DataFrame, path: str, keys: Sequence[str] = ()) -> No
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     """A report made by ``write_metrics`` as flat rows; ``run_id`` is null if it has none."""
-    schema = f"run_id bigint, {record_fields(count_type='bigint')}"
+    schema = f"run_id bigint, {metrics_record(count_type='bigint')}"
     return spark.read.json(path, schema, mode="FAILFAST").select(
         "run_id",
         "model_name",
@@ -38,8 +37,8 @@ def read_metrics(spark: SparkSession, path: str) -> DataFrame:
 def read_report_texts(spark: SparkSession, path: str) -> DataFrame:
     """Whole metrics files as ``report_id, report_name, report_text``; none if the path is missing.
 
-    A path ending in ``.parquet`` is a table of such texts. Any other is a JSON file or a folder
-    of them, whose ``report_id`` is a hash of the file's path. The JSON Lines parts that
+    A path ending in ``.parquet`` is a table of such texts. Any other is a ``.json`` file or a
+    folder of them, whose ``report_id`` is a hash of the file's path. The JSON Lines parts that
     ``write_metrics`` makes are turned into arrays, so every text is meant to be one.
     """
     if path.rstrip("/").endswith(".parquet") or not filesystem.exists(spark, path):
@@ -48,7 +47,8 @@ def read_report_texts(spark: SparkSession, path: str) -> DataFrame:
     text = F.col("value")
     lines_as_array = F.concat(F.lit("["), F.regexp_replace(text, r"\n(?=\{)", ","), F.lit("]"))
     is_part = F.col("_metadata.file_name").startswith("part-")
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    return files.select(
         F.xxhash64("_metadata.file_path").alias("report_id"),
         F.col("_metadata.file_path").alias("report_name"),
         F.when(is_part, lines_as_array).otherwise(text).alias("report_text"),

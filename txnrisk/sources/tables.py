@@ -1,11 +1,15 @@
 """The library's input tables, and plain Parquet output."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk import schemas
-from txnrisk.operators.frames import small_frame
+from txnrisk.frames import small_frame
 from txnrisk.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 TABLE_SCHEMAS = {
     "card_txns": schemas.TRANSACTION,
     "csv_lines": schemas.CSV_LINE,
@@ -18,7 +22,8 @@ TABLE_SCHEMAS = {
 
 # A backlog is worked off in micro-batches of at most this much input per core.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
-# Fewer rows than this do not repay a task of their own.
+# Only a table of so few files is considered for spreading, and into tasks of at least this size.
+MAX_FILES_TO_SPREAD = 8
 MIN_ROWS_PER_TASK = 2_500
 
 
@@ -29,31 +34,31 @@ def table_path(tables: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables: str, name: str, spread: bool = False) -> DataFrame:
     """One of ``TABLE_SCHEMAS``. A missing table is an error. For ``spread``, see ``spread_out``."""
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables, name))
-    return spread_out(rows) if spread else rows
+    path = filesystem.first_existing(spark, table_path(tables, name))
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    return spread_out(rows, path) if spread else rows
 
 
 def stream_table(spark: SparkSession, tables: str, name: str, spread: bool = False) -> DataFrame:
     """One of ``TABLE_SCHEMAS`` as a stream, from its oldest file on. It may not exist yet."""
-    path, schema = table_path(tables, name), TABLE_SCHEMAS[name]
-    rows = stream_parquet(spark, path, schema)
-    return spread_out(rows, read_parquet_or_empty(spark, path, schema)) if spread else rows
+    path = table_path(tables, name)
+    rows = stream_parquet(spark, path, TABLE_SCHEMAS[name])
+    return spread_out(rows, path) if spread else rows
 
 
-def spread_out(rows: DataFrame, stored_as: DataFrame | None = None) -> DataFrame:
-    """Share a Parquet table among all cores, by its first column, if its layout would idle most.
+def spread_out(rows: DataFrame, path: str) -> DataFrame:
+    """Share the rows of a Parquet table among the cores, if its layout would leave most idle.
 
-    A row group is read by one task, so a table of very few of them is worth a shuffle before
-    costly row-by-row work. A large table has more than enough, and is returned as it is.
+    A row group is read by one task, so a table of very few of them is worth a shuffle, by its
+    first column, before costly row-by-row work. A large table is returned as it is.
     """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = (rows if stored_as is None else stored_as).inputFiles()
-    if 2 * len(files) > cores:
+    shape = filesystem.parquet_shape(spark, path, MAX_FILES_TO_SPREAD)
+    if shape is None:
         return rows
-    sizes = [size for file in files for size in filesystem.row_group_sizes(spark, file)]
-    tasks = min(cores, sum(sizes) // MIN_ROWS_PER_TASK)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > 2 * len(sizes) else rows
+    row_count, row_groups = shape
+    tasks = min(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 2 * row_groups else rows
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -66,7 +71,9 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A Parquet file or folder as a stream, in batches bounded by size or by ``files_per_batch``."""
+    """A Parquet file or folder as a stream, in batches of bounded size or file count."""
+    if not filesystem.exists(spark, path):
+        log.warning("Nothing has been written to %s yet", path)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is None:
         cores = spark.sparkContext.defaultParallelism

@@ -50,7 +50,6 @@ class ResendLedger(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, merge_at: float = 0.25):
         super().__init__(spark, folder)
         self.merged = SnapshotTable(spark, f"{folder}/merged", PAYLOAD_RECORD, keep=2)
-        self.pending = BatchTable(spark, f"{folder}/pending", PAYLOAD_RECORD)
         self.merge_at = merge_at
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
@@ -59,23 +58,21 @@ class ResendLedger(StreamJob):
         if version < 0:
             self.merged.publish(payload_records(batch), batch_no)
         elif batch_no > version:
-            self.pending.add(batch_no, payload_records(batch))
-            waiting = sum(map(self._size, self._pending_after(version)))
-            if waiting >= self.merge_at * self._size(self.merged.folder(version)):
+            pending = self._pending_after(version)
+            pending.add(batch_no, payload_records(batch))
+            if self._size(pending.path) >= self.merge_at * self._size(self.merged.folder(version)):
                 self.merged.publish(self.read(), batch_no)
 
     def read(self) -> DataFrame:
         """One record per payload seen so far."""
         version = self.merged.version()
-        waiting = self._pending_after(version)
-        if not waiting:
-            return self.merged.read()
-        folders = [self.merged.folder(version), *waiting]
-        return merge_records(self.spark.read.schema(PAYLOAD_RECORD).parquet(*folders))
-
-    def _pending_after(self, version: int) -> list[str]:
-        numbers = filesystem.list_numbers(self.spark, self.pending.path, "batch")
-        return [self.pending.folder(number) for number in numbers if number > version]
+        merged, pending = self.merged.read(version), self._pending_after(version)
+        if not filesystem.exists(self.spark, pending.path):
+            return merged
+        return merge_records(merged.union(pending.read()))
+
+    def _pending_after(self, version: int) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/pending/after-{version}", PAYLOAD_RECORD)
 
     def _size(self, folder: str) -> int:
         return filesystem.size_in_bytes(self.spark, folder)

@@ -9,12 +9,12 @@ from txnrisk.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone that is off UTC by a fraction of an hour shows any reliance on the session's.
+    # Four cores, and two attempts per task. A zone that is off UTC by a fraction of an hour shows
+    # any reliance on the session's.
     session = build_session(
         "txnrisk-tests",
         {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
+            "spark.master": "local[4,2]",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

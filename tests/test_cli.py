@@ -23,8 +23,10 @@ def test_the_whole_system_from_nothing(spark, run, tmp_path):
     run("score --topic ~/topic --output ~/by-rule")
     run("score --topic ~/topic --output ~/by-forest --model ~/model/forest")
     assert "|3000        |150        |" in run("monitor ~/by-rule/alerts --output ~/monitor")
+    for _ in range(2):
+        run("merge ~/by-forest/alerts --output ~/archive")
 
-    alerts = AlertStore(spark, str(tmp_path / "by-forest" / "alerts")).read()
+    alerts = AlertStore(spark, str(tmp_path / "archive")).read()
     assert alerts.count() == spark.read.parquet(f"{tmp_path}/typed/transactions").count() == 3000
     assert alerts.where("prediction <> actual_class").count() < 30
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.building import alert, frame
 from tests.comparing import assert_same_rows
 from txnrisk import schemas
-from txnrisk.sources import scratch
+from txnrisk.sources import filesystem, scratch
 from txnrisk.sources.alert_store import AlertStore
 from txnrisk.sources.batch_tables import BatchTable, SnapshotTable
 from txnrisk.sources.tables import replace_parquet, spread_out
@@ -82,6 +82,15 @@ def test_working_files_go_to_the_shared_folder(spark):
     assert files and all(scratch.shared_folder(spark).removeprefix("file:") in f for f in files)
 
 
+def test_only_the_working_tables_of_a_block_go_at_its_end(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.short_lived():
+        output = scratch.output_folder(spark)
+        (file,) = scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()
+    assert not filesystem.exists(spark, file)
+    assert filesystem.exists(spark, output) and earlier.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def cluster_session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -12,9 +12,10 @@ from txnrisk import schemas
 from txnrisk.functions.metrics import CELLS
 from txnrisk.functions.numbers import all_finite
 from txnrisk.jobs.training import train_from_exports
-from txnrisk.models import inspection
+from txnrisk.models import export, inspection
 from txnrisk.models.classifiers import fit, logistic_regression, random_forest
 from txnrisk.models.experiments import Experiment
+from txnrisk.models.node_forest import NodeForest
 from txnrisk.models.store import ModelStore
 from txnrisk.operators.features import feature_columns
 from txnrisk.operators.sampling import EmptyClassError, Sampler
@@ -126,6 +127,27 @@ def test_scores_equal_those_of_spark_ml_itself(spark, tables, tmp_path, classifi
     assert_same_rows(ours.dropna(), [(row.txn_id, float(row.probability[1])) for row in theirs])
 
 
+def test_exported_nodes_score_like_the_forest_they_came_from(spark, tables):
+    history = read_table(spark, tables, "card_txns")
+    (forest,), _, _ = Experiment(history).fit_undersampled([random_forest()])
+    exported = NodeForest(training.export_forest_nodes(spark, tables))
+    both = exported.score(forest.score(history), "exported").toPandas()
+    assert both.exported.isna().equals(both.probability.isna())
+    assert (both.exported - both.probability).abs().max() <= 1e-12
+
+
+def test_large_test_sets_are_scored_by_expression_with_the_same_outcome(spark, tables, monkeypatch):
+    experiment = Experiment(read_table(spark, tables, "card_txns"))
+    fitted = experiment.fit_balanced()
+    forest = fitted.models["Random Forest"]
+    assert export.prepared_for(spark, forest, 10).expression is None
+    assert export.prepared_for(spark, forest, 10**9).expression is not None
+
+    by_spark_ml = experiment.test_balanced(fitted)
+    monkeypatch.setattr(export, "ROWS_TO_REPAY_A_NODE", 0)
+    assert_same_rows(experiment.test_balanced(fitted), by_spark_ml)
+
+
 def test_a_missing_feature_fails_the_fit(spark):
     rows = [transaction(1, class_label=1), transaction(2), transaction(3, v4=NAN)]
     with pytest.raises(Exception, match="NaN"):

@@ -19,6 +19,7 @@ from txnrisk.operators.synthetic import FRAUD_SHARE
 from txnrisk.plans import evaluation, ingest, live, monitoring, preparation, scoring, training
 from txnrisk.session import build_session
 from txnrisk.sources.alert_store import AlertStore
+from txnrisk.sources.filesystem import first_existing
 from txnrisk.sources.tables import replace_parquet
 from txnrisk.sources.topics import open_topic
 from txnrisk.streaming.alerts import ModelAlertStream, RuleAlertStream
@@ -69,6 +70,13 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(part(job.read()))
 
 
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add an alert table's unseen alerts to another, such as an archive, in few large files."""
+    archive = AlertStore(spark, args.output)
+    archive.merge(AlertStore(spark, first_existing(spark, args.alerts)).read())
+    log.info("%s now holds %d alerts", args.output, archive.read().count())
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the model comparison table of one or more metrics reports."""
     table = compare_reported_models(spark, args.path).orderBy("report_id", "entry_no")
@@ -138,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     command(publish, "inputs", "--topic", "--seed")
     command(score, "--topic", "--output", "--every").add_argument("--model", help="saved model")
     command(monitor, "--output", "--every").add_argument("alerts", help="alert table")
+    command(merge, "--output").add_argument("alerts", help="alert table")
     command(report).add_argument("path", help="metrics file, or a folder of them")
 
     querying = command(query)

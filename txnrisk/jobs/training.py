@@ -16,7 +16,7 @@ from txnrisk.schemas import LABEL
 from txnrisk.session import run_together
 from txnrisk.sources.csv_files import read_export_lines
 from txnrisk.sources.metrics_files import write_metrics
-from txnrisk.sources.scratch import materialize
+from txnrisk.sources.scratch import materialize, short_lived
 from txnrisk.sources.tables import replace_parquet
 
 
@@ -52,9 +52,10 @@ def deploy_forest(payments: DataFrame, model_path: str, seed: int = DEFAULT_SEED
 def _set_unusable_aside(lines: DataFrame, path: str) -> ClassCounts:
     """Write the unusable lines and count the classes of the others, reading the input once."""
     unusable = F.when(F.col(LABEL).isNull(), F.struct(*lines.columns))
-    sorted_out = materialize(
-        with_training_label(lines).groupBy(unusable.alias("line")).agg(*class_counts())
-    )
-    replace_parquet(sorted_out.where(F.col("line").isNotNull()).select("line.*"), path)
-    usable = sorted_out.where(F.col("line").isNull()).drop("line").collect()
+    # All usable lines fall into the group of the null line, which each task reduces to one row.
+    groups = with_training_label(lines).groupBy(unusable.alias("line")).agg(*class_counts())
+    with short_lived():
+        sorted_out = materialize(groups)
+        replace_parquet(sorted_out.where("line is not null").select("line.*"), path)
+        usable = sorted_out.where("line is null").drop("line").collect()
     return ClassCounts(*usable[0]) if usable else ClassCounts(0, 0)

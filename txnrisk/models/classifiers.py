@@ -50,11 +50,18 @@ def standard_classifiers(seed: int = DEFAULT_SEED) -> dict[str, Estimator]:
 
 
 class FittedModel:
-    """A Spark ML model in two stages: an assembler, which fixes feature order, and a classifier."""
+    """A Spark ML model in two stages: an assembler, which fixes feature order, and a classifier.
 
-    def __init__(self, stages: PipelineModel):
+    ``expression``, if there is one, gives the same chance of fraud without building vectors.
+    """
+
+    def __init__(self, stages: PipelineModel, expression: Column | None = None):
         self._stages = stages
         self.assembler, self.classifier = stages.stages
+        if isinstance(self.classifier, LogisticRegressionModel):
+            # This also keeps the training summary, which holds the whole session, out of tasks.
+            expression = 1 / (1 + F.exp(-log_odds(self)))
+        self.expression = expression
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedModel":
@@ -66,6 +73,10 @@ class FittedModel:
         """The columns that the model reads, in its own order."""
         return self.assembler.getInputCols()
 
+    def scored_as(self, expression: Column) -> "FittedModel":
+        """The same model, scoring with an expression that is equal to it."""
+        return FittedModel(self._stages, expression)
+
     def save(self, path: str) -> None:
         """Write the model, in Spark ML's format, to a folder that does not exist yet."""
         self._stages.save(path)
@@ -150,14 +161,12 @@ def _with_chances(
     """The payments with working columns, and each model's chance of fraud in terms of those."""
     scored, chances = payments, []
     for number, model in enumerate(models):
-        classifier, column = model.classifier, f"_chances_{number}"
-        if isinstance(classifier, LogisticRegressionModel):
-            # Plain arithmetic needs no vectors, and keeps the model's training summary, which
-            # holds the whole session, out of the tasks.
-            chances.append(1 / (1 + F.exp(-log_odds(model))))
+        if model.expression is not None:
+            chances.append(model.expression)
             continue
         if scored is payments:
             scored = model.assembler.transform(payments)
+        classifier, column = model.classifier, f"_chances_{number}"
         only_chances = {
             classifier.probabilityCol: column,
             classifier.rawPredictionCol: "",

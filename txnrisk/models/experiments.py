@@ -7,6 +7,7 @@ the classes, to cache the sample and to score the test rows.
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import product
 
 from pyspark.ml import Estimator
@@ -23,11 +24,13 @@ from txnrisk.models.classifiers import (
     standard_classifiers,
     training_set,
 )
+from txnrisk.models.export import prepared_for
 from txnrisk.operators.curves import model_metrics
 from txnrisk.operators.features import usable_rows
 from txnrisk.operators.sampling import (
     STANDARD_SAMPLER,
     TEST,
+    TEST_SHARE,
     TRAIN,
     ClassCounts,
     Sampler,
@@ -35,6 +38,8 @@ from txnrisk.operators.sampling import (
     count_classes,
 )
 from txnrisk.schemas import FEATURES, LABEL
+from txnrisk.session import run_together
+from txnrisk.sources.scratch import short_lived
 
 log = logging.getLogger(__name__)
 
@@ -116,7 +121,8 @@ class Experiment:
 
     def test_balanced(self, fitted: BalancedFit) -> DataFrame:
         """Each model's full metrics record on the test side of its balanced split."""
-        outcomes = _test(list(fitted.models.values()), fitted.rows.where(F.col("side") == TEST))
+        test_side = fitted.rows.where(F.col("side") == TEST)
+        outcomes = _test(list(fitted.models.values()), test_side, _held_out(fitted.trained_on))
         log.info("Undersampled %s to %s", fitted.counts, fitted.trained_on + outcomes[0].tested_on)
         sizes = {**asdict(fitted.counts), "train_rows": fitted.trained_on.total}
         records = [
@@ -154,7 +160,7 @@ class Experiment:
             grid = list(product(classifiers, sets))
             models = fit_all([(classifiers[name], sets[on]) for name, on in grid], self.features)
 
-        outcomes = _test(models, self.rows.where(in_test))
+        outcomes = _test(models, self.rows.where(in_test), _held_out(counts))
         usable = counts.total + outcomes[0].tested_on.total
         records = [
             outcome.record(model_name=name, training=on, usable_rows=usable, train_rows=sizes[on])
@@ -170,9 +176,9 @@ class Experiment:
         """Train on a balanced sample of the payments before ``cut_at``; test on all later ones."""
         classifiers = self._or_standard(classifiers)
         is_early = F.col("time_s") < cut_at
-        models, _, trained_on = self.fit_undersampled(list(classifiers.values()), is_early)
+        models, early, trained_on = self.fit_undersampled(list(classifiers.values()), is_early)
 
-        outcomes = _test(models, self.rows.where(~is_early))
+        outcomes = _test(models, self.rows.where(~is_early), early.total)
         records = [
             outcome.record(model_name=name, train_frauds=trained_on.fraud_rows)
             for name, outcome in zip(classifiers, outcomes, strict=True)
@@ -200,7 +206,8 @@ class Experiment:
             tasks = [(classifiers[name], pool.where(trains[fold])) for name, fold in grid]
             models = fit_all(tasks, self.features)
 
-        outcomes = _test(models, self.rows, only=[fold_no == fold for _, fold in grid])
+        own_fold = [fold_no == fold for _, fold in grid]
+        outcomes = _test(models, self.rows, widest.total // (folds - 1), only=own_fold)
         records = [
             outcome.record(model_name=name, fold_no=fold, train_rows=sizes[fold])
             for (name, fold), outcome in zip(grid, outcomes, strict=True)
@@ -222,7 +229,7 @@ class Experiment:
         forests = [random_forest(trees, depth, self.sampler.seed) for trees, depth in grid]
         models, before, trained_on = self.fit_undersampled(forests, ~in_test)
 
-        outcomes = _test(models, self.rows.where(in_test))
+        outcomes = _test(models, self.rows.where(in_test), _held_out(before))
         best = max(range(len(grid)), key=lambda number: outcomes[number].roc_auc or 0.0)
         usable = before.total + outcomes[0].tested_on.total
         sizes = {"usable_rows": usable, "train_rows": trained_on.total}
@@ -251,15 +258,26 @@ class Experiment:
 
 
 def _test(
-    models: Sequence[FittedModel], rows: DataFrame, only: Sequence[Column] | None = None
+    models: Sequence[FittedModel],
+    rows: DataFrame,
+    rows_each: int,
+    only: Sequence[Column] | None = None,
 ) -> list[Outcome]:
-    """Test all models in one pass over the rows. ``only`` is as in ``score_with_each``."""
+    """Test all models in one pass, on roughly ``rows_each``. See ``score_with_each``."""
+    spark = rows.sparkSession
+    models = run_together(spark, [partial(prepared_for, spark, each, rows_each) for each in models])
     scores = score_with_each(rows, models, only).withColumnRenamed(LABEL, "actual_class")
-    results = model_metrics(scores, by=["model_no"]).select("model_no", *metrics.CELLS, "roc_auc")
-    found = {model_no: Outcome(*figures) for model_no, *figures in results.collect()}
+    with short_lived():
+        results = model_metrics(scores, ["model_no"]).select("model_no", *metrics.CELLS, "roc_auc")
+        found = {model_no: Outcome(*figures) for model_no, *figures in results.collect()}
     return [found.get(model_no, Outcome()) for model_no in range(len(models))]
 
 
+def _held_out(training_side: ClassCounts) -> int:
+    """About how many test rows go with a training side."""
+    return int(training_side.total * TEST_SHARE / (1 - TEST_SHARE))
+
+
 def _counts_outside_each(rows: DataFrame, fold_no: Column, folds: int) -> dict[int, ClassCounts]:
     per_fold = rows.groupBy(fold_no).agg(*class_counts()).collect()
     inside = {fold: ClassCounts(*counts) for fold, *counts in per_fold}

@@ -8,7 +8,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.frames import small_frame, with_evaluated
@@ -57,11 +57,15 @@ class NodeForest:
         self._roots = [self._node(tree, 1) for tree in sorted({row.tree_id for row in rows})]
         self._credits = dict(self._leaf_credits(self._roots, [0.0] * len(FEATURES)))
 
+    def probability(self) -> Column:
+        """The chance of fraud for a row whose features are all finite."""
+        shares = self._trees_sql(lambda leaf: f"{leaf.fraud_share!r}D")
+        return F.expr(_sum_sql(shares)) / len(shares)
+
     def score(self, payments: DataFrame, output: str = "probability") -> DataFrame:
         """Add the chance of fraud; it is null unless all of the row's features are finite."""
-        shares = self._trees_sql(lambda leaf: f"{leaf.fraud_share!r}D")
-        mean = F.expr(_sum_sql(shares)) / len(shares)
-        return with_evaluated(payments, F.when(all_finite(FEATURES), mean).alias(output))
+        chance = F.when(all_finite(FEATURES), self.probability())
+        return with_evaluated(payments, chance.alias(output))
 
     def explain(self, payments: DataFrame, from_probability: float = HIGH_FROM) -> DataFrame:
         """The payments scored at least that high, with ``top_feature`` and its ``contribution``.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from txnrisk.frames import with_evaluated
 from txnrisk.functions.numbers import constant, finite_or_null_sql, is_finite
 from txnrisk.operators.ordering import with_running_totals
+from txnrisk.sources.scratch import short_lived
 
 # A KLL sketch of this size takes about 300 KB and is exact up to this many values. Beyond that
 # its rank error has a standard deviation below 0.0001, a tenth of ``RANK_ERROR``.
@@ -72,14 +73,8 @@ def exact_quantiles(
     outside its bracket, the search is repeated with wider ones, so the answer is always exact.
     """
     tallies = _tally(rows, columns, _brackets(rows, columns, parts, margin))
-    ranked = with_running_totals(tallies, ["count"], ["bracket", "value"], ["column_no"])
-    holders = ranked.select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(parts - 1))).alias("edge_no")
-    ).where(
-        f"(running_count - count) * {parts} < edge_no * total_count "
-        f"and edge_no * total_count <= running_count * {parts}"
-    )
-    found = sorted(holders.collect(), key=lambda row: row.edge_no)
+    with short_lived():
+        found = sorted(_edge_holders(tallies, parts).collect(), key=lambda row: row.edge_no)
     if any(row.value is None for row in found):
         return exact_quantiles(rows, columns, parts, max(10 * margin, RANK_ERROR))
 
@@ -134,3 +129,12 @@ def _tally(rows: DataFrame, columns: Sequence[str], brackets: list[list[float]])
         .groupBy("column_no", "bracket", F.when(inside, F.col("value")).alias("value"))
         .count()
     )
+
+
+def _edge_holders(tallies: DataFrame, parts: int) -> DataFrame:
+    """For each column and ``edge_no``, the one tally whose run of places holds the edge's."""
+    ranked = with_running_totals(tallies, ["count"], ["bracket", "value"], ["column_no"])
+    return ranked.withColumn("edge_no", F.explode(F.sequence(F.lit(1), F.lit(parts - 1)))).where(
+        f"(running_count - count) * {parts} < edge_no * total_count "
+        f"and edge_no * total_count <= running_count * {parts}"
+    )

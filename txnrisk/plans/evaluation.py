@@ -6,7 +6,7 @@ from txnrisk.jobs.reporting import compare_reported_models
 from txnrisk.operators import curves, evaluation, reports
 from txnrisk.operators.sampling import count_classes
 from txnrisk.sources.metrics_files import read_metrics, write_metrics
-from txnrisk.sources.scratch import output_folder
+from txnrisk.sources.scratch import output_folder, short_lived
 from txnrisk.sources.tables import read_table, table_path
 
 
@@ -15,7 +15,8 @@ def evaluate_holdout_scores(
 ) -> DataFrame:
     """Write the full metrics record of every run and model, and return the report read back."""
     path = f"{output_folder(spark, output)}/metrics"
-    write_metrics(curves.model_metrics(_scores(spark, tables)), path, keys=["run_id"])
+    with short_lived():
+        write_metrics(curves.model_metrics(_scores(spark, tables)), path, keys=["run_id"])
     return read_metrics(spark, path)
 
 

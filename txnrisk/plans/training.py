@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.jobs.training import deploy_forest, train_from_exports
-from txnrisk.models import inspection
-from txnrisk.models.classifiers import logistic_regression
+from txnrisk.models import export, inspection
+from txnrisk.models.classifiers import logistic_regression, random_forest
 from txnrisk.models.experiments import Experiment
 from txnrisk.models.store import ModelStore
 from txnrisk.operators.evaluation import FOREST, LOGISTIC
@@ -33,10 +33,17 @@ def forest_fit_save_and_score(
     path = f"{output_folder(spark, output)}/forest"
     fitted = deploy_forest(read_table(spark, tables, "card_txns"), path)
     scored = score_with_model(fitted.rows, fitted.models[FOREST])
-    both = ModelStore(spark, path).load().score(scored, "reloaded_probability")
+    reloaded = export.prepared_for(spark, ModelStore(spark, path).load(), fitted.counts.total)
+    both = reloaded.score(scored, "reloaded_probability")
     return both.select("txn_id", LABEL, "side", "probability", "reloaded_probability", "prediction")
 
 
+def export_forest_nodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Fit a forest on balanced history and list its nodes, as a successor to ``forest_nodes``."""
+    (forest,), _, _ = _experiment(spark, tables).fit_undersampled([random_forest()])
+    return export.node_table(spark, forest)
+
+
 def logistic_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     """Publish how each feature moves the log-odds of fraud, fitted on the whole history."""
     return inspection.logistic_coefficients(_experiment(spark, tables))

@@ -45,7 +45,9 @@ class BatchTable:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """All present and future rows, without the partition columns."""
-        rows = stream_parquet(self.spark, self.path, self.schema, files_per_batch)
+        rows = stream_parquet(
+            self.spark, self.path, self.schema, files_per_batch, recursiveFileLookup=True
+        )
         return rows.drop(*self.partition_by)
 
 

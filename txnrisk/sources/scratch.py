@@ -1,6 +1,9 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,8 @@ from txnrisk.sources.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folders: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -26,15 +31,36 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The folder that the caller chose, or else a new one that lasts as long as the application."""
-    if chosen is not None:
-        return chosen
-    folder = OwnFolder(spark, shared_folder(spark), "txnrisk")
-    folder.remove_at_exit()
-    return folder.path
+    return _new_folder(spark).path if chosen is None else chosen
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a frame once, into the shared folder, so that all later readers see the same rows."""
-    path = f"{output_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute a frame once, into a working table, so that all later readers see the same rows.
+
+    The table lasts as long as the application, or until the end of a ``short_lived`` block.
+    """
+    spark = rows.sparkSession
+    folder = _new_folder(spark)
+    if (made := _short_lived_folders.get()) is not None:
+        made.append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the working tables made in a block at its end, when its results have been taken."""
+    made: list[OwnFolder] = []
+    token = _short_lived_folders.set(made)
+    try:
+        yield
+    finally:
+        _short_lived_folders.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    folder = OwnFolder(spark, shared_folder(spark), "txnrisk")
+    folder.remove_at_exit()
+    return folder

@@ -69,20 +69,20 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, **options: bool
 ) -> DataFrame:
     """A Parquet file or folder as a stream, in batches of bounded size or file count."""
     if not filesystem.exists(spark, path):
         log.warning("Nothing has been written to %s yet", path)
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(**options)
     if files_per_batch is None:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be an existing folder. A pattern may match a single file, or nothing yet.
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def replace_parquet(rows: DataFrame, path: str) -> DataFrame:

@@ -247,3 +247,15 @@ def test_a_deployed_forest_finds_fraud_in_the_stream(spark, tables):
     assert len(alerts) == live.stream_forest_alerts(spark, tables).count()
     known = alerts[alerts.actual_class.isin([0, 1])]
     assert auc(known.actual_class, known.probability) > 0.88
+
+
+def test_shadow_scoring_splits_the_serving_tiers_by_the_candidates(spark, tables):
+    pairs = training.shadow_score_candidate(spark, tables).toPandas()
+    alerts = live.stream_forest_alerts(spark, tables).toPandas()
+    per_tier = pairs.groupby("serving_level").payments.sum()
+    assert per_tier.to_dict() == alerts.risk_level.value_counts().to_dict()
+    assert pairs.known_frauds.sum() == (alerts.actual_class == 1).sum()
+
+    flagged = pairs[pairs.candidate_level != "NORMAL"]
+    assert flagged.known_frauds.sum() > 0.7 * pairs.known_frauds.sum()
+    assert flagged.payments.sum() < 0.15 * pairs.payments.sum()

@@ -6,7 +6,8 @@ from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.operators.synthetic import FRAUD_SHARE, labelled_payments
 from txnrisk.sources.csv_files import write_payments_csv
 
-ROWS_PER_FILE = 500_000
+# About 120 MB of CSV.
+ROWS_PER_FILE = 200_000
 
 
 def generate_dataset(

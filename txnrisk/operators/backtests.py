@@ -1,14 +1,18 @@
-"""What a model would have done on the payment history."""
+"""What a model would have done on past payments."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.frames import broadcast_if_small
 from txnrisk.functions import metrics
-from txnrisk.functions.numbers import comparable, sum_where
+from txnrisk.functions.numbers import comparable, grid_step, sum_where
 from txnrisk.functions.risk import STANDARD_RULE, RiskRule, predicts_fraud, risk_level
-from txnrisk.operators.sampling import is_fraud, is_labelled
+from txnrisk.operators.sampling import class_counts, is_fraud, is_labelled
 from txnrisk.operators.scoring import Model
 from txnrisk.schemas import FRAUD, LABEL
+from txnrisk.sources.scratch import materialize
+
+SCORE_BINS = 20
 
 
 def backtest_by_file(payments: DataFrame, model: Model) -> DataFrame:
@@ -34,6 +38,38 @@ def backtest_by_file(payments: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def unlabelled_fraud_by_file(payments: DataFrame, model: Model) -> DataFrame:
+    """Per export, how many frauds and how much money its unlabelled payments are likely to hide.
+
+    Scores from balanced training are not chances, so each payment counts with the fraud rate of
+    all labelled payments in its score bin. ``unrated_payments`` fell into a bin without any.
+    """
+    unlabelled = ~is_labelled().eqNullSafe(True)
+    cells = materialize(
+        _scorable(payments, model)
+        .groupBy("source_file", grid_step("probability", SCORE_BINS).alias("bin_no"))
+        .agg(
+            *class_counts(),
+            F.count_if(unlabelled).alias("unlabelled"),
+            sum_where(unlabelled, "amount").alias("amount"),
+        )
+    )
+    fraud_rate = F.try_divide(F.sum("fraud_rows"), F.sum("fraud_rows") + F.sum("valid_rows"))
+    rates = cells.groupBy("bin_no").agg(fraud_rate.alias("rate"))
+    rate = F.col("rate")
+    return (
+        cells.join(broadcast_if_small(rates, SCORE_BINS + 1), "bin_no")
+        .groupBy("source_file")
+        .agg(
+            F.sum("fraud_rows").alias("known_frauds"),
+            F.sum("unlabelled").alias("unlabelled_payments"),
+            sum_where(rate.isNull(), "unlabelled").alias("unrated_payments"),
+            F.zeroifnull(F.sum(rate * F.col("unlabelled"))).alias("expected_frauds"),
+            F.zeroifnull(F.sum(rate * F.col("amount"))).alias("expected_amount"),
+        )
+    )
+
+
 def tier_moves(payments: DataFrame, forest: Model, rule: RiskRule = STANDARD_RULE) -> DataFrame:
     """Payments and money for each pair of the rule's tier and the forest's."""
     return (
@@ -65,5 +101,21 @@ def riskiest_per_file(payments: DataFrame, model: Model, places: int = 10) -> Da
     )
 
 
+def shadow_comparison(payments: DataFrame, serving: Model, candidate: Model) -> DataFrame:
+    """Payments, known frauds and money for each pair of the two models' tiers."""
+    return (
+        candidate.score(_scorable(payments, serving), "candidate_probability")
+        .groupBy(
+            risk_level("probability").alias("serving_level"),
+            risk_level("candidate_probability").alias("candidate_level"),
+        )
+        .agg(
+            F.count("*").alias("payments"),
+            F.count_if(is_fraud()).alias("known_frauds"),
+            F.sum("amount").alias("total_amount"),
+        )
+    )
+
+
 def _scorable(payments: DataFrame, model: Model) -> DataFrame:
     return model.score(payments).where(F.col("probability").isNotNull())

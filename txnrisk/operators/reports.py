@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import json_text, metrics
 from txnrisk.functions.numbers import finite_or_null, ratio_or_zero
-from txnrisk.operators.sampling import ClassCounts
 from txnrisk.schemas import SCORE_KEYS, metrics_record
 
 # The headings under which people are shown the comparison table.
@@ -55,13 +54,12 @@ def comparison_table(entries: DataFrame) -> DataFrame:
     return entries.select("report_id", "entry_no", "model_name", *scores)
 
 
-def precision_at_prevalence(entries: DataFrame, population: ClassCounts) -> DataFrame:
-    """The precision that each entry's recall and false alarm rate imply for a population.
+def precision_at_prevalence(entries: DataFrame, prevalence: float) -> DataFrame:
+    """The precision that each entry's recall and false alarm rate imply at a given fraud rate.
 
     A balanced test set has as much fraud as valid traffic; real traffic has fifty times more
     valid payments to raise false alarms on. Entries without a sound confusion matrix are left out.
     """
-    prevalence = population.fraud_rows / population.total if population.total else 0.0
     sound = " and ".join(f"{cell} >= 0 and {cell} = rint({cell})" for cell in metrics.CELLS)
     rates = entries.where(f"{sound} and tp + fn > 0 and tn + fp > 0").select(
         "report_id",

@@ -39,6 +39,11 @@ class ClassCounts:
         """The rows of both classes."""
         return self.fraud_rows + self.valid_rows
 
+    @property
+    def prevalence(self) -> float:
+        """The share of fraud; 0 without rows."""
+        return self.fraud_rows / self.total if self.total else 0.0
+
     @property
     def keep_rate(self) -> float:
         """The share of valid rows that undersampling keeps."""

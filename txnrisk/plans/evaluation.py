@@ -79,7 +79,7 @@ def precision_at_true_prevalence(spark: SparkSession, tables: str) -> DataFrame:
     """Restate the precision reported on balanced test sets at the history's real fraud rate."""
     entries = reports.report_entries(read_table(spark, tables, "metric_reports"))
     history = count_classes(read_table(spark, tables, "card_txns"))
-    return reports.precision_at_prevalence(entries, history)
+    return reports.precision_at_prevalence(entries, history.prevalence)
 
 
 def _scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -31,6 +31,11 @@ def forest_backtest_by_file(spark: SparkSession, tables: str) -> DataFrame:
     return backtests.backtest_by_file(_history(spark, tables), _forest(spark, tables))
 
 
+def unlabelled_fraud_by_file(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimate the fraud among each export's unlabelled payments, to choose what to label next."""
+    return backtests.unlabelled_fraud_by_file(_history(spark, tables), _forest(spark, tables))
+
+
 def rule_versus_forest(spark: SparkSession, tables: str) -> DataFrame:
     """Show how payments would change tier if the saved forest took over from the rule."""
     return backtests.tier_moves(_history(spark, tables), _forest(spark, tables))

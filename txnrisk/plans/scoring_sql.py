@@ -28,6 +28,21 @@ SELECT source_file, {confusion("class_label = 1", "prediction = 1")},
        coalesce(sum(amount) FILTER (class_label = 1 AND prediction = 0), 0) AS missed_amount
 FROM {_BY_FOREST} WHERE class_label IN (0, 1) GROUP BY source_file"""
 
+UNLABELLED_FRAUD_PER_FILE = f"""
+SELECT source_file, count(*) FILTER (class_label = 1) AS known_frauds,
+       count(*) FILTER (unlabelled) AS unlabelled_payments,
+       count(*) FILTER (unlabelled AND rate IS NULL) AS unrated_payments,
+       coalesce(sum(rate) FILTER (unlabelled), 0) AS expected_frauds,
+       coalesce(sum(rate * amount) FILTER (unlabelled), 0) AS expected_amount
+FROM (
+    SELECT *, avg(class_label) FILTER (NOT unlabelled) OVER (PARTITION BY bin_no) AS rate
+    FROM (
+        SELECT *, (class_label IN (0, 1)) IS NOT TRUE AS unlabelled,
+               len([k FOR k IN range(1, 21) IF k / 20 <= probability]) AS bin_no
+        FROM {_BY_FOREST}
+    )
+) GROUP BY source_file"""
+
 TIER_MOVES = f"""
 SELECT {TIER_BY_RULE} AS rule_level, risk_level AS forest_level, count(*) AS payments,
        sum(amount) AS total_amount, avg(probability) AS mean_probability

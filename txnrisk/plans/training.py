@@ -6,8 +6,10 @@ from txnrisk.jobs.training import deploy_forest, train_from_exports
 from txnrisk.models import export, inspection
 from txnrisk.models.classifiers import logistic_regression, random_forest
 from txnrisk.models.experiments import Experiment
-from txnrisk.models.store import ModelStore
+from txnrisk.models.store import ModelStore, load_model
+from txnrisk.operators.backtests import shadow_comparison
 from txnrisk.operators.evaluation import FOREST, LOGISTIC
+from txnrisk.operators.messages import decode_messages
 from txnrisk.operators.scoring import score_with_model
 from txnrisk.schemas import LABEL
 from txnrisk.sources.scratch import output_folder
@@ -44,6 +46,14 @@ def export_forest_nodes(spark: SparkSession, tables: str) -> DataFrame:
     return export.node_table(spark, forest)
 
 
+def shadow_score_candidate(spark: SparkSession, tables: str) -> DataFrame:
+    """Run a new forest beside the saved one on past messages, to see what a swap would change."""
+    serving = load_model(spark, table_path(tables, "forest_nodes"))
+    (candidate,), _, _ = _experiment(spark, tables).fit_undersampled([random_forest()])
+    traffic = decode_messages(read_table(spark, tables, "txn_messages", spread=True))
+    return shadow_comparison(traffic, serving, candidate)
+
+
 def logistic_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     """Publish how each feature moves the log-odds of fraud, fitted on the whole history."""
     return inspection.logistic_coefficients(_experiment(spark, tables))

@@ -99,7 +99,8 @@ class OwnFolder:
 @contextmanager
 def creating(spark: SparkSession, target: str) -> Iterator[OwnFolder]:
     """Yield a hidden folder to write to, which becomes ``target`` if the block succeeds."""
-    staging = OwnFolder(spark, _parent(spark, target), "_staging")
+    parent, _ = _parent_and_name(spark, target)
+    staging = OwnFolder(spark, parent, "_staging")
     try:
         yield staging
         staging.rename(target)
@@ -120,8 +121,8 @@ def replacing(spark: SparkSession, target: str) -> Iterator[OwnFolder]:
     with creating(spark, target) as staging:
         yield staging
         if exists(spark, target):
-            name = target.rstrip("/").rpartition("/")[2]
-            _rename(spark, target, f"{_parent(spark, target)}/_replaced-{name}-{uuid.uuid4().hex}")
+            parent, name = _parent_and_name(spark, target)
+            _rename(spark, target, f"{parent}/_replaced-{name}-{uuid.uuid4().hex}")
 
 
 def _is_hidden(relative_path: str) -> bool:
@@ -136,9 +137,10 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def _parent(spark: SparkSession, path: str) -> str:
+def _parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).getParent().toString()
+    absolute = system.makeQualified(location)
+    return absolute.getParent().toString(), absolute.getName()
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -129,7 +129,7 @@ def test_scores_equal_those_of_spark_ml_itself(spark, tables, tmp_path, classifi
 
 def test_exported_nodes_score_like_the_forest_they_came_from(spark, tables):
     history = read_table(spark, tables, "card_txns")
-    (forest,), _, _ = Experiment(history).fit_undersampled([random_forest()])
+    forest = Experiment(history).fit_forest()
     exported = NodeForest(training.export_forest_nodes(spark, tables))
     both = exported.score(forest.score(history), "exported").toPandas()
     assert both.exported.isna().equals(both.probability.isna())

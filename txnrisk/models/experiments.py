@@ -133,18 +133,10 @@ class Experiment:
             "model_name", *sizes, *metrics.CELLS, *metrics.weighted_scores(), "roc_auc"
         )
 
-    def fit_undersampled(
-        self, classifiers: Sequence[Estimator], within: Column | None = None
-    ) -> tuple[list[FittedModel], ClassCounts, ClassCounts]:
-        """Fit on a balanced sample of all rows, or of those ``within`` a condition.
-
-        Returns the models and the class counts before and after undersampling.
-        """
-        rows = self.rows if within is None else self.rows.where(within)
-        before = count_classes(rows)
-        balanced = rows.where(self.sampler.in_balanced(before.keep_rate))
-        models, after = self._fit(classifiers, balanced, before.balanced_total)
-        return models, before, after
+    def fit_forest(self) -> FittedModel:
+        """The standard forest on a balanced sample of all rows, with none held out."""
+        (forest,), _, _ = self._fit_undersampled([random_forest(seed=self.sampler.seed)], self.rows)
+        return forest
 
     def compare_at_true_prevalence(self, classifiers: Classifiers | None = None) -> DataFrame:
         """Train with and without undersampling, and test on one untouched hold-out."""
@@ -176,9 +168,10 @@ class Experiment:
         """Train on a balanced sample of the payments before ``cut_at``; test on all later ones."""
         classifiers = self._or_standard(classifiers)
         is_early = F.col("time_s") < cut_at
-        models, early, trained_on = self.fit_undersampled(list(classifiers.values()), is_early)
+        early, late = self.rows.where(is_early), self.rows.where(~is_early)
+        models, before, trained_on = self._fit_undersampled(list(classifiers.values()), early)
 
-        outcomes = _test(models, self.rows.where(~is_early), early.total)
+        outcomes = _test(models, late, rows_each=before.total)
         records = [
             outcome.record(model_name=name, train_frauds=trained_on.fraud_rows)
             for name, outcome in zip(classifiers, outcomes, strict=True)
@@ -227,7 +220,7 @@ class Experiment:
         in_test = self.sampler.in_test()
         grid = sorted(product(tree_counts, depths))
         forests = [random_forest(trees, depth, self.sampler.seed) for trees, depth in grid]
-        models, before, trained_on = self.fit_undersampled(forests, ~in_test)
+        models, before, trained_on = self._fit_undersampled(forests, self.rows.where(~in_test))
 
         outcomes = _test(models, self.rows.where(in_test), _held_out(before))
         best = max(range(len(grid)), key=lambda number: outcomes[number].roc_auc or 0.0)
@@ -245,6 +238,15 @@ class Experiment:
     def _or_standard(self, classifiers: Classifiers | None) -> Classifiers:
         return classifiers or standard_classifiers(self.sampler.seed)
 
+    def _fit_undersampled(
+        self, classifiers: Sequence[Estimator], rows: DataFrame
+    ) -> tuple[list[FittedModel], ClassCounts, ClassCounts]:
+        """The models, and the class counts before and after undersampling."""
+        before = count_classes(rows)
+        balanced = rows.where(self.sampler.in_balanced(before.keep_rate))
+        models, after = self._fit(classifiers, balanced, before.balanced_total)
+        return models, before, after
+
     def _fit(
         self, classifiers: Sequence[Estimator], rows: DataFrame, expected_rows: int
     ) -> tuple[list[FittedModel], ClassCounts]:

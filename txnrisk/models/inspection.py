@@ -4,13 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.frames import small_frame
-from txnrisk.models.classifiers import (
-    coefficients,
-    fit,
-    log_odds,
-    logistic_regression,
-    random_forest,
-)
+from txnrisk.models.classifiers import coefficients, fit, log_odds, logistic_regression
 from txnrisk.models.experiments import Experiment
 from txnrisk.operators.sampling import count_classes, is_fraud
 
@@ -21,7 +15,7 @@ CONVERGENCE_TOLERANCE = 1e-8
 
 def forest_importance(experiment: Experiment) -> DataFrame:
     """The features, ranked by their share of the impurity decrease in a forest on balanced rows."""
-    (forest,), _, _ = experiment.fit_undersampled([random_forest(seed=experiment.sampler.seed)])
+    forest = experiment.fit_forest()
     shares = zip(forest.features, forest.classifier.featureImportances.toArray(), strict=True)
     records = (
         {"feature_name": name, "importance": float(share), "importance_rank": rank}

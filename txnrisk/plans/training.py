@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.jobs.training import deploy_forest, train_from_exports
 from txnrisk.models import export, inspection
-from txnrisk.models.classifiers import logistic_regression, random_forest
+from txnrisk.models.classifiers import logistic_regression
 from txnrisk.models.experiments import Experiment
 from txnrisk.models.store import ModelStore, load_model
 from txnrisk.operators.backtests import shadow_comparison
@@ -33,7 +33,7 @@ def forest_fit_save_and_score(
 ) -> DataFrame:
     """Fit and save the forest, then score with it and its reloaded copy, which must agree."""
     path = f"{output_folder(spark, output)}/forest"
-    fitted = deploy_forest(read_table(spark, tables, "card_txns"), path)
+    fitted = deploy_forest(read_table(spark, tables, "card_txns", spread=True), path)
     scored = score_with_model(fitted.rows, fitted.models[FOREST])
     reloaded = export.prepared_for(spark, ModelStore(spark, path).load(), fitted.counts.total)
     both = reloaded.score(scored, "reloaded_probability")
@@ -42,14 +42,13 @@ def forest_fit_save_and_score(
 
 def export_forest_nodes(spark: SparkSession, tables: str) -> DataFrame:
     """Fit a forest on balanced history and list its nodes, as a successor to ``forest_nodes``."""
-    (forest,), _, _ = _experiment(spark, tables).fit_undersampled([random_forest()])
-    return export.node_table(spark, forest)
+    return export.node_table(spark, _experiment(spark, tables).fit_forest())
 
 
 def shadow_score_candidate(spark: SparkSession, tables: str) -> DataFrame:
     """Run a new forest beside the saved one on past messages, to see what a swap would change."""
     serving = load_model(spark, table_path(tables, "forest_nodes"))
-    (candidate,), _, _ = _experiment(spark, tables).fit_undersampled([random_forest()])
+    candidate = _experiment(spark, tables).fit_forest()
     traffic = decode_messages(read_table(spark, tables, "txn_messages", spread=True))
     return shadow_comparison(traffic, serving, candidate)
 
@@ -66,25 +65,25 @@ def forest_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
 
 def compare_at_true_prevalence(spark: SparkSession, tables: str) -> DataFrame:
     """Measure what undersampling gains and costs, on a hold-out at the real fraud rate."""
-    return _experiment(spark, tables).compare_at_true_prevalence()
+    return _experiment(spark, tables, spread=True).compare_at_true_prevalence()
 
 
 def cross_validate_models(spark: SparkSession, tables: str) -> DataFrame:
     """Compare both classifiers over five folds, so that every fraud is tested once."""
-    return _experiment(spark, tables).cross_validate()
+    return _experiment(spark, tables, spread=True).cross_validate()
 
 
 def tune_forest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Try six forest shapes around the standard one, and put the best in service."""
-    trials, best = _experiment(spark, tables).tune_forest()
+    trials, best = _experiment(spark, tables, spread=True).tune_forest()
     ModelStore(spark, f"{output_folder(spark, output)}/forest").save(best)
     return trials
 
 
 def out_of_time_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """Train on the first day and test on what came later, as a model in service is tested."""
-    return _experiment(spark, tables).out_of_time()
+    return _experiment(spark, tables, spread=True).out_of_time()
 
 
-def _experiment(spark: SparkSession, tables: str) -> Experiment:
-    return Experiment(read_table(spark, tables, "card_txns"))
+def _experiment(spark: SparkSession, tables: str, spread: bool = False) -> Experiment:
+    return Experiment(read_table(spark, tables, "card_txns", spread))

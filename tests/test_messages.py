@@ -11,7 +11,7 @@ from tests.building import HEADER, KEYS, at, csv_line, frame, message_rows, mess
 from tests.comparing import assert_same_rows, tuples
 from txnrisk import schemas
 from txnrisk.jobs.publishing import publish_exports
-from txnrisk.operators import messages
+from txnrisk.operators import messages, scoring
 from txnrisk.operators.exports import typed_payments
 from txnrisk.plans.ingest import publish_csv_as_messages
 from txnrisk.session import session_setting
@@ -72,6 +72,19 @@ def test_values_agree_with_python(spark, damaged):
     assert sorted(tuples(decoded.select("message_id", *schemas.FEATURES))) == expected
 
 
+def test_the_rule_accepts_what_python_accepts(spark, damaged):
+    def is_accepted(payload: bytes) -> bool:
+        if judge_by_hand(payload)[2] is None:
+            return False
+        document = json.loads(payload.decode(), parse_int=float)
+        values = [document.get(key) for key in ("Time", "Amount", "Class")]
+        return all(v is None or (isinstance(v, float) and not math.isinf(v)) for v in values)
+
+    judged = scoring.judge_messages_with_rule(frame(spark, message_rows(damaged), schemas.MESSAGE))
+    expected = [(payload, is_accepted(payload)) for payload in damaged]
+    assert_same_rows(judged.select("payload", scoring.is_accepted()), expected)
+
+
 def test_payloads_hold_floats_in_exchange_order(spark):
     spellings = ["007.50", "+.5", "5.", "1E3", ' "-2" ', "", "NaN", "-1e999"]
     spellings.append("0.1234567890123456789")

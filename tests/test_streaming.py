@@ -14,7 +14,7 @@ from txnrisk.models.store import ModelStore
 from txnrisk.plans import live, live_sql
 from txnrisk.sources.alert_store import AlertStore
 from txnrisk.sources.batch_tables import BatchTable
-from txnrisk.sources.tables import table_path
+from txnrisk.sources.tables import read_table, table_path
 from txnrisk.streaming.alerts import ModelAlertStream, RuleAlertStream
 from txnrisk.streaming.monitor import LiveMonitor
 from txnrisk.streaming.resends import ResendLedger, payload_records
@@ -66,6 +66,13 @@ def test_order_of_arrival_restarts_and_replays_change_nothing(spark, odd_tables,
     assert_matches_sql(result, STATEMENTS[query], odd_tables)
 
 
+def test_a_partitioned_table_can_be_streamed(spark, odd_tables, tmp_path):
+    messages = read_table(spark, odd_tables, "txn_messages")
+    messages.write.parquet(table_path(str(tmp_path), "txn_messages"), partitionBy="partition_no")
+    totals = live.stream_running_totals(spark, str(tmp_path))
+    assert_matches_sql(totals, live_sql.PARTITION_TOTALS, odd_tables)
+
+
 def test_every_message_ends_up_once_as_an_alert_or_a_reject(spark, topic, tmp_path, caplog):
     send(topic, [message_text()] * 23 + [b"\xff", None, '{"Time":'])
     job = RuleAlertStream(spark, str(tmp_path / "out"))
@@ -86,13 +93,16 @@ def test_a_crash_between_the_two_outputs_loses_nothing(spark, topic, tmp_path, m
     def fail(*_):
         raise OSError("storage is away")
 
-    send(topic, [message_text(), "broken"])
     job = RuleAlertStream(spark, str(tmp_path / "out"))
+    send(topic, [message_text()])
+    job.catch_up(topic.stream())
+
+    send(topic, [message_text(), "broken"], first_id=2)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="storage is away"):
         patch.setattr(job.rejects, "add", fail)
         job.catch_up(topic.stream())
-    assert job.catch_up(topic.stream()).count() == job.rejects.read().count() == 1
-    assert job.total_alerts == 1
+    assert job.catch_up(topic.stream()).count() == job.total_alerts == 2
+    assert job.rejects.read().count() == 1
 
 
 def test_a_missing_model_stops_the_scorer_before_it_starts(spark, tmp_path):

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder."""
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
 def first_existing(spark: SparkSession, paths: str | Sequence[str]) -> str:
     """The first of several candidate paths or glob patterns that matches something."""
     candidates = [paths] if isinstance(paths, str) else list(paths)
@@ -114,9 +120,9 @@ def replacing(spark: SparkSession, target: str) -> Iterator[OwnFolder]:
     """Like ``creating``, but overwrite an earlier output at ``target``.
 
     The earlier output is kept beside the new one as ``_replaced-<name>-<id>``, which Spark's
-    readers ignore. A target that holds anything but Spark's part files is refused.
+    readers ignore. A target with other content is refused.
     """
-    if not all(name.startswith(_OUTPUT_FILE_PREFIXES) for name in list_names(spark, target)):
+    if not _is_output_or_empty(spark, target):
         raise FileExistsError(f"{target} holds files that are not an earlier output")
     with creating(spark, target) as staging:
         yield staging
@@ -125,6 +131,12 @@ def replacing(spark: SparkSession, target: str) -> Iterator[OwnFolder]:
             _rename(spark, target, f"{parent}/_replaced-{name}-{uuid.uuid4().hex}")
 
 
+def _is_output_or_empty(spark: SparkSession, path: str) -> bool:
+    if exists(spark, f"{path}/_SUCCESS"):
+        return True
+    return all(name.startswith(_OUTPUT_FILE_PREFIXES) for name in list_names(spark, path))
+
+
 def _is_hidden(relative_path: str) -> bool:
     return any(name.startswith(("_", ".")) for name in relative_path.split("/"))
 

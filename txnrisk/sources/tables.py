@@ -80,6 +80,8 @@ def stream_parquet(
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if filesystem.is_folder(spark, path):
+        return reader.parquet(path)
     # A plain path must be an existing folder. A pattern may match a single file, or nothing yet.
     path = path.rstrip("/")
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -51,6 +51,19 @@ def list_numbers(spark: SparkSession, path: str, label: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in names)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, which means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small new file."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder; 0 if it is missing."""
     system, location = _resolve(spark, path)

@@ -1,7 +1,11 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
+import atexit
+import functools
+import re
+import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -20,13 +24,11 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="txnrisk-")
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _temporary_root()
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
@@ -39,12 +41,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The table lasts as long as the application, or until the end of a ``short_lived`` block.
     """
-    spark = rows.sparkSession
-    folder = _new_folder(spark)
-    if (made := _short_lived_folders.get()) is not None:
-        made.append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    return _write(rows, _short_lived_folders.get())
+
+
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what a function returns, then remove the tables that it made on the way."""
+    outer = _short_lived_folders.get()
+    with short_lived():
+        return _write(build(), outer)
 
 
 @contextmanager
@@ -60,7 +64,23 @@ def short_lived() -> Iterator[None]:
             folder.remove()
 
 
+def _write(rows: DataFrame, made: list[OwnFolder] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = _new_folder(spark)
+    if made is not None:
+        made.append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
 def _new_folder(spark: SparkSession) -> OwnFolder:
     folder = OwnFolder(spark, shared_folder(spark), "txnrisk")
     folder.remove_at_exit()
     return folder
+
+
+@functools.cache
+def _temporary_root() -> str:
+    folder = tempfile.mkdtemp(prefix="txnrisk-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

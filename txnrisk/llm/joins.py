@@ -1,13 +1,16 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows, or the rows carry long texts."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.frames import broadcast_if_small
 from txnrisk.sources.scratch import materialize
 
+MAX_BROADCAST_BYTES = 64 << 20
+
+_ROW_OVERHEAD_BYTES = 32
+
 
 def summarise(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by key, in a form that is safe to join to skewed rows.
@@ -23,10 +26,23 @@ def with_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return rows.join(summarise(rows, keys, *aggregates), list(keys))
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store and count narrow rows, and broadcast them if they are few.
+def lookup_table(rows: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
+    """Store and measure rows, and broadcast them if they take at most ``MAX_BROADCAST_BYTES``.
 
     Texts that are joined to them then stay where they are; otherwise the join shuffles.
+    ``variable_bytes`` is the size of a row's strings and arrays.
     """
     stored = materialize(rows)
-    return broadcast_if_small(stored, stored.count())
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)) + variable_bytes
+    size = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
+def join_documents(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    """Join documents to narrow rows that name them by ``doc_id`` and ``text_hash``.
+
+    The hash, ``xxhash64(text)``, tells apart the documents whose id is null or repeated.
+    """
+    keys = lookup_table(named)
+    same_text = F.xxhash64(docs["text"]) == keys["text_hash"]
+    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"]) & same_text, how)

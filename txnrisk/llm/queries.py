@@ -3,12 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import chunk_encoding, language, packing, quality, token_counts
+from txnrisk.llm import (
+    capture_index,
+    chunk_encoding,
+    hamming_search,
+    language,
+    near_duplicates,
+    packing,
+    quality,
+    style_tree,
+    token_counts,
+    warc,
+)
+from txnrisk.llm.sketches import Similarity
 from txnrisk.llm.vocabulary import ID_TYPE, read_definition
+from txnrisk.sources.scratch import output_folder
 from txnrisk.sources.tables import table_path
 
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 TRAINING_VOCABULARY = "word_bpe_49k.json"
+# The vectors whose id is a multiple of this are searched for.
+QUERY_STRIDE = 50
 
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -21,6 +36,12 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
+def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Group the documents whose sets of word pairs are at least 80% alike, and keep one of each."""
+    docs = read_corpus_table(spark, tables, "documents")
+    return near_duplicates.find_near_duplicates(docs, Similarity(shingle_words=2)).drop("text_hash")
+
+
 def resample_by_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Weigh every document against the well-labelled ones and draw those to keep."""
     docs = read_corpus_table(spark, tables, "documents")
@@ -34,6 +55,24 @@ def count_document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return token_counts.count_tokens(docs, read_definition(COUNTING_VOCABULARY))
 
 
+def archive_and_index_pages(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write all pages to a WARC archive, read it back and give each its place in the index."""
+    folder = output_folder(spark, output)
+    warc.write_archive(read_corpus_table(spark, tables, "pages"), folder)
+    index = capture_index.index_captures(warc.read_archive(spark, folder, payloads=False))
+    return warc.resolve_revisits(index).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "position",
+        "capture_number",
+        "captures",
+    )
+
+
 def identify_document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Learn the languages from three quarters of the documents and predict them for all."""
     docs = read_corpus_table(spark, tables, "documents")
@@ -41,6 +80,18 @@ def identify_document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out().alias("held_out"), *predicted.columns[1:])
 
 
+def extract_page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Strip every page of its site's template and give the main text."""
+    return style_tree.extract_main_text(read_corpus_table(spark, tables, "pages"))
+
+
+def search_nearest_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """For every fiftieth embedding, find the ten of all whose sign bits differ least from its own."""
+    embeddings = read_corpus_table(spark, tables, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return hamming_search.nearest_codes(*map(hamming_search.sign_codes, (asked, embeddings)))
+
+
 def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Give every piece of every document its place in a sequence, with a checksum of its ids."""
     docs = read_corpus_table(spark, tables, "documents")

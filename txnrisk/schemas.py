@@ -40,6 +40,7 @@ ALERT_COLUMNS = (
 PAYMENT = ", ".join(f"{name} double" for name in FEATURES) + f", {LABEL} int"
 TRANSACTION = f"txn_id bigint, source_file string, {PAYMENT}"
 CSV_LINE = "line_id bigint, source_file string, line_text string"
+NUMBERED_CSV_LINE = f"{CSV_LINE}, line_no bigint"
 MESSAGE = "message_id bigint, partition_no int, sent_at timestamp, payload binary"
 REJECT = (
     "message_id bigint, sent_at timestamp, reason string, bad_field string, "

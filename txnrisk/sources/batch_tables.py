@@ -4,52 +4,197 @@ Each write is one folder that appears atomically. Writing a folder that is alrea
 nothing, which turns Structured Streaming's at-least-once batches into exactly-once output.
 """
 
+import json
 import uuid
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from txnrisk.frames import small_frame
 from txnrisk.sources import filesystem
 from txnrisk.sources.tables import read_parquet_or_empty, stream_parquet
 
+_REWRITE = "rewrite-"
+_ABSORBED_FILE = "_absorbed.json"
+
+
+@dataclass(frozen=True)
+class _BatchNames:
+    """A set of batch names, in which a stream's consecutive numbers take the room of one."""
+
+    ranges: Sequence[Sequence[int]] = ()
+    others: Sequence[str] = ()
+
+    def __contains__(self, name: str) -> bool:
+        if name.isdecimal():
+            return any(first <= int(name) <= last for first, last in self.ranges)
+        return name in self.others
+
+    def including(self, names: Sequence[str]) -> Self:
+        numbers = [[int(name)] * 2 for name in names if name.isdecimal()]
+        ranges: list[list[int]] = []
+        for first, last in sorted([*self.ranges, *numbers]):
+            if ranges and first == ranges[-1][1] + 1:
+                ranges[-1][1] = last
+            else:
+                ranges.append([first, last])
+        return _BatchNames(ranges, [*self.others, *(n for n in names if not n.isdecimal())])
+
 
 class BatchTable:
-    """An append-only table: the union of its ``batch=<name>`` folders."""
+    """A table that grows by batches: the union of its ``batch=<name>`` folders.
+
+    A rewrite is one more such folder, which lists the batches that it has absorbed. From the moment
+    it appears, those are neither read nor accepted again.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        rows_per_file: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.rows_per_file = rows_per_file
+        self._folders = filesystem.TableFolders(spark, path)
 
     def add(self, name: int | str, rows: DataFrame) -> bool:
         """Add a batch, creating the table if absent. Returns false if it was added before."""
-        target = f"{self.path}/batch={name}"
-        if filesystem.exists(self.spark, target):
+        folder = f"batch={name}"
+        if filesystem.exists(self.spark, f"{self.path}/{folder}") or str(name) in self._absorbed():
             return False
-        with filesystem.creating(self.spark, target) as staging:
-            rows.write.parquet(staging.path, partitionBy=self.partition_by or None)
+        with self._folders.creating(folder) as staging:
+            self._write(rows, staging.path)
         return True
 
     def add_new(self, rows: DataFrame) -> None:
         """Add a batch under a name that no other batch has."""
         self.add(f"new-{uuid.uuid4().hex}", rows)
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all present batches by one, which a function makes from their rows.
+
+        If this is interrupted, the table reads either as before or as after, and it can be rerun.
+        """
+        absorbed = self._absorbed()
+        if live := [name for name in self._names() if name not in absorbed]:
+            absorbed = absorbed.including(live)
+            with self._folders.creating(f"batch={_REWRITE}{self._rewrites() + 1}") as staging:
+                self._write(change(self._read_batches(live)), staging.path)
+                listing = json.dumps(asdict(absorbed)).encode()
+                filesystem.write_bytes(self.spark, f"{staging.path}/{_ABSORBED_FILE}", listing)
+        for name in self._names():
+            if name in absorbed:
+                self._folders.retire(f"batch={name}")
+
     def read(self) -> DataFrame:
         """All rows; none if the table does not exist."""
-        return read_parquet_or_empty(self.spark, self.path, self.schema).drop("batch")
+        if not self._rewrites():
+            return read_parquet_or_empty(self.spark, self.path, self.schema).drop("batch")
+        absorbed = self._absorbed()
+        return self._read_batches(name for name in self._names() if name not in absorbed)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """All present and future rows, without the partition columns."""
+    def stream(self, files_per_batch: int | None = None, **options: bool) -> DataFrame:
+        """All present and future rows, without the partition columns; a rewrite's come again."""
         rows = stream_parquet(
-            self.spark, self.path, self.schema, files_per_batch, recursiveFileLookup=True
+            self.spark, self.path, self.schema, files_per_batch, recursiveFileLookup=True, **options
         )
         return rows.drop(*self.partition_by)
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        writer = rows.write.option("maxRecordsPerFile", self.rows_per_file or 0)
+        writer.parquet(path, partitionBy=self.partition_by or None)
+
+    def _names(self) -> list[str]:
+        return filesystem.list_endings(self.spark, self.path, "batch=")
+
+    def _rewrites(self) -> int:
+        numbers = filesystem.list_endings(self.spark, self.path, f"batch={_REWRITE}")
+        return max(map(int, numbers), default=0)
+
+    def _absorbed(self) -> _BatchNames:
+        if not (number := self._rewrites()):
+            return _BatchNames()
+        file = f"{self.path}/batch={_REWRITE}{number}/{_ABSORBED_FILE}"
+        return _BatchNames(**json.loads(filesystem.read_bytes(self.spark, file)))
+
+    def _read_batches(self, names: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/batch={name}" for name in names)).drop("batch")
+
+
+class BucketedTable:
+    """A table into which batches are merged, each rewriting only the buckets that it touches.
+
+    A bucket's content is ``batch=<n>/bucket=<b>`` with the greatest n. Its earlier versions are
+    retired as soon as that folder has appeared.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucket: Column):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._bucket = bucket.alias("bucket")
+        self._folders = filesystem.TableFolders(spark, path)
+
+    def merge(
+        self, batch_no: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """``combine`` a batch with the stored rows of its buckets, unless that was done before."""
+        merged = filesystem.list_numbers(self.spark, self.path, "batch")
+        if not merged:
+            self._write(batch_no, rows)
+        elif batch_no > merged[-1]:
+            try:
+                touched = rows.persist().select(self._bucket).distinct().collect()
+                self._write(batch_no, combine(rows.union(self.read({b for (b,) in touched}))))
+            finally:
+                rows.unpersist()
+        self._retire_superseded()
+
+    def read(self, buckets: set[int] | None = None) -> DataFrame:
+        """The rows of the given buckets, by default of all."""
+        newest = {bucket: batch for batch, held in self._contents().items() for bucket in held}
+        folders = [
+            f"{self.path}/batch={batch}/bucket={bucket}"
+            for bucket, batch in newest.items()
+            if buckets is None or bucket in buckets
+        ]
+        if not folders:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _write(self, batch_no: int, rows: DataFrame) -> None:
+        with self._folders.creating(f"batch={batch_no}") as staging:
+            bucketed = rows.select("*", self._bucket).hint("rebalance", "bucket")
+            bucketed.write.parquet(staging.path, partitionBy="bucket")
+
+    def _contents(self) -> dict[int, list[int]]:
+        """The buckets in each batch's folder, oldest batch first."""
+        return {
+            batch: filesystem.list_numbers(self.spark, f"{self.path}/batch={batch}", "bucket")
+            for batch in filesystem.list_numbers(self.spark, self.path, "batch")
+        }
+
+    def _retire_superseded(self) -> None:
+        *earlier, (_, last_buckets) = self._contents().items()
+        newer = set(last_buckets)
+        for batch, buckets in reversed(earlier):
+            if newer.issuperset(buckets):
+                self._folders.retire(f"batch={batch}")
+            else:
+                for bucket in newer.intersection(buckets):
+                    self._folders.retire(f"batch={batch}", f"bucket={bucket}")
+            newer.update(buckets)
+
 
 class SnapshotTable:
     """A table that is replaced as a whole: its content is the newest ``version=<n>`` folder.

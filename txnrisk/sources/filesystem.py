@@ -5,6 +5,7 @@ of it and a failed job leaves the earlier output as it was. That needs atomic fo
 Structured Streaming's checkpoints do, and one writer per output at a time.
 """
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -12,6 +13,7 @@ from contextlib import closing, contextmanager
 from pyspark.sql import SparkSession
 
 _OUTPUT_FILE_PREFIXES = ("part-", "_", ".")
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -44,11 +46,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def list_endings(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """What follows a prefix in the names that begin with it, directly inside a folder."""
+    system, pattern = _resolve(spark, _GLOB_CHARACTER.sub(r"\\\g<0>", path) + f"/{prefix}*")
+    found = system.globStatus(pattern) or ()
+    return [status.getPath().getName().removeprefix(prefix) for status in found]
+
+
 def list_numbers(spark: SparkSession, path: str, label: str) -> list[int]:
     """The numbers of a folder's ``label=N`` sub-folders, ascending."""
-    prefix = f"{label}="
-    names = (name for name in list_names(spark, path) if name.startswith(prefix))
-    return sorted(int(name.removeprefix(prefix)) for name in names)
+    return sorted(map(int, list_endings(spark, path, f"{label}=")))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -64,31 +71,17 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything under a folder; 0 if it is missing."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
     system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
-def parquet_shape(spark: SparkSession, path: str, max_files: int) -> tuple[int, int] | None:
-    """The rows and row groups of a Parquet table; ``None`` if it is missing or has more files."""
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything under a folder; 0 if it is missing."""
     system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return None
-    listing, files = system.listFiles(location, True), []
-    while listing.hasNext():
-        file = listing.next().getPath()
-        if not _is_hidden(file.toString().removeprefix(system.makeQualified(location).toString())):
-            files.append(file)
-        if len(files) > max_files:
-            return None
-    rows = row_groups = 0
-    parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    for file in files:
-        with closing(parquet.open(system.getConf(), file)) as reader:
-            rows += reader.getRecordCount()
-            row_groups += reader.getRowGroups().size()
-    return rows, row_groups
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
 class OwnFolder:
@@ -103,9 +96,9 @@ class OwnFolder:
         _rename(self._spark, self.path, target)
         self.path = target
 
-    def remove(self) -> None:
-        """Remove the folder now."""
-        system, location = _resolve(self._spark, self.path)
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or one part of it, now."""
+        system, location = _resolve(self._spark, f"{self.path}/{part}")
         system.delete(location, True)
 
     def remove_at_exit(self) -> None:
@@ -133,15 +126,55 @@ def replacing(spark: SparkSession, target: str) -> Iterator[OwnFolder]:
     """Like ``creating``, but overwrite an earlier output at ``target``.
 
     The earlier output is kept beside the new one as ``_replaced-<name>-<id>``, which Spark's
-    readers ignore. A target with other content is refused.
+    readers ignore. A target with other content is refused. If the job is killed in the moment
+    between the two, ``current`` still finds the earlier output and the next run puts it back.
     """
+    _settle_replacement(spark, target)
     if not _is_output_or_empty(spark, target):
         raise FileExistsError(f"{target} holds files that are not an earlier output")
-    with creating(spark, target) as staging:
-        yield staging
-        if exists(spark, target):
-            parent, name = _parent_and_name(spark, target)
-            _rename(spark, target, f"{parent}/_replaced-{name}-{uuid.uuid4().hex}")
+    try:
+        with creating(spark, target) as staging:
+            yield staging
+            if exists(spark, target):
+                _rename(spark, target, _previous(spark, target))
+    finally:
+        _settle_replacement(spark, target)
+
+
+def current(spark: SparkSession, path: str) -> str:
+    """Where to read an output: at its path, unless a replacement was cut off half-way."""
+    if exists(spark, path) or not exists(spark, previous := _previous(spark, path)):
+        return path
+    return previous
+
+
+class TableFolders:
+    """Adds folders to a table and takes superseded ones out of it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._made: dict[str, OwnFolder] = {}
+
+    @contextmanager
+    def creating(self, name: str) -> Iterator[OwnFolder]:
+        """Yield a hidden folder to write to, which joins the table if the block succeeds."""
+        with creating(self._spark, f"{self._path}/{name}") as folder:
+            yield folder
+        self._made[name] = folder
+
+    def retire(self, name: str, part: str = "") -> None:
+        """Take out a folder, or one part of it.
+
+        What this object wrote is removed. Anything older is kept under ``_replaced``, where
+        readers do not look.
+        """
+        if name in self._made:
+            (self._made[name] if part else self._made.pop(name)).remove(part)
+            return
+        system, aside = _resolve(self._spark, f"{self._path}/_replaced")
+        system.mkdirs(aside)
+        kept_as = f"{self._path}/_replaced/{name}-{part}-{uuid.uuid4().hex}"
+        _rename(self._spark, f"{self._path}/{name}/{part}", kept_as)
 
 
 def _is_output_or_empty(spark: SparkSession, path: str) -> bool:
@@ -150,8 +183,17 @@ def _is_output_or_empty(spark: SparkSession, path: str) -> bool:
     return all(name.startswith(_OUTPUT_FILE_PREFIXES) for name in list_names(spark, path))
 
 
-def _is_hidden(relative_path: str) -> bool:
-    return any(name.startswith(("_", ".")) for name in relative_path.split("/"))
+def _previous(spark: SparkSession, path: str) -> str:
+    parent, name = _parent_and_name(spark, path)
+    return f"{parent}/_previous-{name}"
+
+
+def _settle_replacement(spark: SparkSession, target: str) -> None:
+    """Put the earlier output back if its successor did not arrive, or else set it aside."""
+    if exists(spark, previous := _previous(spark, target)):
+        parent, name = _parent_and_name(spark, target)
+        aside = f"{parent}/_replaced-{name}-{uuid.uuid4().hex}"
+        _rename(spark, previous, aside if exists(spark, target) else target)
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:

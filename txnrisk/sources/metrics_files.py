@@ -26,7 +26,7 @@ def write_metrics(metrics: DataFrame, path: str, keys: Sequence[str] = ()) -> No
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     """A report made by ``write_metrics`` as flat rows; ``run_id`` is null if it has none."""
     schema = f"run_id bigint, {metrics_record(count_type='bigint')}"
-    return spark.read.json(path, schema, mode="FAILFAST").select(
+    return spark.read.json(filesystem.current(spark, path), schema, mode="FAILFAST").select(
         "run_id",
         "model_name",
         *(F.col("confusion_matrix")[cell.upper()].alias(cell) for cell in CELLS),
@@ -41,7 +41,8 @@ def read_report_texts(spark: SparkSession, path: str) -> DataFrame:
     folder of them, whose ``report_id`` is a hash of the file's path. The JSON Lines parts that
     ``write_metrics`` makes are turned into arrays, so every text is meant to be one.
     """
-    if path.rstrip("/").endswith(".parquet") or not filesystem.exists(spark, path):
+    is_table, path = path.rstrip("/").endswith(".parquet"), filesystem.current(spark, path)
+    if is_table or not filesystem.exists(spark, path):
         table = read_parquet_or_empty(spark, path, METRIC_REPORT)
         return table.selectExpr("report_id", "string(report_id) as report_name", "report_text")
     text = F.col("value")

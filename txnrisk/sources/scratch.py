@@ -9,12 +9,15 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.sources.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 64 << 20
 
+_ROW_OVERHEAD_BYTES = 32
 _short_lived_folders: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
 
 
@@ -51,6 +54,18 @@ def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
         return _write(build(), outer)
 
 
+def lookup_table(rows: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
+    """Store and measure rows, and broadcast them if they take at most ``MAX_BROADCAST_BYTES``.
+
+    Wide rows that are joined to them then stay where they are; otherwise the join shuffles.
+    ``variable_bytes`` is the size of a row's strings and arrays.
+    """
+    stored = materialize(rows)
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)) + variable_bytes
+    size = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
 @contextmanager
 def short_lived() -> Iterator[None]:
     """Remove the working tables made in a block at its end, when its results have been taken."""

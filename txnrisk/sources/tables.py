@@ -12,7 +12,7 @@ log = logging.getLogger(__name__)
 
 TABLE_SCHEMAS = {
     "card_txns": schemas.TRANSACTION,
-    "csv_lines": schemas.CSV_LINE,
+    "csv_lines": schemas.NUMBERED_CSV_LINE,
     "txn_messages": schemas.MESSAGE,
     "alert_log": schemas.ALERT,
     "holdout_scores": schemas.HOLDOUT_SCORE,
@@ -22,9 +22,11 @@ TABLE_SCHEMAS = {
 
 # A backlog is worked off in micro-batches of at most this much input per core.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
-# Only a table of so few files is considered for spreading, and into tasks of at least this size.
-MAX_FILES_TO_SPREAD = 8
-MIN_ROWS_PER_TASK = 2_500
+# By default Spark skips a file that is a week older than the newest, as a backfill may well be.
+NO_FILE_AGE_LIMIT = "365000d"
+# Spark reads at least the first size in one task; costly work is worth sharing down to the second.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+MIN_BYTES_PER_TASK = 256 * 1024
 
 
 def table_path(tables: str, name: str) -> str:
@@ -47,22 +49,21 @@ def stream_table(spark: SparkSession, tables: str, name: str, spread: bool = Fal
 
 
 def spread_out(rows: DataFrame, path: str) -> DataFrame:
-    """Share the rows of a Parquet table among the cores, if its layout would leave most idle.
+    """Share among the cores a table that is too small for Spark to split, by its first column.
 
-    A row group is read by one task, so a table of very few of them is worth a shuffle, by its
-    first column, before costly row-by-row work. A large table is returned as it is.
+    This only speeds up costly row-by-row work; no result depends on the layout.
     """
-    spark = rows.sparkSession
-    shape = filesystem.parquet_shape(spark, path, MAX_FILES_TO_SPREAD)
-    if shape is None:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = filesystem.size_in_bytes(rows.sparkSession, path)
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    if tasks < 2 or size >= cores * SMALLEST_SPLIT_BYTES:
         return rows
-    row_count, row_groups = shape
-    tasks = min(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > 2 * row_groups else rows
+    return rows.repartition(tasks, rows.columns[0])
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, or no rows of the same schema if nothing has been written yet."""
+    path = filesystem.current(spark, path)
     if not filesystem.exists(spark, path):
         return small_frame(spark, [], schema)
     return spark.read.schema(schema).parquet(path)
@@ -74,7 +75,7 @@ def stream_parquet(
     """A Parquet file or folder as a stream, in batches of bounded size or file count."""
     if not filesystem.exists(spark, path):
         log.warning("Nothing has been written to %s yet", path)
-    reader = spark.readStream.schema(schema).options(**options)
+    reader = spark.readStream.schema(schema).options(maxFileAge=NO_FILE_AGE_LIMIT, **options)
     if files_per_batch is None:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)

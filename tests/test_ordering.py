@@ -10,6 +10,7 @@ from txnrisk import frames, schemas
 from txnrisk.operators import monitor, ordering
 from txnrisk.operators.monitor_history import counts_history
 from txnrisk.plans import monitoring
+from txnrisk.sources.tables import read_table
 from txnrisk.session import session_setting
 
 
@@ -82,9 +83,8 @@ def test_a_high_risk_alert_outside_the_view_never_shows(spark):
 
 
 @pytest.mark.parametrize("limit", [1, 3_100, 10_000])
-def test_narrowing_a_large_log_loses_none_of_the_newest(spark, odd_tables, monkeypatch, limit):
-    from_whole_log = monitoring.latest_alerts(spark, odd_tables, limit)
-    monkeypatch.setattr(monitoring, "SMALL_LOG_BYTES", 0)
+def test_narrowing_a_log_loses_none_of_the_newest(spark, odd_tables, limit):
+    from_whole_log = monitor.latest_alerts(read_table(spark, odd_tables, "alert_log"), limit)
     assert_same_rows(monitoring.latest_alerts(spark, odd_tables, limit), from_whole_log)
 
 

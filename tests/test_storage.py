@@ -1,6 +1,7 @@
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from txnrisk import schemas
 from txnrisk.sources import filesystem, scratch
 from txnrisk.sources.alert_store import AlertStore
 from txnrisk.sources.batch_tables import BatchTable, SnapshotTable
-from txnrisk.sources.tables import replace_parquet, spread_out
+from txnrisk.sources.tables import read_parquet_or_empty, replace_parquet, spread_out
 
 
 def failing(rows, column: str):
@@ -101,11 +102,84 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.shared_folder(cluster_session({}))
 
 
-@pytest.mark.parametrize(
-    ("rows", "files", "moved"),
-    [(50_000, 1, True), (50_000, 4, False), (50_000, 20, False), (9, 1, False)],
-)
-def test_only_a_table_of_few_large_row_groups_is_spread(spark, tmp_path, rows, files, moved):
+@pytest.mark.parametrize(("rows", "moved"), [(9, False), (200_000, True), (2_500_000, False)])
+def test_only_a_table_too_small_to_split_is_spread(spark, tmp_path, rows, moved):
     path = str(tmp_path / "_work" / "ü 100%")
-    table = replace_parquet(spark.range(rows, numPartitions=files), path)
+    table = replace_parquet(spark.range(rows).select(F.xxhash64("id").alias("id")), path)
     assert (spread_out(table, path) is not table) == moved
+
+
+def test_a_result_outlives_the_tables_that_it_was_made_from(spark):
+    files = []
+
+    def build():
+        step = scratch.materialize(spark.range(3))
+        files.extend(step.inputFiles())
+        return step.where("id > 0")
+
+    assert scratch.materialize_result(build).count() == 2
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+
+
+@pytest.mark.parametrize(("row_bytes", "hinted"), [(0, True), (scratch.MAX_BROADCAST_BYTES, False)])
+def test_only_a_small_lookup_table_is_broadcast(spark, capsys, row_bytes, hinted):
+    scratch.lookup_table(spark.range(3), row_bytes).explain("extended")
+    assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
+
+
+def test_an_output_survives_a_kill_between_the_two_renames(spark, tmp_path):
+    path = str(tmp_path / "table")
+    replace_parquet(spark.range(3), path)
+    (tmp_path / "table").rename(tmp_path / "_previous-table")
+    assert read_parquet_or_empty(spark, path, "id bigint").count() == 3
+    with pytest.raises(Exception, match="interrupted"):
+        replace_parquet(failing(spark.range(1), "id"), path)
+    assert spark.read.parquet(path).count() == 3
+
+
+def store_batches(spark, path, names) -> tuple[AlertStore, list[tuple]]:
+    """A store with three alerts, on two dates, in each batch."""
+    store, stored = AlertStore(spark, str(path)), []
+    for name in names:
+        batch = [alert(len(stored) + n, seconds) for n, seconds in enumerate([0, 5, 86_400])]
+        store.append(name, frame(spark, batch, schemas.ALERT))
+        stored += batch
+    return store, stored
+
+
+def test_compaction_leaves_one_file_per_date_and_refuses_replayed_batches(spark, tmp_path):
+    store, alerts = store_batches(spark, tmp_path, [0, 1, "late"])
+    assert len(store.read().inputFiles()) == 6
+    store.compact()
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+
+    restarted, more = AlertStore(spark, str(tmp_path)), [alert(99, 7)]
+    restarted.compact()
+    added = [restarted.append(name, frame(spark, more, schemas.ALERT)) for name in (1, "late", 2)]
+    assert added == [False, False, True]
+    assert_same_rows(restarted.read().select(*schemas.ALERT_COLUMNS), alerts + more)
+
+
+def test_an_interrupted_compaction_neither_loses_nor_doubles(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("interrupted")
+
+    store, alerts = store_batches(spark, tmp_path, [0, 1])
+    for owner, step in ((filesystem, "write_bytes"), (filesystem.TableFolders, "retire")):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
+            patch.setattr(owner, step, fail)
+            store.compact()
+        assert_same_rows(store.read().select(*schemas.ALERT_COLUMNS), alerts)
+    AlertStore(spark, str(tmp_path)).compact()
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select(*schemas.ALERT_COLUMNS), alerts)
+    assert len(list((tmp_path / "_replaced").iterdir())) == 3
+
+
+def test_the_newest_alerts_come_from_the_last_dates_alone(spark, tmp_path):
+    store = AlertStore(spark, str(tmp_path))
+    store.append(0, frame(spark, [alert(n, n * 21_600) for n in range(40)], schemas.ALERT))
+    files = sorted(tmp_path.rglob("*.parquet"))
+    assert pq.read_schema(files[0]).field("logged_at").type.unit == "us"
+    for file in files[:-2]:
+        file.write_bytes(b"damaged on purpose, so that reading this date would fail")
+    assert_same_rows(store.recent(6).select("alert_id"), [(n,) for n in range(34, 40)])

@@ -7,7 +7,6 @@ Every window function here runs after the limit, on a few thousand rows at most.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import MINUTE, period_no, period_start
 from txnrisk.functions.risk import HIGH_RISK, in_tier, tier_counts
 from txnrisk.schemas import ALERT, ALERT_COLUMNS
 
@@ -18,7 +17,8 @@ HIGH_RISK_LIST_SIZE = 10
 SERIES_SIZE = 100
 FEED_SIZE = 20
 
-CROWDED_ALERTS = 100_000_000
+# At most so many tasks read for the view, which bounds the leaders that one task has to merge.
+MERGED_TASKS = 256
 
 LIVE_VIEW = (
     f"{ALERT}, recency int, in_feed boolean, series_pos int, high_rank int, "
@@ -31,28 +31,10 @@ def newest_first() -> list[Column]:
     return [F.desc("logged_at"), F.desc("alert_id")]
 
 
-def last_minutes(alerts: DataFrame, at_least: int) -> DataFrame:
-    """The alerts of the fewest final minutes that hold a given number of them.
-
-    ``newest`` gathers the leaders of every task in one place, which is too much if a log takes a
-    million tasks to read. Counting by minute reads one column, and the resulting filter lets
-    Parquet statistics skip nearly all files.
-    """
-    minutes = alerts.groupBy(period_no("logged_at", MINUTE).alias("minute")).count()
-    found = 0
-    for minute, count in minutes.orderBy(F.desc("minute")).take(at_least):
-        found += count
-        if found >= at_least:
-            alerts = alerts.where(F.col("logged_at") >= period_start(F.lit(minute), MINUTE))
-            break
-    # Should those minutes be crowded, one task per core still bounds what is gathered.
-    cores = alerts.sparkSession.sparkContext.defaultParallelism
-    return alerts.coalesce(cores) if found > CROWDED_ALERTS else alerts
-
-
 def newest(alerts: DataFrame, limit: int) -> DataFrame:
     """The newest alerts. Each task keeps only its own newest; the log is never sorted."""
-    return alerts.select(*ALERT_COLUMNS).orderBy(*newest_first()).limit(limit)
+    readers = alerts.select(*ALERT_COLUMNS).coalesce(MERGED_TASKS)
+    return readers.orderBy(*newest_first()).limit(limit)
 
 
 def latest_alerts(alerts: DataFrame, limit: int = DEFAULT_FETCH) -> DataFrame:

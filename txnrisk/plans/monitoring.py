@@ -6,22 +6,18 @@ from txnrisk.operators import alert_log, monitor, scoring
 from txnrisk.operators.monitor_history import counts_history
 from txnrisk.schemas import ALERT_COLUMNS
 from txnrisk.sources.alert_store import AlertStore
-from txnrisk.sources.filesystem import size_in_bytes
 from txnrisk.sources.scratch import output_folder
 from txnrisk.sources.tables import read_table, replace_parquet, table_path
 
-# Up to this size, reading a whole log is quicker than first finding its last minutes.
-SMALL_LOG_BYTES = 16 * 1024 * 1024
-
 
 def score_and_monitor_counts(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Score the archived messages by rule into an alert table, and count its newest by tier."""
     messages = read_table(spark, tables, "txn_messages", spread=True)
-    judged = scoring.judge_messages_with_rule(messages)
-    stored = replace_parquet(scoring.alerts_of(judged), f"{output_folder(spark, output)}/alerts")
-    return monitor.headline_counts(stored)
+    store = AlertStore(spark, f"{output_folder(spark, output)}/alerts")
+    store.merge(scoring.alerts_of(scoring.judge_messages_with_rule(messages)), distinct_ids=True)
+    return monitor.headline_counts(store.recent(monitor.VIEW_SIZE))
 
 
 def latest_alerts(
@@ -99,6 +95,4 @@ def _alerts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _recent(spark: SparkSession, tables: str, at_least: int) -> DataFrame:
-    alerts = _alerts(spark, tables)
-    is_large = size_in_bytes(spark, table_path(tables, "alert_log")) > SMALL_LOG_BYTES
-    return monitor.last_minutes(alerts, at_least) if is_large else alerts
+    return AlertStore(spark, table_path(tables, "alert_log")).recent(at_least)

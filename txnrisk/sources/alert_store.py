@@ -1,14 +1,23 @@
 """The durable alert table: one row for every scored payment, normal ones included."""
 
+import re
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import utc_date
+from txnrisk.functions.clock import MINUTE, period_no, period_start, utc_date
 from txnrisk.schemas import ALERT, ALERT_COLUMNS
+from txnrisk.session import session_setting
 from txnrisk.sources import filesystem
 from txnrisk.sources.batch_tables import BatchTable
+from txnrisk.sources.scratch import lookup_table, short_lived
 
 STORED_ALERT = f"{ALERT}, scored_by string, log_date date"
+# About 120 MB of Parquet.
+ALERTS_PER_FILE = 4_000_000
+
+_DATE_FOLDER = re.compile(r"/log_date=(\d{4}-\d\d-\d\d)/")
 
 
 class AlertStore:
@@ -26,19 +35,40 @@ class AlertStore:
         """All alerts; none if the store does not exist yet."""
         return self._table.read()
 
+    def recent(self, at_least: int) -> DataFrame:
+        """The alerts of the fewest final minutes that hold a given number of them, or else all.
+
+        The dates are known from the folder names and are searched from the last one back, so
+        earlier dates are never opened. Within a date, or a log that has no date folders, the search
+        reads one column, and Parquet statistics then skip what lies before the first minute.
+        """
+        alerts = self.read()
+        dates = sorted(set(_DATE_FOLDER.findall(" ".join(alerts.inputFiles()))), reverse=True)
+        searched = 1
+        while True:
+            is_whole = searched >= len(dates)
+            last_dates = alerts if is_whole else alerts.where(f"log_date >= '{dates[searched - 1]}'")
+            if (minute := _first_minute(last_dates, at_least)) is not None:
+                return last_dates.where(F.col("logged_at") >= period_start(F.lit(minute), MINUTE))
+            if is_whole:
+                return alerts
+            searched *= 2
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """All present and future alerts."""
-        return self._table.stream(files_per_batch).select(*ALERT_COLUMNS)
+        """All present and future alerts, at least once: a compaction delivers them again."""
+        return self._table.stream(files_per_batch, ignoreMissingFiles=True).select(*ALERT_COLUMNS)
 
     def append(self, batch: int | str, alerts: DataFrame) -> bool:
         """Add alerts that are known to be new. Returns false if the batch was added before."""
-        return self._table.add(batch, _dated(alerts))
+        with filterable_times(alerts.sparkSession):
+            return self._table.add(batch, _by_date(alerts))
 
-    def merge(self, delivery: DataFrame) -> None:
+    def merge(self, delivery: DataFrame, distinct_ids: bool = False) -> None:
         """Add the alerts of a delivery whose ``alert_id`` is not stored yet.
 
         Stored alerts are never changed, and a delivery is added wholly or not at all, so an
-        interrupted or repeated one can simply be run again.
+        interrupted or repeated one can simply be run again. ``distinct_ids`` promises that the
+        delivery repeats no id, which saves a shuffle.
         """
         unseen = delivery
         if filesystem.exists(self.spark, self.path):
@@ -46,10 +76,46 @@ class AlertStore:
             lowest, highest = delivery.agg(F.min("alert_id"), F.max("alert_id")).first()
             stored = self.read().where(F.col("alert_id").between(lowest, highest))
             unseen = delivery.join(stored.select("alert_id").hint("merge"), "alert_id", "left_anti")
-        # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
-        by_date = _dated(unseen.dropDuplicates(["alert_id"])).hint("rebalance", "log_date")
-        self._table.add_new(by_date)
+        if not distinct_ids:
+            unseen = unseen.dropDuplicates(["alert_id"])
+        with filterable_times(delivery.sparkSession):
+            self._table.add_new(_by_date(unseen))
+
+    def compact(self, alerts_per_file: int = ALERTS_PER_FILE) -> None:
+        """Rewrite all batches into as few files per date as that size allows; no row changes.
+
+        This can be interrupted and run again, and a batch that is replayed afterwards adds nothing.
+        """
+
+        def into_files(alerts: DataFrame) -> DataFrame:
+            files = F.ceil(F.count("*") / alerts_per_file).alias("files")
+            return (
+                alerts.join(lookup_table(alerts.groupBy("log_date").agg(files)), "log_date", "left")
+                .repartition("log_date", F.pmod(F.xxhash64("alert_id"), "files"))
+                .sortWithinPartitions("log_date", "logged_at")
+                .drop("files")
+            )
+
+        with filterable_times(self.spark), short_lived():
+            self._table.rewrite(into_files)
+
+
+def filterable_times(spark: SparkSession) -> AbstractContextManager:
+    """Write timestamps as microseconds; Spark cannot skip files by its default, INT96."""
+    return session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
+def _by_date(alerts: DataFrame) -> DataFrame:
+    """Rebalancing gives a quiet date one file and splits a busy date over many tasks."""
+    return alerts.withColumn("log_date", utc_date("logged_at")).hint("rebalance", "log_date")
 
 
-def _dated(alerts: DataFrame) -> DataFrame:
-    return alerts.withColumn("log_date", utc_date("logged_at"))
+def _first_minute(alerts: DataFrame, at_least: int) -> int | None:
+    """The latest minute from which on there are so many alerts; ``None`` if there are fewer."""
+    minutes = alerts.groupBy(period_no("logged_at", MINUTE).alias("minute")).count()
+    found = 0
+    for minute, count in minutes.orderBy(F.desc("minute")).take(at_least):
+        found += count
+        if found >= at_least:
+            return minute
+    return None

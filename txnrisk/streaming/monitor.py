@@ -24,7 +24,8 @@ class LiveMonitor(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         """Merge a batch into the view. An alert that is delivered twice counts once."""
-        candidates = newest(batch, self.view_size).union(self.read().select(*ALERT_COLUMNS))
+        # During a compaction, one batch may hold an alert from both its old and its new file.
+        candidates = newest(batch, 2 * self.view_size).union(self.read().select(*ALERT_COLUMNS))
         view = live_view(candidates.dropDuplicates(["alert_id"]), self.view_size)
         self.view.publish(view, batch_no)
 

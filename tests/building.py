@@ -137,6 +137,7 @@ def _odd_messages(rng: random.Random) -> list[tuple]:
     for key in ["Time", "V7", "Amount", "Class"]:
         payloads += [message_text(**{key: value}) for value in values]
     payloads += [json.dumps(dict(zip(KEYS, payment(rng, n % 2)))) for n in range(80)]
+    payloads += [message_text(Time="1e999"), message_text(Amount="1e999", Class="1")]
     rng.shuffle(payloads)
     return [(n, part, at(rng.uniform(-9e4, 9e4)), p) for n, part, _, p in message_rows(payloads)]
 

@@ -48,7 +48,9 @@ def damaged() -> list[bytes]:
     pieces += [b"NaN", b",null]", b"},{", b"/**/", "é".encode(), b"\xef\xbb\xbf", b"\xed\xa0\x80"]
     values = [None, "null", "NaN", "-Infinity", "1e999", "7", "-0.0", "1" * 60, "true", "[]", "{}"]
     values += ['"1"', '""', '"NaN"', '"-INF"', '"\\u004eaN"', '"\\q', '{"V1": "x"}', '"a}b"']
+    values += ['{"a": 1, "a": 2}', '[{"b": {"a": 1, "a": 2}}, 3]']
     payloads = [message_text()[:-1].encode() + b', "V1": 2.5}', b""]
+    payloads += [message_text(Memo=values[-1], Amount=value).encode() for value in values]
     for _ in range(4_000):
         changes = {rng.choice([*KEYS, "Memo"]): rng.choice(values) for _ in range(rng.randrange(3))}
         payload = message_text(**changes).encode()
@@ -78,7 +80,7 @@ def test_the_rule_accepts_what_python_accepts(spark, damaged):
             return False
         document = json.loads(payload.decode(), parse_int=float)
         values = [document.get(key) for key in ("Time", "Amount", "Class")]
-        return all(v is None or (isinstance(v, float) and not math.isinf(v)) for v in values)
+        return all(isinstance(value, float | None) for value in values)
 
     judged = scoring.judge_messages_with_rule(frame(spark, message_rows(damaged), schemas.MESSAGE))
     expected = [(payload, is_accepted(payload)) for payload in damaged]

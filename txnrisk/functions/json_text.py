@@ -5,6 +5,8 @@ write. By itself ``from_json`` also accepts single quotes, ignores whatever foll
 and reads the string ``"NaN"`` as a number.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,10 +50,25 @@ def is_json_array_of_objects(text: Column) -> Column:
     return _is_one_value(text, "[", shape) & F.forall(parse_json(text, shape), F.isnotnull)
 
 
-def is_number_or_null(value: Column) -> Column:
-    """Whether a variant is an unquoted number (NaN included), a JSON null or absent."""
-    kind = F.schema_of_variant(value)
-    return value.isNull() | kind.isin("DOUBLE", "BIGINT", "VOID") | kind.startswith("DECIMAL")
+def first_not_number(text_sql: str, keys: Sequence[str]) -> Column:
+    """The first of an object's keys that holds a string, a boolean, an array or an object.
+
+    Only these keys are read, so nothing under another one can upset the judgement. A value passes
+    if it reads as a number both directly and from its text, and was not in quotes.
+    """
+    dialect = ", ".join(f"'{name}', '{value}'" for name, value in _DIALECT.items())
+    readings = ", ".join(
+        f"from_json({text_sql}, '{', '.join(f'{key} {kind}' for key in keys)}', map({dialect})) "
+        f"as as_{kind}"
+        for kind in ("string", "double", "variant")
+    )
+    branches = " ".join(
+        f"when read.as_string.{key} is not null and (read.as_double.{key} is null "
+        f"or try_cast(btrim(read.as_string.{key}, '\"') as double) is null "
+        f"or schema_of_variant(read.as_variant.{key}) = 'STRING') then '{key}'"
+        for key in keys
+    )
+    return F.expr(f"transform(array(struct({readings})), read -> case {branches} end)[0]")
 
 
 def _is_one_value(text: Column, opener: str, shape: str) -> Column:

@@ -75,7 +75,7 @@ class RiskRule:
     """The fallback rule: known fraud is high risk, a large payment medium, the rest normal.
 
     It reads the true label, so it exercises alerting and monitoring but detects nothing. Its
-    inputs must be finite.
+    inputs must not be null or NaN, and the time must be finite.
     """
 
     # The rule's standard constants.

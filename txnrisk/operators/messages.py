@@ -13,7 +13,6 @@ from txnrisk.frames import with_evaluated
 from txnrisk.functions import csv_text, json_text
 from txnrisk.functions.numbers import (
     all_finite,
-    constant,
     count_not_finite,
     finite_or_null_sql,
     first_not_finite,
@@ -108,17 +107,10 @@ def _fault(reason: str, field: Column | None = None) -> Column:
 
 def _malformation(text: Column, keys: Sequence[str]) -> Column:
     """The first thing wrong with a message, short of missing values; null if there is none."""
-    not_number = _first_not_number(text, keys)
+    not_number = json_text.first_not_number("string(payload)", keys)
     return (
         F.when(F.zeroifnull(F.octet_length(text)) == 0, _fault(EMPTY))
         .when(~F.is_valid_utf8(text), _fault(NOT_UTF8))
         .when(~json_text.is_json_object(text), _fault(NOT_OBJECT))
         .when(not_number.isNotNull(), _fault(NOT_NUMBER, not_number))
     )
-
-
-def _first_not_number(text: Column, keys: Sequence[str]) -> Column:
-    """The first of the keys that holds a string, a boolean, an array or an object."""
-    members = F.map_entries(json_text.parse_json(text, "map<string, variant>"))
-    offending = F.filter(members, lambda member: ~json_text.is_number_or_null(member["value"]))
-    return F.get(F.array_intersect(constant(keys, "array<string>"), offending["key"]), 0)

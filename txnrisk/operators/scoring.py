@@ -9,10 +9,10 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.numbers import finite_or_zero, is_finite
+from txnrisk.functions.numbers import finite_or_zero
 from txnrisk.functions.risk import NORMAL, STANDARD_RULE, RiskRule, predicts_fraud, risk_level
 from txnrisk.operators.messages import INCOMPLETE, parse_messages
-from txnrisk.schemas import EXCHANGE_NAMES, LABEL
+from txnrisk.schemas import LABEL
 
 RULE_INPUTS = ("time_s", "amount", LABEL)
 VERDICT = (
@@ -32,17 +32,7 @@ class Model(Protocol):
 
 def score_with_rule(payments: DataFrame, rule: RiskRule = STANDARD_RULE) -> DataFrame:
     """Add the rule's verdict. A missing time, amount or label is first replaced by 0."""
-    level, amount = F.col("risk_level"), F.col("amount")
-    return (
-        payments.withColumns({name: finite_or_zero(name) for name in RULE_INPUTS})
-        .withColumn("risk_level", rule.level(F.col(LABEL), amount))
-        .withColumns(
-            {
-                "probability": rule.probability(level, amount, F.col("time_s")),
-                "prediction": (level != NORMAL).cast("int"),
-            }
-        )
-    )
+    return _apply_rule(payments.withColumns({n: finite_or_zero(n) for n in RULE_INPUTS}), rule)
 
 
 def score_with_model(payments: DataFrame, model: Model) -> DataFrame:
@@ -58,18 +48,15 @@ def score_with_model(payments: DataFrame, model: Model) -> DataFrame:
 def judge_messages_with_rule(messages: DataFrame, rule: RiskRule = STANDARD_RULE) -> DataFrame:
     """Every message with the rule's verdict; it counts only where ``reason`` is null.
 
-    Only the rule's three keys are read. Each may be absent, null or NaN, but not infinite.
+    Only the rule's three keys are read. One that is absent, null or NaN counts as 0. A number too
+    large for a double is infinite and stays so: such an amount earns its tier's highest score, and
+    such a time, which has no remainder, the lowest.
     """
     parsed = parse_messages(messages, required=RULE_INPUTS, optional=())
-    first_infinite = F.coalesce(
-        *(F.when(~is_finite(name) & ~F.isnan(name), EXCHANGE_NAMES[name]) for name in RULE_INPUTS)
-    )
-    has_gaps = F.col("reason") == INCOMPLETE
-    lenient = {
-        "reason": F.when(~has_gaps | first_infinite.isNotNull(), F.col("reason")),
-        "bad_field": F.when(has_gaps, first_infinite).otherwise(F.col("bad_field")),
-    }
-    return score_with_rule(parsed.withColumns(lenient), rule)
+    is_malformed = F.col("reason") != INCOMPLETE
+    lenient = {name: F.when(is_malformed, F.col(name)) for name in ("reason", "bad_field")}
+    filled = {name: F.nanvl(F.zeroifnull(name), F.lit(0.0)) for name in RULE_INPUTS}
+    return _apply_rule(parsed.withColumns(lenient | filled), rule)
 
 
 def judge_messages_with_model(messages: DataFrame, model: Model) -> DataFrame:
@@ -129,3 +116,13 @@ def upsert_verdicts(stored: DataFrame, updates: DataFrame) -> DataFrame:
     current = F.coalesce(new.withField("previous_level", previous_level), old)
     both = keyed(stored, "old").join(keyed(updates, "new"), "txn_id", "full")
     return both.select("txn_id", current.alias("verdict")).select("txn_id", "verdict.*")
+
+
+def _apply_rule(filled: DataFrame, rule: RiskRule) -> DataFrame:
+    level, amount = F.col("risk_level"), F.col("amount")
+    return filled.withColumn("risk_level", rule.level(F.col(LABEL), amount)).withColumns(
+        {
+            "probability": rule.probability(level, amount, finite_or_zero("time_s")),
+            "prediction": (level != NORMAL).cast("int"),
+        }
+    )

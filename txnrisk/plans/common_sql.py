@@ -20,6 +20,7 @@ CASE WHEN class_label = 1 THEN 'HIGH RISK' WHEN amount > 800 THEN 'MEDIUM RISK'
 PROBABILITY_BY_RULE = """
 CASE WHEN class_label = 1 THEN 0.95 + least(amount / 50000, 0.04)
      WHEN amount > 800 THEN 0.55 + least(amount / 10000, 0.2)
+     WHEN isinf(time_s) THEN 0.01
      ELSE 0.01 + (time_s - 100 * floor(time_s / 100)) / 1000 END"""
 
 TIER_COUNTS = """
@@ -59,10 +60,10 @@ def confusion(is_fraud: str, flagged: str) -> str:
     count(*) FILTER ({is_fraud} AND NOT {flagged}) AS fn"""
 
 
-def scored_by_rule(rows: str) -> str:
-    """The rows, with missing inputs set to 0, and the rule's verdict."""
+def scored_by_rule(rows: str, is_present: str = "isfinite") -> str:
+    """The rows, with the inputs that fail ``is_present`` set to 0, and the rule's verdict."""
     filled = ", ".join(
-        f"CASE WHEN isfinite({name}::DOUBLE) THEN {name} ELSE 0 END AS {name}"
+        f"CASE WHEN {is_present}({name}::DOUBLE) THEN {name} ELSE 0 END AS {name}"
         for name in ("time_s", "amount", "class_label")
     )
     return f"""(
@@ -106,7 +107,9 @@ def scored_by_forest(rows: str, key: str) -> str:
     FROM complete JOIN chances USING ({key}))"""
 
 
-RULE_SCORED_MESSAGES = scored_by_rule(f"""(
+_RULE_ACCEPTED_MESSAGES = f"""(
 SELECT * FROM {PARSED_MESSAGES}
 WHERE doc IS NOT NULL
-  AND NOT (time_s_is_no_number OR amount_is_no_number OR class_label_is_no_number))""")
+  AND NOT (time_s_is_no_number OR amount_is_no_number OR class_label_is_no_number))"""
+
+RULE_SCORED_MESSAGES = scored_by_rule(_RULE_ACCEPTED_MESSAGES, is_present="NOT isnan")

@@ -25,6 +25,12 @@ class VerdictTable:
         merged = scoring.upsert_verdicts(self.read(), verdicts) if self.exists() else verdicts
         self._table.publish(merged)
 
+    def add_missing(self, verdicts: DataFrame) -> None:
+        """Add the verdicts whose ``txn_id`` is not stored yet."""
+        unseen = verdicts.join(self.read(), "txn_id", "left_anti") if self.exists() else verdicts
+        if not self.exists() or not unseen.isEmpty():
+            self._table.publish(self.read().unionByName(unseen))
+
     def read(self) -> DataFrame:
         """The current verdicts."""
         return self._table.read()
@@ -33,10 +39,9 @@ class VerdictTable:
 def rescore_with_forest(payments: DataFrame, forest: scoring.Model, path: str) -> DataFrame:
     """Replace stored verdicts wherever the forest can score, and return the table as read back.
 
-    A table that does not exist yet is first filled with the rule's verdicts.
+    Every payment that the table lacks is first stored with the rule's verdict.
     """
     table = VerdictTable(payments.sparkSession, path)
-    if not table.exists():
-        table.upsert(scoring.verdicts_of(scoring.score_with_rule(payments), "rule"))
+    table.add_missing(scoring.verdicts_of(scoring.score_with_rule(payments), "rule"))
     table.upsert(scoring.verdicts_of(scoring.score_with_model(payments, forest), "forest"))
     return table.read()

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.sources import filesystem
-from txnrisk.sources.batch_tables import BatchTable, SnapshotTable
+from txnrisk.sources.batch_tables import BucketedTable
 from txnrisk.streaming.job import StreamJob
 
 PAYLOAD_RECORD = (
     "digest binary, first_message_id bigint, first_sent_at timestamp, last_sent_at timestamp, "
     "copies bigint"
 )
+LEDGER_BUCKETS = 32
 
 
 def payload_records(messages: DataFrame) -> DataFrame:
@@ -39,40 +39,22 @@ def merge_records(records: DataFrame) -> DataFrame:
 
 
 class ResendLedger(StreamJob):
-    """Merges each batch of messages into a table with one record per payload.
+    """Merges each batch of messages into ``<folder>/ledger``, which has one record per payload.
 
     A copy may come at any time, so nothing can be forgotten, and the records are kept in Parquet
-    rather than in streaming state. Rewriting them all for every batch would make the total cost
-    quadratic. A batch's records therefore wait in ``<folder>/pending`` until they amount to
-    ``merge_at`` times the size of ``<folder>/merged``; ``read`` includes them at once.
+    rather than in streaming state. They are bucketed by digest, and a batch rewrites only the
+    buckets that it touches. A ledger must keep the number of ``buckets`` that it began with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, merge_at: float = 0.25):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = LEDGER_BUCKETS):
         super().__init__(spark, folder)
-        self.merged = SnapshotTable(spark, f"{folder}/merged", PAYLOAD_RECORD, keep=2)
-        self.merge_at = merge_at
+        bucket = F.pmod(F.xxhash64("digest"), buckets)
+        self.ledger = BucketedTable(spark, f"{folder}/ledger", PAYLOAD_RECORD, bucket)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        """Add a batch. A version of ``merged`` is named after the last batch that it includes."""
-        version = self.merged.version()
-        if version < 0:
-            self.merged.publish(payload_records(batch), batch_no)
-        elif batch_no > version:
-            pending = self._pending_after(version)
-            pending.add(batch_no, payload_records(batch))
-            if self._size(pending.path) >= self.merge_at * self._size(self.merged.folder(version)):
-                self.merged.publish(self.read(), batch_no)
+        """Merge a batch into the ledger."""
+        self.ledger.merge(batch_no, payload_records(batch), merge_records)
 
     def read(self) -> DataFrame:
         """One record per payload seen so far."""
-        version = self.merged.version()
-        merged, pending = self.merged.read(version), self._pending_after(version)
-        if not filesystem.exists(self.spark, pending.path):
-            return merged
-        return merge_records(merged.union(pending.read()))
-
-    def _pending_after(self, version: int) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/pending/after-{version}", PAYLOAD_RECORD)
-
-    def _size(self, folder: str) -> int:
-        return filesystem.size_in_bytes(self.spark, folder)
+        return self.ledger.read()

@@ -1,6 +1,7 @@
 import pytest
 
 from txnrisk.cli import main, named_queries
+from txnrisk.models.store import ModelStore
 from txnrisk.sources.alert_store import AlertStore
 
 
@@ -13,15 +14,19 @@ def run(spark, tmp_path, capsys):
     return command
 
 
-def test_the_whole_system_from_nothing(spark, run, tmp_path):
+def test_the_whole_system_from_nothing(spark, run, tmp_path, caplog):
     run("generate --size 3000 --fraud-share 0.05 --output ~/csv")
+    assert "150 fraud and 2850 valid rows" in caplog.text
     run("load ~/csv --output ~/typed")
     assert "Logistic Regression" in run("train ~/absent.csv ~/csv --output ~/model")
     report = run("report ~/model")
     assert "|Accuracy|F1 Score|Precision|Recall|ROC AUC|" in report and "NULL" not in report
-    run("publish ~/csv --topic ~/topic")
-    run("score --topic ~/topic --output ~/by-rule")
+    run("publish ~/csv --topic ~/topic --batch-size 1400")
+    run("score --topic ~/topic --output ~/by-rule --batch-size 1400 --ingest-clock")
+    assert caplog.text.count(": 1400 alerts") == 2 and "3000 alerts in all" in caplog.text
+    run("compact ~/by-rule/alerts")
     run("score --topic ~/topic --output ~/by-forest --model ~/model/forest")
+    run("replay --output ~/by-forest --model ~/model/forest")
     assert "|3000        |150        |" in run("monitor ~/by-rule/alerts --output ~/monitor")
     for _ in range(2):
         run("merge ~/by-forest/alerts --output ~/archive")
@@ -36,11 +41,18 @@ def test_a_named_query_can_be_saved(spark, run, tables, tmp_path):
     assert spark.read.parquet(str(tmp_path / "feed")).count() == 20
 
 
+def test_a_named_query_keeps_what_it_stores(spark, run, tables, tmp_path):
+    run(f"query tune_forest {tables} --output ~/tuned")
+    assert ModelStore(spark, str(tmp_path / "tuned" / "forest")).load().classifier.getNumTrees >= 20
+
+
 @pytest.mark.parametrize(
     ("command", "status", "complaint"),
     [
         ("train ~/absent.csv --output ~/out", 1, "None of the input paths exists"),
         ("query roc_curve ~/absent", 1, "holdout_scores.parquet"),
+        ("query raw_feed ~/absent --output ~/out", 1, "stores nothing of its own"),
+        ("score --topic ~/topic --output ~/out --batch-size 0", 1, "must be positive"),
         ("generate --size -5 --output ~/out", 1, "must not be negative"),
         ("score --topic ~/topic --model ~/absent --output ~/out", 1, "no saved model"),
         ("score --topic ~/absent --output ~/out", 0, "Nothing has been written"),

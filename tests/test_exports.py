@@ -12,7 +12,7 @@ from tests.building import HEADER, INF, KEYS, NAN, csv_line, frame, transaction
 from tests.comparing import assert_same_rows, tuples
 from txnrisk import schemas
 from txnrisk.functions import csv_text
-from txnrisk.jobs.loading import load_exports
+from txnrisk.jobs.loading import load_by_position
 from txnrisk.operators import exports
 from txnrisk.sources.csv_files import read_export_lines, read_payments_csv, write_payments_csv
 
@@ -97,7 +97,7 @@ def test_load_reads_real_files_and_quarantines_malformed_lines(spark, tmp_path):
     inputs, output = [str(tmp_path / "absent"), str(tmp_path / "in")], str(tmp_path / "out")
 
     for _ in range(2):
-        loaded = load_exports(spark, inputs, output)
+        loaded = load_by_position(spark, inputs, output)
 
     file_name = F.substring_index("source_file", "/", -1)
     assert_same_rows(loaded.select(file_name, "class_label"), [("a.csv", 1)] + [("b.csv", 1)] * 2)

@@ -1,13 +1,16 @@
 """Streams over several batches, restarts and replays. The broken messages are made up."""
 
+import os
 import random
+import time
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import SMALL_FOREST, alert, frame, message_rows, message_text
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.building import SMALL_FOREST, alert, frame, message_rows, message_text, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql, tuples
 from txnrisk import schemas
 from txnrisk.models.node_forest import NodeForest
 from txnrisk.models.store import ModelStore
@@ -39,6 +42,12 @@ def send(topic: BatchTable, payloads: list, first_id: int = 1) -> None:
     topic.add_new(frame(topic.spark, message_rows(payloads, first_id), schemas.MESSAGE))
 
 
+def arrive(rows: pa.Table, file: Path, days_old: int) -> None:
+    """Add a file as a backfill does, with its old modification time."""
+    pq.write_table(rows, file)
+    os.utime(file, (time.time() - days_old * 86_400,) * 2)
+
+
 def forget_last_commit(output: Path) -> None:
     """Leave a job as if it had died after writing a batch but before recording that."""
     commits = output / "checkpoint" / "commits"
@@ -58,7 +67,7 @@ def test_order_of_arrival_restarts_and_replays_change_nothing(spark, odd_tables,
     pq.write_table(forest, table_path(str(tmp_path), "forest_nodes"))
 
     for wave in range(3):
-        pq.write_table(rows.take(order[wave::3]), arrived / f"wave-{wave}.parquet")
+        arrive(rows.take(order[wave::3]), arrived / f"wave-{wave}.parquet", days_old=30 * wave)
         result = query(spark, str(tmp_path), str(output))
         if wave == 1:
             forget_last_commit(output)
@@ -66,6 +75,17 @@ def test_order_of_arrival_restarts_and_replays_change_nothing(spark, odd_tables,
     assert_matches_sql(result, STATEMENTS[query], odd_tables)
 
 
+def test_a_deployed_forest_scores_a_backfill_too(spark, tables, tmp_path):
+    messages = pq.read_table(table_path(tables, "txn_messages"))
+    (tmp_path / "card_txns.parquet").symlink_to(table_path(tables, "card_txns"))
+    (arrived := tmp_path / "txn_messages.parquet").mkdir()
+    for wave, rows in enumerate([messages[:500], messages[500:]]):
+        arrive(rows, arrived / f"wave-{wave}.parquet", days_old=30 * wave)
+        alerts = live.train_deploy_and_alert(spark, str(tmp_path), str(tmp_path / "output"))
+    expected = run_sql(f"SELECT alert_id FROM ({live_sql.FOREST_ALERTS})", tables)
+    assert_same_rows(alerts.select("message_id"), tuples(expected))
+
+
 def test_a_partitioned_table_can_be_streamed(spark, odd_tables, tmp_path):
     messages = read_table(spark, odd_tables, "txn_messages")
     messages.write.parquet(table_path(str(tmp_path), "txn_messages"), partitionBy="partition_no")
@@ -138,6 +158,7 @@ def test_monitor_follows_an_alert_store_from_before_it_exists(spark, tmp_path):
     job.catch_up(store.stream())
     late_and_repeated = [alert(3, 5), alert(4, 20, "HIGH RISK"), alert(2, 200_000)]
     store.append("second", frame(spark, late_and_repeated, schemas.ALERT))
+    store.compact()
     view = job.catch_up(store.stream(files_per_batch=1))
     assert_same_rows(
         view.select("alert_id", "recency", "series_pos", "high_rank", "total_alerts"),
@@ -145,15 +166,40 @@ def test_monitor_follows_an_alert_store_from_before_it_exists(spark, tmp_path):
     )
 
 
-def test_ledger_reads_the_same_before_and_after_merging(spark, topic, tmp_path):
-    def catch_up(merge_at: float) -> int:
-        ledger = ResendLedger(spark, str(tmp_path / "ledger"), merge_at)
-        assert_same_rows(ledger.catch_up(topic.stream()), payload_records(topic.read()))
-        return ledger.merged.version()
-
-    send(topic, ["a", "b", "a", ""])
-    assert catch_up(merge_at=100) == 0
-    send(topic, ["b", "c", "a "], first_id=-10)
-    assert catch_up(merge_at=100) == 0
-    send(topic, ["c"], first_id=50)
-    assert catch_up(merge_at=0.25) == 2
+def test_the_stored_ledger_has_one_record_per_payload_after_every_batch(spark, topic, tmp_path):
+    running = ResendLedger(spark, str(tmp_path))
+    batches = [[*map(str, range(200)), "7", ""], ["7", "new"], [""], ["8"]]
+    for number, payloads in enumerate(batches):
+        send(topic, payloads, first_id=-1000 * number)
+        job = running if number < 3 else ResendLedger(spark, str(tmp_path))
+        expected = tuples(payload_records(topic.read()))
+        assert_same_rows(job.catch_up(topic.stream()), expected)
+        assert_same_rows(spark.read.parquet(job.ledger.path).drop("batch", "bucket"), expected)
+    assert len(list(tmp_path.glob("ledger/batch=3/bucket=*"))) == 1
+
+
+def test_repaired_messages_are_added_once_and_leave_the_quarantine(spark, tmp_path, monkeypatch):
+    whole = message_text()
+    mendable = [
+        whole.encode("utf-16"),
+        b"\xfe\xff" + message_text(Memo='"\U0001f600"').encode("utf-16-be"),
+        whole.replace('"', "'").upper(),
+        message_text(Amount='"12.5"', Class='"1"'),
+        message_text(Amount='"x"', Class="1e12", aMOUNT="1.25e1"),
+    ]
+    hopeless = [None, whole[:-1], message_text(V3='"+1"'), message_text(V3="NaN"), b"\xff"]
+    hopeless += [b"\xff\xfe\x00\xd8", whole.encode("utf-16")[:-1], whole.lower()[:-1] + ',"V1":[]}']
+    messages = message_rows([whole, *mendable, *hopeless])
+    tables = write_tables(tmp_path, txn_messages=messages, forest_nodes=SMALL_FOREST)
+    output = str(tmp_path / "output")
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(BatchTable, "rewrite", lambda *_: 1 / 0)
+        live.replay_repaired_rejects(spark, tables, output)
+    for _ in range(2):
+        alerts = live.replay_repaired_rejects(spark, tables, output)
+
+    expected = [(n, n > 1, 0.5, 0) for n in (1, 2, 3, 4)] + [(5, True, 12.5, 1), (6, True, 12.5, 0)]
+    assert_same_rows(alerts.select("alert_id", "repaired", "amount", "actual_class"), expected)
+    still_open = spark.read.parquet(f"{output}/rejects").select("message_id", "payload")
+    assert_same_rows(still_open, [(number, payload) for number, _, _, payload in messages[6:]])

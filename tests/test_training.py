@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 
@@ -11,8 +12,8 @@ from tests.comparing import assert_same_rows
 from txnrisk import schemas
 from txnrisk.functions.metrics import CELLS
 from txnrisk.functions.numbers import all_finite
-from txnrisk.jobs.training import train_from_exports
-from txnrisk.models import export, inspection
+from txnrisk.jobs.training import train_by_position
+from txnrisk.models import inspection
 from txnrisk.models.classifiers import fit, logistic_regression, random_forest
 from txnrisk.models.experiments import Experiment
 from txnrisk.models.node_forest import NodeForest
@@ -68,7 +69,7 @@ def test_training_from_files_end_to_end(spark, tmp_path, caplog):
 
     with caplog.at_level("INFO", "txnrisk"):
         inputs = [str(tmp_path / "absent.csv"), str(tmp_path / "export.csv")]
-        results = train_from_exports(spark, inputs, output)
+        results = train_by_position(spark, inputs, output)
 
     logistic, forest = results.orderBy("model_name").collect()
     assert (logistic.model_name, forest.model_name) == ("Logistic Regression", "Random Forest")
@@ -91,7 +92,7 @@ def test_training_from_files_end_to_end(spark, tmp_path, caplog):
 def test_training_stops_without_fraud(spark, tmp_path, lines):
     (tmp_path / "export.csv").write_text("\n".join(lines))
     with pytest.raises(EmptyClassError, match="0 fraud"):
-        train_from_exports(spark, str(tmp_path / "export.csv"), str(tmp_path / "out"))
+        train_by_position(spark, str(tmp_path / "export.csv"), str(tmp_path / "out"))
 
 
 def test_logistic_scores_are_linear_in_log_odds_and_hold_up(spark, tables, usable):
@@ -136,16 +137,9 @@ def test_exported_nodes_score_like_the_forest_they_came_from(spark, tables):
     assert (both.exported - both.probability).abs().max() <= 1e-12
 
 
-def test_large_test_sets_are_scored_by_expression_with_the_same_outcome(spark, tables, monkeypatch):
-    experiment = Experiment(read_table(spark, tables, "card_txns"))
-    fitted = experiment.fit_balanced()
-    forest = fitted.models["Random Forest"]
-    assert export.prepared_for(spark, forest, 10).expression is None
-    assert export.prepared_for(spark, forest, 10**9).expression is not None
-
-    by_spark_ml = experiment.test_balanced(fitted)
-    monkeypatch.setattr(export, "ROWS_TO_REPAY_A_NODE", 0)
-    assert_same_rows(experiment.test_balanced(fitted), by_spark_ml)
+def test_the_node_limit_is_a_parameter(spark, tables):
+    with pytest.raises(ValueError, match="more than 10 nodes"):
+        NodeForest(read_table(spark, tables, "forest_nodes"), max_nodes=10)
 
 
 def test_a_missing_feature_fails_the_fit(spark):
@@ -166,6 +160,24 @@ def test_a_seeded_fit_does_not_depend_on_the_input_layout(spark, tables):
     assert {row.feature_name for row in rows[:3]} == {"v1", "v2", "v3"}
 
 
+def test_large_fits_depend_on_neither_files_nor_cores(spark, tmp_path, monkeypatch):
+    rows = spark.range(90_000).selectExpr(
+        "id as txn_id",
+        "int(id % 4 = 0) as class_label",
+        *(f"hash(id, {n}) / 1e9 + class_label * {n / 4} as x{n}" for n in (1, 2, 3)),
+    )
+
+    def outcome(files: int, cores: int) -> list:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows.repartition(files).write.parquet(path := str(tmp_path / str(files)))
+        experiment = Experiment(spark.read.parquet(path), features=["x1", "x2", "x3"])
+        table = experiment.compare_at_true_prevalence({"Small Forest": random_forest(4, 3)})
+        return sorted(table.collect())
+
+    first = outcome(files=1, cores=2)
+    assert min(row.train_rows for row in first) > 30_000 and first == outcome(files=9, cores=4)
+
+
 @pytest.mark.parametrize("case", ["history", "separable", "huge amounts"])
 def test_coefficients_reach_the_lowest_loss(spark, usable, case):
     rows = usable.reset_index().astype({"class_label": int})

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.jobs.generating import generate_dataset
-from txnrisk.jobs.loading import load_exports
-from txnrisk.jobs.publishing import publish_exports
+from txnrisk.jobs.loading import load_by_position, load_exports
+from txnrisk.jobs.publishing import publish_by_position, publish_exports
+from txnrisk.jobs.replaying import replay_rejects
 from txnrisk.jobs.reporting import compare_reported_models
-from txnrisk.jobs.training import train_from_exports
+from txnrisk.jobs.training import train_by_position, train_from_exports
 from txnrisk.operators import monitor as views
 from txnrisk.operators.reports import HEADINGS
+from txnrisk.operators.sampling import count_classes
 from txnrisk.operators.synthetic import FRAUD_SHARE
 from txnrisk.plans import evaluation, ingest, live, monitoring, preparation, scoring, training
 from txnrisk.session import build_session
@@ -34,32 +36,45 @@ SHOWN_ROWS = 50
 
 def generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a stand-in CSV training set with planted fraud."""
-    generate_dataset(spark, args.size, args.output, args.fraud_share, args.seed)
-    log.info("Wrote %d payments to %s", args.size, args.output)
+    payments = generate_dataset(spark, args.size, args.output, args.fraud_share, args.seed)
+    log.info("Wrote %s to %s", count_classes(payments), args.output)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV exports into a typed table, and quarantine malformed lines."""
-    log.info("Loaded %d payments", load_exports(spark, args.inputs, args.output).count())
+    job = load_by_position if args.by_position else load_exports
+    log.info("Loaded %d payments", job(spark, args.inputs, args.output).count())
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and compare both classifiers on CSV exports; save the metrics and the forest."""
-    _show(train_from_exports(spark, args.inputs, args.output, args.seed))
+    if args.by_position:
+        metrics = train_by_position(spark, args.inputs, args.output, args.seed)
+    else:
+        _, metrics = train_from_exports(spark, args.inputs, args.output, args.seed)
+    _show(metrics)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send CSV exports to the payment topic as shuffled JSON messages."""
-    publish_exports(spark, args.inputs, open_topic(spark, args.topic), args.seed)
+    job = publish_by_position if args.by_position else publish_exports
+    job(spark, args.inputs, open_topic(spark, args.topic, args.batch_size), args.seed)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the topic's messages into alerts, with a saved model or else the fallback rule."""
     if args.model:
-        job = ModelAlertStream(spark, args.output, args.model)
+        job = ModelAlertStream(spark, args.output, args.model, args.ingest_clock)
     else:
-        job = RuleAlertStream(spark, args.output)
-    _run(job, open_topic(spark, args.topic).stream(), args.every)
+        job = RuleAlertStream(spark, args.output, ingest_clock=args.ingest_clock)
+    _run(job, open_topic(spark, args.topic, args.batch_size).stream(), args.every)
+
+
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair the messages that a stopped scorer has quarantined, and add their alerts."""
+    scorer = ModelAlertStream(spark, first_existing(spark, args.output), args.model)
+    replay_rejects(scorer)
+    log.info("%d messages stay in quarantine", scorer.rejects.read().count())
 
 
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,6 +92,13 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("%s now holds %d alerts", args.output, archive.read().count())
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite an alert table's many small batches into a few large files per date."""
+    store = AlertStore(spark, first_existing(spark, args.alerts))
+    store.compact()
+    log.info("%s now has %d files", args.alerts, len(store.read().inputFiles()))
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the model comparison table of one or more metrics reports."""
     table = compare_reported_models(spark, args.path).orderBy("report_id", "entry_no")
@@ -85,7 +107,10 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over a folder of tables."""
-    result = named_queries()[args.name](spark, args.tables)
+    function = named_queries()[args.name]
+    if args.output and "output" not in inspect.signature(function).parameters:
+        raise ValueError(f"{args.name} stores nothing of its own; use --save to keep its result")
+    result = function(spark, args.tables, **({"output": args.output} if args.output else {}))
     _show(replace_parquet(result, args.save) if args.save else result)
 
 
@@ -123,6 +148,11 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"required": True, "help": "folder to write to"},
         "--topic": {"required": True, "help": "kafka://host:port/name, or a folder"},
         "--seed": {"type": int, "default": DEFAULT_SEED},
+        "--by-position": {"action": "store_true", "help": "31 standard columns; headers optional"},
+        "--batch-size": {
+            "type": int,
+            "help": "most messages scored at a time; give a folder topic's to publish as well",
+        },
         "--every": {
             "nargs": "?",
             "const": REFRESH_INTERVAL,
@@ -141,18 +171,23 @@ def _parser() -> argparse.ArgumentParser:
     generating = command(generate, "--output", "--seed")
     generating.add_argument("--size", type=int, default=10_000)
     generating.add_argument("--fraud-share", type=float, default=FRAUD_SHARE)
-    command(load, "inputs", "--output")
-    command(train, "inputs", "--output", "--seed")
-    command(publish, "inputs", "--topic", "--seed")
-    command(score, "--topic", "--output", "--every").add_argument("--model", help="saved model")
+    command(load, "inputs", "--output", "--by-position")
+    command(train, "inputs", "--output", "--seed", "--by-position")
+    command(publish, "inputs", "--topic", "--seed", "--by-position", "--batch-size")
+    scorer = command(score, "--topic", "--output", "--every", "--batch-size")
+    scorer.add_argument("--model", help="saved model")
+    scorer.add_argument("--ingest-clock", action="store_true", help="time alerts by their write")
+    command(replay, "--output").add_argument("--model", required=True, help="saved model")
     command(monitor, "--output", "--every").add_argument("alerts", help="alert table")
     command(merge, "--output").add_argument("alerts", help="alert table")
+    command(compact).add_argument("alerts", help="alert table")
     command(report).add_argument("path", help="metrics file, or a folder of them")
 
     querying = command(query)
     querying.add_argument("name", choices=named_queries(), metavar="name")
     querying.add_argument("tables", help="folder of Parquet tables")
     querying.add_argument("--save", help="Parquet folder for the whole result")
+    querying.add_argument("--output", help="folder for the models, tables and state that it stores")
     querying.formatter_class = argparse.RawDescriptionHelpFormatter
     querying.epilog = "\n".join(f"{n}\n    {f.__doc__}" for n, f in named_queries().items())
     return parser

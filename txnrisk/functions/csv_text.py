@@ -6,6 +6,8 @@ forgiving than that (it reads ``1d`` or ``0x1p3`` as numbers and closes open quo
 lines are checked here first and only then handed to it.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,7 @@ _PAYMENT_LINE = _line_of(_field(f"(?:{_NUMBER}|NaN)?+"))
 _COMPLETE_LINE = _line_of(_field(_NUMBER))
 _FULL_WIDTH_LINE = _line_of(_ANY_FIELD)
 _HEADER_LINE = r"\A" + ",".join(map(_field, EXCHANGE_NAMES.values())) + r"\z"
+_BARE_NUMBERS = rf'\A(?:{_NUMBER},)*+(?:{_NUMBER}|"{_NUMBER}")\r?\z'
 
 # Nearly every line is a time, 29 plain fractions and a label. All these are finite, and the
 # fractions are valid JSON as they stand. This pattern has few alternatives to try, so it costs a
@@ -128,6 +131,42 @@ def field_kinds(line: Column) -> Column:
     )
 
 
+def split_fields(line: Column) -> Column:
+    """The values of a line of any width, trimmed and unquoted; null if a quote is left open."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
+    return F.when(F.regexp_count(line, F.lit('"')) % 2 == 0, F.transform(fields, _unquoted))
+
+
+def field_numbers(line: Column) -> Column:
+    """``split_fields`` as doubles: NaN if empty or ``NaN``, and infinite if no decimal number."""
+
+    def number(value: Column) -> Column:
+        return (
+            F.when(value.rlike(rf"\A{_NUMBER}\z"), value.try_cast("double"))
+            .when(value.isin("", "NaN"), math.nan)
+            .otherwise(math.inf)
+        )
+
+    all_at_once = F.split(F.replace(line, F.lit('"'), F.lit("")), ",").cast("array<double>")
+    one_by_one = F.transform(split_fields(line), number)
+    is_plain = line.rlike(_ROUTINE_LINE) | line.rlike(_BARE_NUMBERS)
+    return F.when(is_plain, all_at_once).otherwise(one_by_one)
+
+
+def is_other_header(line: Column) -> Column:
+    """Whether a line has 31 names, the amount's among them, that are not the standard ones."""
+    has_amount = line.contains(EXCHANGE_NAMES["amount"])
+    return has_amount & line.rlike(_line_of(_field(r"[A-Za-z]\w*+"))) & ~line.rlike(_HEADER_LINE)
+
+
+def _unquoted(field: Column) -> Column:
+    white_space = F.lit(" \t\n\x0b\f\r")
+    trimmed = F.btrim(field, white_space)
+    inside = F.replace(F.substring(trimmed, 2, F.length(trimmed) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = trimmed.rlike(r'\A(?:"[^"]*+")++\z')
+    return F.when(is_quoted, F.btrim(inside, white_space)).otherwise(trimmed)
+
+
 def _field_kind(field: Column) -> Column:
     def holds(content: str) -> Column:
         return field.rlike(rf"\A{_field(content)}\z")

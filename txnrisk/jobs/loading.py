@@ -1,27 +1,45 @@
-"""Load CSV exports into a typed table."""
+"""Load CSV exports into a typed table.
+
+Payments go to ``<output>/transactions`` and the lines that fail, with their file, text and
+problem, to ``<output>/quarantine``. A rerun replaces both.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnrisk.operators.exports import malformed_lines, typed_payments
+from txnrisk.operators.exports import payments_by_position
+from txnrisk.operators.headers import payments_by_header
 from txnrisk.session import run_together
-from txnrisk.sources.csv_files import read_export_lines
+from txnrisk.sources.csv_files import read_export_lines, read_standard_lines
+from txnrisk.sources.scratch import short_lived
 from txnrisk.sources.tables import replace_parquet
 
 
 def load_exports(spark: SparkSession, inputs: str | Sequence[str], output: str) -> DataFrame:
-    """Load the first input that exists and return the typed table as read back.
-
-    Payments go to ``<output>/transactions`` and malformed lines, with their file and text, to
-    ``<output>/quarantine``. A rerun replaces both.
-    """
-    lines = read_export_lines(spark, inputs)
-    payments, _ = run_together(
-        spark,
-        [
-            lambda: replace_parquet(typed_payments(lines), f"{output}/transactions"),
-            lambda: replace_parquet(malformed_lines(lines), f"{output}/quarantine"),
-        ],
-    )
-    return payments
+    """Load the first input that exists, each file by its header; return the table as read back."""
+    with short_lived():
+        return _store(payments_by_header(read_export_lines(spark, inputs)), output)
+
+
+def load_by_position(spark: SparkSession, inputs: str | Sequence[str], output: str) -> DataFrame:
+    """Like ``load_exports``, for files in the 31-column layout, whose headers may be missing."""
+    return _store(payments_by_position(read_standard_lines(spark, inputs, numbered=False)), output)
+
+
+def _store(judged: DataFrame, output: str) -> DataFrame:
+    """Write both tables from one pass over the text, of which only the failed lines are cached."""
+    failed = F.col("problem").isNotNull()
+    cached = judged.withColumn("line_text", F.when(failed, F.col("line_text"))).persist()
+    payments = cached.where(~failed).drop("line_text", "problem")
+    quarantine = cached.where(failed).select("source_file", "line_text", "problem")
+    writes = [
+        lambda: replace_parquet(payments, f"{output}/transactions"),
+        lambda: replace_parquet(quarantine, f"{output}/quarantine"),
+    ]
+    try:
+        cached.count()
+        return run_together(judged.sparkSession, writes)[0]
+    finally:
+        cached.unpersist()

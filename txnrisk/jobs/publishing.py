@@ -1,4 +1,8 @@
-"""Replay CSV exports onto the payment topic."""
+"""Replay CSV exports onto the payment topic.
+
+The lines are shuffled, so that fraud is spread over the stream. Both jobs take the first input that
+exists and return what was sent: ``line_id``, ``send_no`` from 1 and ``payload``.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -6,10 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.functions.draws import DEFAULT_SEED
+from txnrisk.operators.headers import encode_by_header
 from txnrisk.operators.messages import encode_lines
 from txnrisk.operators.ordering import with_position
 from txnrisk.operators.sampling import Sampler
-from txnrisk.sources.csv_files import read_export_lines
+from txnrisk.sources.csv_files import read_export_lines, read_standard_lines
+from txnrisk.sources.scratch import materialize
 from txnrisk.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -18,15 +24,22 @@ log = logging.getLogger(__name__)
 def publish_exports(
     spark: SparkSession, inputs: str | Sequence[str], topic: Topic, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Send every payment line of the first input that exists as one JSON message.
-
-    The lines are shuffled, so that fraud is spread over the stream. Returns what was sent:
-    ``line_id``, ``send_no`` from 1 and ``payload``.
-    """
-    lines = read_export_lines(spark, inputs).select("line_id", "line_text")
-    order = Sampler("line_id", seed).shuffled_order()
-    messages = encode_lines(lines.orderBy(*order)).drop("line_text")
-    outbox = with_position(messages, "send_no")
+    """Send every all-numeric line as one JSON message, under the names in its file's header."""
+    # Stored first, because a sort reads its input twice.
+    messages = materialize(encode_by_header(read_export_lines(spark, inputs)))
+    return _send(messages.orderBy(*Sampler("line_id", seed).shuffled_order()), topic)
+
+
+def publish_by_position(
+    spark: SparkSession, inputs: str | Sequence[str], topic: Topic, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Send every payment line of files in the 31-column layout as one JSON message."""
+    lines = read_standard_lines(spark, inputs).select("line_id", "line_text")
+    return _send(encode_lines(lines.orderBy(*Sampler("line_id", seed).shuffled_order())), topic)
+
+
+def _send(shuffled: DataFrame, topic: Topic) -> DataFrame:
+    outbox = with_position(shuffled.select("line_id", "payload"), "send_no")
     topic.publish(outbox)
     log.info("Sent %d messages", outbox.count())
     return outbox.select("line_id", "send_no", "payload")

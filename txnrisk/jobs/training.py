@@ -1,20 +1,28 @@
-"""Offline training: from CSV exports to a metrics report and a forest in service."""
+"""Offline training: from CSV exports to a metrics report and a forest in service.
 
-from collections.abc import Sequence
+Lines without finite features and a label of 0 or 1 go to ``<output>/unusable_lines``. The rest are
+balanced and split 80/20. The report replaces ``<output>/metrics``, and the forest goes into service
+at ``<output>/forest`` whatever its scores.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.draws import DEFAULT_SEED
+from txnrisk.functions.numbers import all_finite
 from txnrisk.models.classifiers import random_forest
 from txnrisk.models.experiments import BalancedFit, Experiment
 from txnrisk.models.store import ModelStore
+from txnrisk.operators import headers
 from txnrisk.operators.evaluation import FOREST
 from txnrisk.operators.exports import training_candidates, with_training_label
-from txnrisk.operators.sampling import ClassCounts, Sampler, class_counts
-from txnrisk.schemas import LABEL
+from txnrisk.operators.features import feature_columns
+from txnrisk.operators.sampling import ClassCounts, Sampler, count_classes, is_labelled
+from txnrisk.schemas import EXCHANGE_NAMES, FEATURES, LABEL
 from txnrisk.session import run_together
-from txnrisk.sources.csv_files import read_export_lines
+from txnrisk.sources.csv_files import read_export_lines, read_standard_lines
 from txnrisk.sources.metrics_files import write_metrics
 from txnrisk.sources.scratch import materialize, short_lived
 from txnrisk.sources.tables import replace_parquet
@@ -22,23 +30,37 @@ from txnrisk.sources.tables import replace_parquet
 
 def train_from_exports(
     spark: SparkSession, inputs: str | Sequence[str], output: str, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Train both classifiers on the first input that exists, and return their metrics.
+) -> tuple[BalancedFit, DataFrame]:
+    """Train both classifiers on the first input that exists; return the fit and its metrics.
 
-    Lines that are not 30 finite features and a label of 0 or 1 go to ``<output>/unusable_lines``.
-    The rest are balanced and split 80/20. The report replaces ``<output>/metrics``, and the forest
-    goes into service at ``<output>/forest`` whatever its scores.
+    The features are all the columns that the files with a ``Class`` share, whatever their names.
     """
     lines = read_export_lines(spark, inputs)
-    counts = _set_unusable_aside(lines, f"{output}/unusable_lines")
-    experiment = Experiment(training_candidates(lines), Sampler("line_id", seed))
-    fitted = experiment.fit_balanced(counts=counts)
-    store = ModelStore(spark, f"{output}/forest")
-    results, _ = run_together(
-        spark, [lambda: experiment.test_balanced(fitted), lambda: store.save(fitted.models[FOREST])]
-    )
-    write_metrics(results, f"{output}/metrics")
-    return results
+    labelled_files = headers.read_headers(lines, [EXCHANGE_NAMES[LABEL]])
+    names = headers.shared_names(labelled_files)
+    if len(names) < 2:
+        raise ValueError("The files with a Class column share no feature")
+    sources = {column: name for name, column in headers.column_names(names).items()}
+    parsed = headers.read_by_header(lines, labelled_files, names)
+    features = feature_columns(parsed.select(*sources))
+    is_usable = F.isnull("problem") & is_labelled() & all_finite(features)
+
+    judged = parsed.withColumn(LABEL, F.when(is_usable, F.col(LABEL).cast("int")))
+    rows, counts = _set_unusable_aside(judged, features, output)
+    experiment = Experiment(rows, Sampler("line_id", seed), features)
+    return _fit_and_publish(experiment, counts, {name: sources[name] for name in features}, output)
+
+
+def train_by_position(
+    spark: SparkSession, inputs: str | Sequence[str], output: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Train on files in the 31-column layout and return the metrics; only the sample is parsed."""
+    with short_lived():
+        lines = read_standard_lines(spark, inputs)
+        _, counts = _set_unusable_aside(with_training_label(lines), [], output)
+        experiment = Experiment(training_candidates(lines), Sampler("line_id", seed))
+        sources = {name: EXCHANGE_NAMES[name] for name in FEATURES}
+        return _fit_and_publish(experiment, counts, sources, output)[1]
 
 
 def deploy_forest(payments: DataFrame, model_path: str, seed: int = DEFAULT_SEED) -> BalancedFit:
@@ -49,13 +71,29 @@ def deploy_forest(payments: DataFrame, model_path: str, seed: int = DEFAULT_SEED
     return fitted
 
 
-def _set_unusable_aside(lines: DataFrame, path: str) -> ClassCounts:
-    """Write the unusable lines and count the classes of the others, reading the input once."""
-    unusable = F.when(F.col(LABEL).isNull(), F.struct(*lines.columns))
-    # All usable lines fall into the group of the null line, which each task reduces to one row.
-    groups = with_training_label(lines).groupBy(unusable.alias("line")).agg(*class_counts())
-    with short_lived():
-        sorted_out = materialize(groups)
-        replace_parquet(sorted_out.where("line is not null").select("line.*"), path)
-        usable = sorted_out.where("line is null").drop("line").collect()
-    return ClassCounts(*usable[0]) if usable else ClassCounts(0, 0)
+def _set_unusable_aside(
+    judged: DataFrame, features: Sequence[str], output: str
+) -> tuple[DataFrame, ClassCounts]:
+    """Write the lines whose label is null; give the others and their classes. Reads them once."""
+    is_unusable = F.col(LABEL).isNull()
+    unusable = F.when(is_unusable, F.struct("source_file", "line_text")).alias("unusable")
+    stored = materialize(judged.select("line_id", LABEL, *features, unusable))
+    set_aside = stored.where(is_unusable).select("line_id", "unusable.*")
+    actions = [
+        lambda: count_classes(stored),
+        lambda: replace_parquet(set_aside, f"{output}/unusable_lines"),
+    ]
+    return stored.drop("unusable"), run_together(judged.sparkSession, actions)[0]
+
+
+def _fit_and_publish(
+    experiment: Experiment, counts: ClassCounts, header_names: Mapping[str, str], output: str
+) -> tuple[BalancedFit, DataFrame]:
+    spark = experiment.rows.sparkSession
+    fitted, results = experiment.fit_and_test_balanced(counts)
+    actions = [
+        lambda: ModelStore(spark, f"{output}/forest").save(fitted.models[FOREST], header_names),
+        lambda: write_metrics(results, f"{output}/metrics"),
+    ]
+    run_together(spark, actions)
+    return fitted, results

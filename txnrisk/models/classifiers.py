@@ -23,7 +23,8 @@ from txnrisk.operators.evaluation import FOREST, LOGISTIC
 from txnrisk.schemas import FEATURES, FRAUD, LABEL
 from txnrisk.session import run_together
 
-# Training rows are spread over all cores, within these limits on the rows per partition.
+# Training rows are spread over so many partitions, within these limits on the rows of each.
+PREFERRED_PARTITIONS = 32
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 500_000
 
@@ -52,16 +53,16 @@ def standard_classifiers(seed: int = DEFAULT_SEED) -> dict[str, Estimator]:
 class FittedModel:
     """A Spark ML model in two stages: an assembler, which fixes feature order, and a classifier.
 
-    ``expression``, if there is one, gives the same chance of fraud without building vectors.
+    A logistic regression is scored by its ``expression``; any other classifier scores itself.
     """
 
-    def __init__(self, stages: PipelineModel, expression: Column | None = None):
+    def __init__(self, stages: PipelineModel):
         self._stages = stages
         self.assembler, self.classifier = stages.stages
+        self.expression: Column | None = None
         if isinstance(self.classifier, LogisticRegressionModel):
             # This also keeps the training summary, which holds the whole session, out of tasks.
-            expression = 1 / (1 + F.exp(-log_odds(self)))
-        self.expression = expression
+            self.expression = 1 / (1 + F.exp(-log_odds(self)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedModel":
@@ -73,10 +74,6 @@ class FittedModel:
         """The columns that the model reads, in its own order."""
         return self.assembler.getInputCols()
 
-    def scored_as(self, expression: Column) -> "FittedModel":
-        """The same model, scoring with an expression that is equal to it."""
-        return FittedModel(self._stages, expression)
-
     def save(self, path: str) -> None:
         """Write the model, in Spark ML's format, to a folder that does not exist yet."""
         self._stages.save(path)
@@ -123,13 +120,13 @@ def training_set(rows: DataFrame, expected_rows: int, key: str) -> Iterator[Data
     """Cache rows for the many passes of a fit, and release them afterwards.
 
     Undersampling leaves many nearly empty partitions, which every pass would pay for, so the rows
-    are packed first. Ordering them by key makes a seeded fit independent of the input's layout. A
-    lost executor's share is rebuilt from the source.
+    are packed first. A forest draws its bootstrap by partition, so the partitions depend on the
+    keys and their number alone: a seeded fit is the same on any cluster and from any files. A lost
+    executor's share is rebuilt from the source.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(
         math.ceil(expected_rows / MAX_PARTITION_ROWS),
-        min(cores, expected_rows // MIN_PARTITION_ROWS + 1),
+        min(PREFERRED_PARTITIONS, expected_rows // MIN_PARTITION_ROWS + 1),
     )
     cached = rows.repartition(partitions, key).sortWithinPartitions(key).persist()
     try:

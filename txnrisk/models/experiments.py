@@ -6,8 +6,7 @@ the classes, to cache the sample and to score the test rows.
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
+from dataclasses import asdict, dataclass, replace
 from itertools import product
 
 from pyspark.ml import Estimator
@@ -24,13 +23,12 @@ from txnrisk.models.classifiers import (
     standard_classifiers,
     training_set,
 )
-from txnrisk.models.export import prepared_for
 from txnrisk.operators.curves import model_metrics
 from txnrisk.operators.features import usable_rows
 from txnrisk.operators.sampling import (
+    DROPPED,
     STANDARD_SAMPLER,
     TEST,
-    TEST_SHARE,
     TRAIN,
     ClassCounts,
     Sampler,
@@ -38,7 +36,6 @@ from txnrisk.operators.sampling import (
     count_classes,
 )
 from txnrisk.schemas import FEATURES, LABEL
-from txnrisk.session import run_together
 from txnrisk.sources.scratch import short_lived
 
 log = logging.getLogger(__name__)
@@ -122,7 +119,7 @@ class Experiment:
     def test_balanced(self, fitted: BalancedFit) -> DataFrame:
         """Each model's full metrics record on the test side of its balanced split."""
         test_side = fitted.rows.where(F.col("side") == TEST)
-        outcomes = _test(list(fitted.models.values()), test_side, _held_out(fitted.trained_on))
+        outcomes = _test(list(fitted.models.values()), test_side)
         log.info("Undersampled %s to %s", fitted.counts, fitted.trained_on + outcomes[0].tested_on)
         sizes = {**asdict(fitted.counts), "train_rows": fitted.trained_on.total}
         records = [
@@ -133,9 +130,21 @@ class Experiment:
             "model_name", *sizes, *metrics.CELLS, *metrics.weighted_scores(), "roc_auc"
         )
 
-    def fit_forest(self) -> FittedModel:
+    def fit_and_test_balanced(self, counts: ClassCounts) -> tuple[BalancedFit, DataFrame]:
+        """``fit_balanced`` and ``test_balanced`` from one cached sample, so from one scan."""
+        classifiers = standard_classifiers(self.sampler.seed)
+        sided = self.sampler.balance_then_split(self.rows, counts=counts)
+        kept = sided.where(F.col("side") != DROPPED)
+        with training_set(kept, counts.balanced_total, self.sampler.key) as sample:
+            training = sample.where(F.col("side") == TRAIN)
+            models, trained_on = self._fit_cached(list(classifiers.values()), training)
+            fitted = BalancedFit(dict(zip(classifiers, models)), sided, counts, trained_on)
+            return fitted, self.test_balanced(replace(fitted, rows=sample))
+
+    def fit_forest(self, counts: ClassCounts | None = None) -> FittedModel:
         """The standard forest on a balanced sample of all rows, with none held out."""
-        (forest,), _, _ = self._fit_undersampled([random_forest(seed=self.sampler.seed)], self.rows)
+        standard = random_forest(seed=self.sampler.seed)
+        (forest,), _, _ = self._fit_undersampled([standard], self.rows, counts)
         return forest
 
     def compare_at_true_prevalence(self, classifiers: Classifiers | None = None) -> DataFrame:
@@ -145,14 +154,16 @@ class Experiment:
         training = self.rows.where(~in_test)
         counts = count_classes(training)
         balanced = training.where(self.sampler.in_balanced(counts.keep_rate))
-        # The whole training side is not cached: Spark ML keeps its own, more compact copy.
-        with training_set(balanced, counts.balanced_total, self.sampler.key) as sample:
-            sets = {"all": training, "undersampled": sample}
-            sizes = {"all": counts.total, "undersampled": sample.count()}
+        with (
+            training_set(training, counts.total, self.sampler.key) as whole,
+            training_set(balanced, counts.balanced_total, self.sampler.key) as sample,
+        ):
+            sets = {"all": whole, "undersampled": sample}
+            sizes = {name: rows.count() for name, rows in sets.items()}
             grid = list(product(classifiers, sets))
             models = fit_all([(classifiers[name], sets[on]) for name, on in grid], self.features)
 
-        outcomes = _test(models, self.rows.where(in_test), _held_out(counts))
+        outcomes = _test(models, self.rows.where(in_test))
         usable = counts.total + outcomes[0].tested_on.total
         records = [
             outcome.record(model_name=name, training=on, usable_rows=usable, train_rows=sizes[on])
@@ -171,7 +182,7 @@ class Experiment:
         early, late = self.rows.where(is_early), self.rows.where(~is_early)
         models, before, trained_on = self._fit_undersampled(list(classifiers.values()), early)
 
-        outcomes = _test(models, late, rows_each=before.total)
+        outcomes = _test(models, late)
         records = [
             outcome.record(model_name=name, train_frauds=trained_on.fraud_rows)
             for name, outcome in zip(classifiers, outcomes, strict=True)
@@ -200,7 +211,7 @@ class Experiment:
             models = fit_all(tasks, self.features)
 
         own_fold = [fold_no == fold for _, fold in grid]
-        outcomes = _test(models, self.rows, widest.total // (folds - 1), only=own_fold)
+        outcomes = _test(models, self.rows, only=own_fold)
         records = [
             outcome.record(model_name=name, fold_no=fold, train_rows=sizes[fold])
             for (name, fold), outcome in zip(grid, outcomes, strict=True)
@@ -222,7 +233,7 @@ class Experiment:
         forests = [random_forest(trees, depth, self.sampler.seed) for trees, depth in grid]
         models, before, trained_on = self._fit_undersampled(forests, self.rows.where(~in_test))
 
-        outcomes = _test(models, self.rows.where(in_test), _held_out(before))
+        outcomes = _test(models, self.rows.where(in_test))
         best = max(range(len(grid)), key=lambda number: outcomes[number].roc_auc or 0.0)
         usable = before.total + outcomes[0].tested_on.total
         sizes = {"usable_rows": usable, "train_rows": trained_on.total}
@@ -239,10 +250,10 @@ class Experiment:
         return classifiers or standard_classifiers(self.sampler.seed)
 
     def _fit_undersampled(
-        self, classifiers: Sequence[Estimator], rows: DataFrame
+        self, classifiers: Sequence[Estimator], rows: DataFrame, counts: ClassCounts | None = None
     ) -> tuple[list[FittedModel], ClassCounts, ClassCounts]:
         """The models, and the class counts before and after undersampling."""
-        before = count_classes(rows)
+        before = counts or count_classes(rows)
         balanced = rows.where(self.sampler.in_balanced(before.keep_rate))
         models, after = self._fit(classifiers, balanced, before.balanced_total)
         return models, before, after
@@ -251,23 +262,23 @@ class Experiment:
         self, classifiers: Sequence[Estimator], rows: DataFrame, expected_rows: int
     ) -> tuple[list[FittedModel], ClassCounts]:
         with training_set(rows, expected_rows, self.sampler.key) as cached:
-            counts = count_classes(cached)
-            counts.require_both()
-            return fit_all([(each, cached) for each in classifiers], self.features), counts
+            return self._fit_cached(classifiers, cached)
+
+    def _fit_cached(
+        self, classifiers: Sequence[Estimator], cached: DataFrame
+    ) -> tuple[list[FittedModel], ClassCounts]:
+        counts = count_classes(cached)
+        counts.require_both()
+        return fit_all([(each, cached) for each in classifiers], self.features), counts
 
     def _table(self, records: Sequence[dict]) -> DataFrame:
         return small_frame(self.rows.sparkSession, records, _TRIAL)
 
 
 def _test(
-    models: Sequence[FittedModel],
-    rows: DataFrame,
-    rows_each: int,
-    only: Sequence[Column] | None = None,
+    models: Sequence[FittedModel], rows: DataFrame, only: Sequence[Column] | None = None
 ) -> list[Outcome]:
-    """Test all models in one pass, on roughly ``rows_each``. See ``score_with_each``."""
-    spark = rows.sparkSession
-    models = run_together(spark, [partial(prepared_for, spark, each, rows_each) for each in models])
+    """Test all models in one pass. See ``score_with_each``."""
     scores = score_with_each(rows, models, only).withColumnRenamed(LABEL, "actual_class")
     with short_lived():
         results = model_metrics(scores, ["model_no"]).select("model_no", *metrics.CELLS, "roc_auc")
@@ -275,11 +286,6 @@ def _test(
     return [found.get(model_no, Outcome()) for model_no in range(len(models))]
 
 
-def _held_out(training_side: ClassCounts) -> int:
-    """About how many test rows go with a training side."""
-    return int(training_side.total * TEST_SHARE / (1 - TEST_SHARE))
-
-
 def _counts_outside_each(rows: DataFrame, fold_no: Column, folds: int) -> dict[int, ClassCounts]:
     per_fold = rows.groupBy(fold_no).agg(*class_counts()).collect()
     inside = {fold: ClassCounts(*counts) for fold, *counts in per_fold}

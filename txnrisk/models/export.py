@@ -11,18 +11,18 @@ from txnrisk.models.node_forest import MAX_NODES, Node, NodeForest
 from txnrisk.schemas import FEATURES, FOREST_NODE
 from txnrisk.sources.scratch import output_folder
 
-# An expression scores several times faster than Spark ML, but takes a millisecond per node to
-# set up. That is repaid once each core has this many rows to score per node of an average tree.
-ROWS_TO_REPAY_A_NODE = 3_000
 
-
-def node_table(spark: SparkSession, forest: FittedModel) -> DataFrame:
+def node_table(spark: SparkSession, forest: FittedModel, max_nodes: int = MAX_NODES) -> DataFrame:
     """A fitted forest as ``schemas.FOREST_NODE``, which other systems and ``NodeForest`` can read.
 
-    Spark ML shows a node's class weights only in its saved files, so they are read from there.
+    Spark ML shows a node's class weights only in its saved files, so they are collected from
+    there. A forest of more than ``max_nodes`` is refused.
     """
-    if not _is_exportable(forest):
-        raise ValueError(f"Only forests of up to {MAX_NODES} nodes on the 30 features are exported")
+    is_forest = isinstance(forest.classifier, RandomForestClassificationModel)
+    if not is_forest or tuple(forest.features) != FEATURES:
+        raise ValueError("Only forests on the 30 features are exported")
+    if forest.classifier.totalNumNodes > max_nodes:
+        raise ValueError(f"The forest has more than {max_nodes} nodes")
     path = f"{output_folder(spark)}/forest"
     forest.classifier.save(path)
     saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
@@ -37,21 +37,3 @@ def node_table(spark: SparkSession, forest: FittedModel) -> DataFrame:
             split = FEATURES[row.split.featureIndex], row.split.leftCategoriesOrThreshold[0]
         nodes.append(Node(row.treeID, number, *split, *row.impurityStats))
     return small_frame(spark, map(asdict, nodes), FOREST_NODE)
-
-
-def prepared_for(spark: SparkSession, model: FittedModel, row_count: int) -> FittedModel:
-    """The same model, set up to score about that many rows in the least time."""
-    if not _is_exportable(model):
-        return model
-    tree_size = model.classifier.totalNumNodes / model.classifier.getNumTrees
-    if row_count < ROWS_TO_REPAY_A_NODE * tree_size * spark.sparkContext.defaultParallelism:
-        return model
-    return model.scored_as(NodeForest(node_table(spark, model)).probability())
-
-
-def _is_exportable(model: FittedModel) -> bool:
-    return (
-        isinstance(model.classifier, RandomForestClassificationModel)
-        and tuple(model.features) == FEATURES
-        and model.classifier.totalNumNodes <= MAX_NODES
-    )

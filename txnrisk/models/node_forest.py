@@ -44,14 +44,17 @@ class Node:
 
 
 class NodeForest:
-    """A forest whose probability is the mean fraud share of the leaves that a payment reaches."""
+    """A forest whose probability is the mean fraud share of the leaves that a payment reaches.
 
-    def __init__(self, table: DataFrame):
-        rows = table.select(*Node.__dataclass_fields__).take(MAX_NODES + 1)
+    A table of more than ``max_nodes`` is refused, as every node goes into the query plan.
+    """
+
+    def __init__(self, table: DataFrame, max_nodes: int = MAX_NODES):
+        rows = table.select(*Node.__dataclass_fields__).take(max_nodes + 1)
         if not rows:
             raise ValueError("The forest has no nodes")
-        if len(rows) > MAX_NODES:
-            raise ValueError(f"The forest has more than {MAX_NODES} nodes")
+        if len(rows) > max_nodes:
+            raise ValueError(f"The forest has more than {max_nodes} nodes")
         self._spark = table.sparkSession
         self._nodes = {(row.tree_id, row.node_no): Node(*row) for row in rows}
         self._roots = [self._node(tree, 1) for tree in sorted({row.tree_id for row in rows})]

@@ -1,9 +1,12 @@
 """Where the model in service is kept."""
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from txnrisk.models.classifiers import FittedModel
-from txnrisk.models.node_forest import NodeForest
+from txnrisk.models.node_forest import MAX_NODES, NodeForest
 from txnrisk.operators.scoring import Model
 from txnrisk.schemas import FOREST_NODE
 from txnrisk.sources import filesystem
@@ -16,11 +19,11 @@ def load_model(spark: SparkSession, path: str) -> Model:
     return load_node_forest(spark, path)
 
 
-def load_node_forest(spark: SparkSession, path: str) -> NodeForest:
+def load_node_forest(spark: SparkSession, path: str, max_nodes: int = MAX_NODES) -> NodeForest:
     """The forest in a Parquet table of nodes. A missing one is an error."""
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"There is no saved model at {path}")
-    return NodeForest(spark.read.schema(FOREST_NODE).parquet(path))
+    return NodeForest(spark.read.schema(FOREST_NODE).parquet(path), max_nodes)
 
 
 class ModelStore:
@@ -40,11 +43,17 @@ class ModelStore:
         """The number of the model in service."""
         return max(filesystem.list_numbers(self.spark, self.path, "version"), default=0)
 
-    def save(self, model: Model) -> int:
-        """Put a model in service in place of the old one, and return its version."""
+    def save(self, model: Model, header_names: Mapping[str, str] | None = None) -> int:
+        """Put a model in service in place of the old one, and return its version.
+
+        ``header_names``, what the exports call each feature, are kept with it as ``features.json``.
+        """
         version = self.version() + 1
         with filesystem.creating(self.spark, self._folder(version)) as staging:
             model.save(staging.path)
+            if header_names:
+                listing = json.dumps(header_names, indent=2).encode()
+                filesystem.write_bytes(self.spark, f"{staging.path}/features.json", listing)
         return version
 
     def current(self) -> tuple[int, Model]:

@@ -43,10 +43,17 @@ def training_candidates(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).withColumn(LABEL, csv_text.label_field(F.col("line_text")))
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither payments, headers nor blank, each with its ``problem``."""
-    judged = with_evaluated(lines, csv_text.line_kind(F.col("line_text")).alias("problem"))
-    return judged.where(F.col("problem").isin(csv_text.WRONG_WIDTH, csv_text.BAD_NUMBER))
+def payments_by_position(lines: DataFrame) -> DataFrame:
+    """Every line but headers and blank ones, as a payment or else with its ``problem``."""
+    line = F.col("line_text")
+    parsed = with_evaluated(lines, csv_text.payment_fields(line).alias("fields"))
+    problem = F.when(F.isnull("fields"), csv_text.line_kind(line)).alias("problem")
+    return (
+        with_evaluated(parsed, problem)
+        .where(F.isnull("problem") | ~F.col("problem").isin(csv_text.BLANK, csv_text.HEADER))
+        .select("source_file", "line_text", "problem", "fields.*")
+        .withColumn(LABEL, F.col(LABEL).try_cast("int"))
+    )
 
 
 def load_report(lines: DataFrame) -> DataFrame:

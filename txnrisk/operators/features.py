@@ -1,16 +1,18 @@
 """Feature vectors, and descriptions of the features in a table."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.frames import with_evaluated
+from txnrisk.frames import small_frame, with_evaluated
 from txnrisk.functions.numbers import (
     all_finite,
     constant,
     count_not_finite,
     finite_or_null,
+    finite_or_null_sql,
     first_not_finite,
     is_finite,
 )
@@ -72,6 +74,40 @@ def profile_by_class(rows: DataFrame, features: Sequence[str] = FEATURES) -> Dat
     return profile.select(name.alias("feature_name"), *profile.columns[1:])
 
 
+def correlations(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The Pearson correlation of every two of the features and the label, in one pass.
+
+    Each pair uses all the rows in which both its values are finite, a label being 0 or 1. The
+    correlation is null where either column has fewer than two distinct values. Every task reduces
+    its rows to one set of moments per pair, so nothing else is shuffled.
+    """
+    names = [*features, LABEL]
+    pairs = list(combinations(range(len(names)), 2))
+    finite = F.expr(f"array({', '.join(map(finite_or_null_sql, features))})")
+    label = F.when(is_labelled(), F.col(LABEL).cast("double"))
+    place = F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("pair")
+    firsts, seconds = (constant(list(side), "array<int>")[F.col("pair")] for side in zip(*pairs))
+    values = F.col("values")
+
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    bounded = F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson)
+    measured = (
+        with_evaluated(rows, F.array_append(finite, label).alias("values"))
+        .select(values, place)
+        .select("pair", values[firsts].alias("a"), values[seconds].alias("b"))
+        .where("a is not null and b is not null")
+        .groupBy("pair")
+        .agg(F.count("*").alias("pair_rows"), F.when(varies, bounded).alias("correlation"))
+    )
+    every_pair = small_frame(
+        rows.sparkSession,
+        ({"pair": n, "column_a": names[a], "column_b": names[b]} for n, (a, b) in enumerate(pairs)),
+        "pair int, column_a string, column_b string",
+    )
+    return every_pair.join(measured, "pair", "left").fillna(0, ["pair_rows"]).drop("pair")
+
+
 def bin_edges(
     rows: DataFrame, bins: int = FOREST_BINS, features: Sequence[str] = FEATURES
 ) -> DataFrame:

@@ -92,12 +92,15 @@ def inject_fraud_pattern(
 def _among_smallest(rows: DataFrame, draw: Column, key: Column, share: Fraction) -> Column:
     """True for the given share of rows with the smallest (draw, key); draws have 63 bits."""
     candidates = rows.select(draw.alias("draw"), key.alias("key"))
-    wanted = math.floor(rows.count() * share)
-    if wanted == 0:
-        return F.lit(False)
+    wanted = None
     for shift in range(63 - BITS_PER_PASS, -1, -BITS_PER_PASS):
         prefix = F.shiftright("draw", shift)
-        holder, size, wanted = _locate(candidates.groupBy(prefix).count().collect(), wanted)
+        histogram = candidates.groupBy(prefix).count().collect()
+        if wanted is None:
+            wanted = math.floor(sum(size for _, size in histogram) * share)
+        if wanted == 0:
+            return F.lit(False)
+        holder, size, wanted = _locate(histogram, wanted)
         candidates = candidates.where(prefix == holder)
         if size <= MAX_SORTED_DRAWS:
             break

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.jobs.loading import load_exports
-from txnrisk.jobs.publishing import publish_exports
+from txnrisk.jobs.loading import load_by_position, load_exports
+from txnrisk.jobs.publishing import publish_by_position
 from txnrisk.operators import exports, messages
 from txnrisk.sources.csv_files import read_payments_csv, write_payments_csv
 from txnrisk.sources.scratch import output_folder
@@ -13,6 +13,11 @@ from txnrisk.sources.topics import FolderTopic
 
 def load_csv_transactions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Turn the raw export lines into a typed table, and quarantine the malformed ones."""
+    return load_by_position(spark, table_path(tables, "csv_lines"), output_folder(spark, output))
+
+
+def load_csv_by_header(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Load exports whose columns differ in order and number, each by the names in its header."""
     return load_exports(spark, table_path(tables, "csv_lines"), output_folder(spark, output))
 
 
@@ -40,7 +45,7 @@ def publish_csv_as_messages(
 ) -> DataFrame:
     """Replay the exports onto a folder topic as shuffled JSON messages; return what was sent."""
     topic = FolderTopic(spark, f"{output_folder(spark, output)}/topic")
-    return publish_exports(spark, table_path(tables, "csv_lines"), topic)
+    return publish_by_position(spark, table_path(tables, "csv_lines"), topic)
 
 
 def decode_messages(spark: SparkSession, tables: str) -> DataFrame:

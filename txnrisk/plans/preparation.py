@@ -64,6 +64,11 @@ def feature_profile(spark: SparkSession, tables: str) -> DataFrame:
     return features.profile_by_class(_history(spark, tables))
 
 
+def feature_correlations(spark: SparkSession, tables: str) -> DataFrame:
+    """Correlate the features with each other and with fraud, to find telling and redundant ones."""
+    return features.correlations(_history(spark, tables, spread=True))
+
+
 def feature_bin_edges_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Cut each feature into 32 about equally filled bins: a forest's candidate split points."""
     return features.bin_edges(_history(spark, tables, spread=True))

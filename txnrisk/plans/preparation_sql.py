@@ -6,6 +6,7 @@ from txnrisk.plans.common_sql import (
     FEATURE_NAMES,
     PARSED_MESSAGES,
 )
+from txnrisk.schemas import FEATURES, LABEL
 
 _FEATURE_VALUES = f"unnest({FEATURE_NAMES}) AS feature_name, unnest([{FEATURE_LIST}]) AS value"
 _CLASS_COUNTS = """
@@ -66,3 +67,22 @@ SELECT feature_name, sum(history)::BIGINT AS history_values, sum(live)::BIGINT A
        CASE WHEN least(sum(history), sum(live)) > 0 THEN sum((now - before) * ln(now / before)) END
            AS stability_index
 FROM shares GROUP BY feature_name"""
+
+_CORRELATED = [*FEATURES, LABEL]
+
+PAIRWISE_CORRELATIONS = f"""
+WITH cells AS (
+    SELECT txn_id, place, cells[place] AS value
+    FROM (SELECT txn_id, [{FEATURE_LIST}, CASE WHEN class_label IN (0, 1) THEN class_label END]
+          AS cells FROM card_txns), range(1, 32) places(place)
+    WHERE isfinite(cells[place])
+), measured AS (
+    SELECT a.place AS a, b.place AS b, count(*) AS pair_rows,
+           CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+                THEN corr(a.value, b.value) END AS correlation
+    FROM cells a JOIN cells b ON a.txn_id = b.txn_id AND a.place < b.place GROUP BY a.place, b.place
+)
+SELECT {_CORRELATED}[a] AS column_a, {_CORRELATED}[b] AS column_b,
+       coalesce(pair_rows, 0) AS pair_rows, correlation
+FROM (SELECT a, b FROM range(1, 32) firsts(a), range(1, 32) seconds(b) WHERE a < b)
+LEFT JOIN measured USING (a, b)"""

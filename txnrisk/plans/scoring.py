@@ -1,15 +1,17 @@
 """Scoring the payment history with the fallback rule and with the saved forest."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.jobs.rescoring import rescore_with_forest
+from txnrisk.models import calibration
 from txnrisk.models.node_forest import NodeForest
 from txnrisk.models.store import load_node_forest
 from txnrisk.operators import backtests
 from txnrisk.operators.scoring import score_with_model, score_with_rule
 from txnrisk.schemas import LABEL
-from txnrisk.sources.scratch import output_folder
-from txnrisk.sources.tables import read_table, table_path
+from txnrisk.sources.scratch import materialize, output_folder
+from txnrisk.sources.tables import read_table, replace_parquet, table_path
 
 
 def rule_score_batch(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,6 +60,18 @@ def rescore_alerts_upsert(spark: SparkSession, tables: str, output: str | None =
     return rescore_with_forest(_history(spark, tables), _forest(spark, tables), path)
 
 
+def calibrate_forest_scores(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Learn, save and apply the mapping from the saved forest's scores to true chances of fraud."""
+    score = "raw_probability"
+    rows = _forest(spark, tables).score(_history(spark, tables), score).dropna(subset=[score])
+    scored = materialize(rows.select("txn_id", LABEL, F.round(score, 9).alias(score)))
+    path = f"{output_folder(spark, output)}/calibration"
+    saved = replace_parquet(calibration.fit_mapping(scored, score), path)
+    return calibration.apply_mapping(scored, saved, score, "calibrated_probability")
+
+
 def _history(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "card_txns")
 

@@ -1,8 +1,10 @@
 """Fitting, comparing and tuning classifiers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnrisk.jobs.training import deploy_forest, train_from_exports
+from txnrisk.jobs.promoting import promote_if_better
+from txnrisk.jobs.training import deploy_forest, train_by_position, train_from_exports
 from txnrisk.models import export, inspection
 from txnrisk.models.classifiers import logistic_regression
 from txnrisk.models.experiments import Experiment
@@ -18,7 +20,31 @@ from txnrisk.sources.tables import read_table, table_path
 
 def train_models_from_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run offline training on the exports: compare both classifiers and save the forest."""
-    return train_from_exports(spark, table_path(tables, "csv_lines"), output_folder(spark, output))
+    return train_by_position(spark, table_path(tables, "csv_lines"), output_folder(spark, output))
+
+
+def train_on_header_columns(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Train both classifiers on whatever columns the exports share, and score every usable line."""
+    folder = output_folder(spark, output)
+    fitted, _ = train_from_exports(spark, table_path(tables, "csv_lines"), folder)
+    logistic, forest = fitted.models[LOGISTIC], fitted.models[FOREST]
+    scored = forest.score(logistic.score(fitted.rows, "logistic_probability"), "forest_probability")
+    feature_count = F.lit(len(forest.features)).alias("feature_count")
+    return scored.select(
+        "line_id", LABEL, feature_count, "side", "logistic_probability", "forest_probability"
+    )
+
+
+def retrain_and_promote(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Retrain with live traffic, and serve the new forest if it wins on the newest payments."""
+    return promote_if_better(
+        read_table(spark, tables, "card_txns"),
+        read_table(spark, tables, "txn_messages", spread=True),
+        load_model(spark, table_path(tables, "forest_nodes")),
+        output_folder(spark, output),
+    )
 
 
 def logistic_fit_and_score(spark: SparkSession, tables: str) -> DataFrame:
@@ -35,8 +61,7 @@ def forest_fit_save_and_score(
     path = f"{output_folder(spark, output)}/forest"
     fitted = deploy_forest(read_table(spark, tables, "card_txns", spread=True), path)
     scored = score_with_model(fitted.rows, fitted.models[FOREST])
-    reloaded = export.prepared_for(spark, ModelStore(spark, path).load(), fitted.counts.total)
-    both = reloaded.score(scored, "reloaded_probability")
+    both = ModelStore(spark, path).load().score(scored, "reloaded_probability")
     return both.select("txn_id", LABEL, "side", "probability", "reloaded_probability", "prediction")
 
 

@@ -1,31 +1,64 @@
 """CSV in the exchange layout: the header ``Time,V1,...,V28,Amount,Class`` and no id."""
 
+import os.path
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnrisk.schemas import CSV_LINE, EXCHANGE_NAMES, LABEL
+from txnrisk.functions import csv_text
+from txnrisk.schemas import EXCHANGE_NAMES, LABEL, NUMBERED_CSV_LINE
 from txnrisk.sources import filesystem
+from txnrisk.sources.scratch import lookup_table, materialize
 from txnrisk.sources.tables import spread_out
 
 
 def read_export_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The raw lines of the first path that exists, as ``line_id, source_file, line_text``.
+    """The raw lines of the first path that exists, as ``schemas.NUMBERED_CSV_LINE``.
 
     A path ending in ``.parquet`` is a table of such lines. Any other is a CSV file, folder or
-    pattern; its line ids stay the same as long as the files and Spark's split size do.
+    pattern. Its ``line_id`` is a hash of the file's name within that path and of the line's number,
+    so seeded choices are the same however Spark splits the files and wherever they are copied.
     """
     path = filesystem.first_existing(spark, paths)
-    if path.rstrip("/").endswith(".parquet"):
-        return spread_out(spark.read.schema(CSV_LINE).parquet(path), path)
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("value").alias("line_text"),
+    if _is_table(path):
+        return spread_out(spark.read.schema(NUMBERED_CSV_LINE).parquet(path), path)
+
+    # A split's lines get consecutive slots, and the splits before it say where it begins.
+    slotted = materialize(_read_text(spark, path).withColumn("slot", F.monotonically_increasing_id()))
+    splits = slotted.groupBy("source_file", "split").agg(
+        F.min("slot").alias("first_slot"), F.count("*").alias("lines")
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split"))
+    shift = (lines_so_far - F.col("lines") + 1 - F.col("first_slot")).alias("shift")
+    shifts = lookup_table(splits.select("source_file", "split", shift), F.octet_length("source_file"))
+
+    line_no = (F.col("slot") + F.col("shift")).alias("line_no")
+    return slotted.join(shifts, ["source_file", "split"]).select(
+        F.xxhash64(_name_within_input(shifts), line_no).alias("line_id"),
+        "source_file",
+        "line_text",
+        line_no,
     )
 
 
+def read_standard_lines(
+    spark: SparkSession, paths: str | Sequence[str], numbered: bool = True
+) -> DataFrame:
+    """``source_file`` and ``line_text`` for jobs that read by position; ``line_id`` if numbered.
+
+    A CSV file whose header puts the columns in another order would be misread, so it is an error.
+    """
+    path = filesystem.first_existing(spark, paths)
+    if not _is_table(path):
+        text = _read_text(spark, path).drop("split")
+        if other := text.where(csv_text.is_other_header(F.col("line_text"))).first():
+            raise ValueError(f"{other.source_file} has other columns and must be read by header")
+        if not numbered:
+            return text
+    return read_export_lines(spark, path).drop("line_no")
+
+
 def read_payments_csv(
     spark: SparkSession, paths: str | Sequence[str], infer_types: bool = False
 ) -> DataFrame:
@@ -53,3 +86,22 @@ def write_payments_csv(payments: DataFrame, path: str) -> None:
     layout = payments.selectExpr(*(f"{own} as {name}" for own, name in EXCHANGE_NAMES.items()))
     with filesystem.replacing(payments.sparkSession, path) as staging:
         layout.write.csv(staging.path, header=True)
+
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _name_within_input(files: DataFrame) -> Column:
+    """``source_file`` without the folder that all the files share."""
+    first, last = files.agg(F.min("source_file"), F.max("source_file")).first()
+    shared = os.path.commonprefix([first or "", last or ""]).rpartition("/")[0]
+    return F.substr("source_file", F.lit(len(shared) + 1))

@@ -16,6 +16,8 @@ from txnrisk.sources.batch_tables import BatchTable
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_TOPIC = "transactions"
+MESSAGES_PER_FILE = 100_000
+KAFKA_BATCH_SIZE = 10_000_000
 
 # A Kafka record's id is its offset followed by this many bits for its partition.
 _PARTITION_BITS = 16
@@ -31,20 +33,30 @@ class Topic(Protocol):
         """The log as a stream, from its earliest message."""
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port...][/name]``, or else in the folder named."""
+def open_topic(spark: SparkSession, address: str, batch_size: int | None = None) -> Topic:
+    """The topic at ``kafka://host:port[,host:port...][/name]``, or else in the folder named.
+
+    ``batch_size`` is the most messages that its stream hands over at a time.
+    """
+    if batch_size is not None and batch_size < 1:
+        raise ValueError(f"The batch size must be positive, but is {batch_size}")
     if not address.startswith(KAFKA_SCHEME):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, batch_size)
     servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
-    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC)
+    size = batch_size or KAFKA_BATCH_SIZE
+    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, records_per_batch=size)
 
 
 class FolderTopic:
-    """A topic kept as Parquet files. Each call of ``publish`` appears wholly or not at all."""
+    """A topic kept as Parquet files. Each call of ``publish`` appears wholly or not at all.
+
+    A stream takes whole files, so ``batch_size`` holds for messages that were published with it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
-        self._log = BatchTable(spark, path, MESSAGE)
-        self._files_per_batch = files_per_batch
+    def __init__(self, spark: SparkSession, path: str, batch_size: int | None = None):
+        per_file = min(batch_size or MESSAGES_PER_FILE, MESSAGES_PER_FILE)
+        self._log = BatchTable(spark, path, MESSAGE, rows_per_file=per_file)
+        self._files_per_batch = batch_size // per_file if batch_size else None
 
     def publish(self, records: DataFrame) -> None:
         """Add the records. Their ids continue the log's, in the order of a positive ``send_no``."""
@@ -78,7 +90,7 @@ class KafkaTopic:
     servers: str
     name: str = DEFAULT_TOPIC
     retries: int = 5
-    records_per_batch: int = 10_000_000
+    records_per_batch: int = KAFKA_BATCH_SIZE
     options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, records: DataFrame) -> None:

@@ -17,11 +17,11 @@ sent to one task. Only the texts of candidates are ever shuffled into tiles.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.joins import join_documents, lookup_table, summarise, with_summary
+from txnrisk.llm.joins import join_documents, summarise, with_summary
 from txnrisk.llm.linking import SEAT_COLUMNS, link_within_groups
 from txnrisk.llm.sketches import SKETCH_SCHEMA, Similarity
 from txnrisk.llm.tasks import map_columns
-from txnrisk.sources.scratch import materialize, materialize_result
+from txnrisk.sources.scratch import lookup_table, materialize, materialize_result
 
 BLOCK_DOCUMENTS = 512
 

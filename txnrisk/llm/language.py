@@ -26,6 +26,8 @@ MIN_MARGIN = 0.01
 
 _LONGEST_WORD = 24
 _COMPRESSION_LEVEL = 6
+# A long text would soon serve as its own dictionary, so each such window is compressed alone.
+_WINDOW_BYTES = 4096
 _IGNORED_BYTES = (string.punctuation + string.digits).encode()
 # Zstandard stores a very short text as it is, whatever the dictionary; with this it compresses.
 _PADDING = bytes(32)
@@ -140,8 +142,10 @@ def _load_judge(model: LanguageModel) -> Callable[[str | None], tuple[str, float
             return UNDETERMINED, 0.0
         if len(compressors) == 1:
             return model.languages[0], 1.0
-        plain = b" %b %b" % (_plain_words(text), _PADDING)
-        sizes = [len(compressor.compress(plain)) for compressor in compressors]
+        plain = b" %b " % _plain_words(text)
+        starts = range(0, len(plain), _WINDOW_BYTES)
+        windows = [plain[start : start + _WINDOW_BYTES] + _PADDING for start in starts]
+        sizes = [sum(map(len, map(compressor.compress, windows))) for compressor in compressors]
         best, second, *_ = sorted(sizes)
         return model.languages[sizes.index(best)], 1 - best / second
 
@@ -151,7 +155,7 @@ def _load_judge(model: LanguageModel) -> Callable[[str | None], tuple[str, float
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
         _COMPRESSION_LEVEL,
-        source_size=4096,
+        source_size=_WINDOW_BYTES,
         dict_size=len(content),
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,

@@ -89,6 +89,14 @@ class Node:
     link_chars: int = 0
     role: Role = Role.UNMARKED
 
+    @property
+    def is_region(self) -> bool:
+        """Whether this is an area of the page, and not one of a series of like parts of a text."""
+        if self.tag.name not in CONTAINER_TAGS:
+            return False
+        is_bare_frame = self.tag.label == "td" or self.tag.label == "div" and bool(self.children)
+        return is_bare_frame or f"{self.tag.label}[2]" not in self.parent.children
+
 
 class Outline(NamedTuple):
     """A page's nodes, parents first, and its blocks of text in page order with their nodes."""
@@ -195,6 +203,7 @@ def _describe(name: str, attributes: str) -> _Tag:
     kinds = (name, values.get("role"), values.get("itemprop", "").removesuffix("Body"))
     marks = next((kind for kind in ("article", "main") if kind in kinds), None)
     label = ".".join([name, *sorted({re.sub(r"\d+", "", each) for each in names})])
+    label += ":hidden" if is_hidden else ""
     return _Tag(name, label, is_noise, marks)
 
 

@@ -15,6 +15,7 @@ that have the same nodes share a *layout*, and the branches to remove are found
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -27,20 +28,39 @@ from txnrisk.sources.scratch import lookup_table, materialize
 _HOST_PATTERN = r"^[^:/?#]+://(?:[^/?#]*@)?([^:/?#]*)"
 _OUTLINE_SCHEMA = """
     host string, article long, layout long,
-    shape array<struct<node: long, parent: int, role: int>>,
+    shape array<struct<node: long, parent: int, role: int, is_region: boolean>>,
     features array<struct<node: long, label: string, is_content: boolean, value: long, chars: long>>
 """
 
 
+@dataclass
+class _Branch:
+    """Sums over a node and all below it, without the text that is known to be noise."""
+
+    chars: float
+    weighted_chars: float
+    important_chars: float
+    has_article: bool
+
+    def add(self, child: Self) -> None:
+        self.chars += child.chars
+        self.weighted_chars += child.weighted_chars
+        self.important_chars += child.important_chars
+        self.has_article |= child.has_article
+
+
 @dataclass(frozen=True)
 class Importance:
     """How the entropies of the style tree decide what stays.
 
-    A branch below ``threshold`` is removed, unless it holds marked article text or at least
-    ``main_share`` of a page's important text. Markup that says noise scales importance by
-    ``noise_weight``. The priors are entropy, in nats, that a node is credited with beforehand.
-    ``attenuation`` is the part of a branch's importance that comes from what is inside it, the
-    rest being its own presentation.
+    A node's importance is its entropy as a share of the most that it could have. The priors are
+    entropy, in nats, that it is credited with beforehand, and markup that says noise scales the
+    result by ``noise_weight``. ``attenuation`` is the part of a branch's importance that comes from
+    what is inside it; the rest is its own presentation.
+
+    Text below ``threshold`` goes. So does a whole branch below it that has less than ``minor_share``
+    of the important text, and a region beside one that has ``major_share`` of it across the site.
+    A branch with a headline or marked article text is never removed as a whole.
     """
 
     threshold: float = 0.5
@@ -48,33 +68,43 @@ class Importance:
     unmarked_prior: float = 0.5
     article_prior: float = 3.0
     attenuation: float = 0.9
-    main_share: float = 0.1
+    minor_share: float = 0.1
+    major_share: float = 0.6
 
     def prune(self, nodes: list[dict]) -> tuple[list[bool]]:
         """Whether the text of each node of a layout stays. Parents come before their children."""
         content = [self._of(node, node["content_entropy"]) for node in nodes]
-        stays = [value >= self.threshold for value in content]
-        # Sums over each branch, leaving out what is known to be noise: its characters, those
-        # weighted by importance, and those that are important.
-        chars = [node["mean_chars"] * (node["role"] != Role.NOISE) for node in nodes]
-        weighted = [count * value for count, value in zip(chars, content)]
-        important = [count * kept for count, kept in zip(chars, stays)]
-        has_article = [n["role"] == Role.ARTICLE and count > 0 for n, count in zip(nodes, important)]
-        main_chars = self.main_share * sum(important)
-
-        is_cut = [False] * len(nodes)
-        for index in reversed(range(1, len(nodes))):
-            node, parent = nodes[index], nodes[index]["parent"]
-            if chars[index] > node["mean_chars"]:
-                own = self._of(node, node["presentation_entropy"]) * chars[index]
-                weighted[index] += (1 - self.attenuation) * (own - weighted[index])
-            is_low = weighted[index] < self.threshold * chars[index]
-            is_cut[index] = is_low and not has_article[index] and important[index] < main_chars
-            for sums in (chars, weighted, important, has_article):
-                sums[parent] += sums[index]
-        for index in range(1, len(nodes)):
-            is_cut[index] |= is_cut[nodes[index]["parent"]]
-        return ([kept and not cut for kept, cut in zip(stays, is_cut)],)
+        branches = self._sum_branches(nodes, content)
+        all_important = branches[0].important_chars
+        main_regions = {
+            node["parent"]: index
+            for index, (node, branch) in enumerate(zip(nodes, branches))
+            if node["is_region"]
+            and node["pages"] > 1
+            and branch.important_chars > self.major_share * all_important
+        }
+        is_cut = [False]
+        for index, (node, branch) in enumerate(zip(nodes[1:], branches[1:]), 1):
+            is_low = branch.weighted_chars < self.threshold * branch.chars
+            is_minor = branch.important_chars < self.minor_share * all_important
+            is_aside = node["is_region"] and main_regions.get(node["parent"], index) != index
+            is_noise = (is_low and is_minor or is_aside) and not branch.has_article
+            is_cut.append(is_noise or is_cut[node["parent"]])
+        return ([value >= self.threshold and not cut for value, cut in zip(content, is_cut)],)
+
+    def _sum_branches(self, nodes: list[dict], content: list[float]) -> list[_Branch]:
+        branches = []
+        for node, value in zip(nodes, content):
+            chars = 0.0 if node["role"] == Role.NOISE else node["mean_chars"]
+            important = chars if value >= self.threshold else 0.0
+            has_article = node["role"] == Role.ARTICLE and important > 0
+            branches.append(_Branch(chars, chars * value, important, has_article))
+        for node, branch in zip(nodes[:0:-1], branches[:0:-1]):
+            if branch.chars > node["mean_chars"]:
+                own = self._of(node, node["presentation_entropy"]) * branch.chars
+                branch.weighted_chars += (1 - self.attenuation) * (own - branch.weighted_chars)
+            branches[node["parent"]].add(branch)
+        return branches
 
     def _of(self, node: dict, entropy: float) -> float:
         prior = self.article_prior if node["role"] == Role.ARTICLE else self.unmarked_prior
@@ -148,7 +178,7 @@ def build_style_tree(outlines: DataFrame) -> DataFrame:
 def _prune_layouts(outlines: DataFrame, tree: DataFrame, importance: Importance) -> DataFrame:
     # A node that only an uncounted copy of an article has is like one seen on a single page.
     unseen = {"pages": 1, "mean_chars": 1.0, "content_entropy": 0.0, "presentation_entropy": 0.0}
-    measured = F.struct("place", "parent", "role", *unseen)
+    measured = F.struct("place", "parent", "role", "is_region", *unseen)
     layouts = (
         outlines.select("layout", "shape")
         .distinct()
@@ -168,7 +198,7 @@ def _outline(host: str | None, html: str | None) -> tuple:
     nodes, _ = parse_page(html or "")
     shape = _shape(host or "", nodes)
     features = []
-    for node, (key, _, _) in zip(nodes, shape):
+    for node, (key, *_) in zip(nodes, shape):
         if node.texts:
             features.append((key, node.label, True, _hash("\n".join(node.texts)), node.chars))
         if node.style:
@@ -176,12 +206,12 @@ def _outline(host: str | None, html: str | None) -> tuple:
     return host or "", _article_digest(nodes), _hash(shape), shape, features
 
 
-def _shape(host: str, nodes: list[Node]) -> list[tuple[int, int, int]]:
-    """For each node its key in the tree, a hash of the host and its path; its parent; its role."""
-    shape = [(_hash(host) if host else _article_digest(nodes), 0, int(nodes[0].role))]
+def _shape(host: str, nodes: list[Node]) -> list[tuple[int, int, int, bool]]:
+    """Each node's key in the tree, which hashes its host and path, and what pruning needs of it."""
+    shape = [(_hash(host) if host else _article_digest(nodes), 0, int(nodes[0].role), False)]
     for node in nodes[1:]:
         parent = node.parent.index
-        shape.append((_hash(node.label, seed=shape[parent][0]), parent, int(node.role)))
+        shape.append((_hash(node.label, shape[parent][0]), parent, int(node.role), node.is_region))
     return shape
 
 

@@ -104,7 +104,7 @@ def test_line_ids_depend_on_neither_split_size_nor_location(spark, tmp_path):
 def test_exports_become_alerts_once_in_batches_of_the_given_size(spark, exports, tmp_path, caplog):
     with caplog.at_level("INFO", "txnrisk"):
         for _ in range(2):
-            alerts = live.exports_to_live_alerts(spark, exports, str(tmp_path / "out"), batch_size=2)
+            alerts = live.exports_to_live_alerts(spark, exports, f"{tmp_path}/out", batch_size=2)
     assert_same_rows(
         alerts,
         [
@@ -117,13 +117,15 @@ def test_exports_become_alerts_once_in_batches_of_the_given_size(spark, exports,
     assert caplog.text.count("alerts in all") == 3
     age = F.unix_micros(F.current_timestamp()) - F.unix_micros("logged_at")
     stored = AlertStore(spark, f"{tmp_path}/out/alerts").read()
-    assert stored.where(age.between(0, 600e6) & (F.unix_micros("logged_at") % 1e6 == 0)).count() == 5
+    is_whole_second = F.unix_micros("logged_at") % 1_000_000 == 0
+    assert stored.where(age.between(0, 600e6) & is_whole_second).count() == 5
 
 
 def test_training_uses_the_columns_that_the_files_share(spark, tmp_path):
     rng = random.Random(4)
     (folder := tmp_path / "in").mkdir()
-    for file, names in [("a", "risk.score,Amount,side,Class,Only"), ("b", "Class,side,Amount,risk.score")]:
+    headers = {"a": "risk.score,Amount,side,Class,Only", "b": "Class,side,Amount,risk.score"}
+    for file, names in headers.items():
         rows = [{"Class": int(n < 60), "risk.score": rng.gauss(5 * (n < 60))} for n in range(300)]
         lines = [",".join(str(row.get(n, rng.random())) for n in names.split(",")) for row in rows]
         (folder / f"{file}.csv").write_text("\n".join([names, *lines, "1,,1,1"]))
@@ -139,7 +141,8 @@ def test_training_uses_the_columns_that_the_files_share(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("text", "complaint"), [("Class\n1", "share no feature"), (f"{HEADER}\n{csv_line()}", "0 fraud")]
+    ("text", "complaint"),
+    [("Class\n1", "share no feature"), (f"{HEADER}\n{csv_line()}", "0 fraud")],
 )
 def test_training_stops_without_features_or_fraud(spark, tmp_path, text, complaint):
     (tmp_path / "a.csv").write_text(text)

@@ -49,13 +49,13 @@ def test_calibrated_chances_are_those_of_pooling_by_hand(spark, tables):
 )
 def test_a_candidate_is_promoted_only_if_it_is_better(spark, tmp_path, feature, messages, expected):
     rng = random.Random(5)
-    tree = [(1, 1, feature, -2.5, 1.0, 1.0), (1, 2, None, None, 0.0, 1.0), (1, 3, None, None, 1.0, 0.0)]
+    leaves = [(1, 2, None, None, 0.0, 1.0), (1, 3, None, None, 1.0, 0.0)]
     traffic = [json.dumps(dict(zip(KEYS, payment(rng, n % 2)))) for n in range(messages)]
     tables = write_tables(
         tmp_path,
         card_txns=[(n, "a.csv", *payment(rng, int(n < 50))) for n in range(300)],
         txn_messages=message_rows([*traffic, "{}", json.dumps(dict(zip(KEYS, payment(rng, 2))))]),
-        forest_nodes=tree,
+        forest_nodes=[(1, 1, feature, -2.5, 1.0, 1.0), *leaves],
     )
     decision = training.retrain_and_promote(spark, tables, str(tmp_path / "out"))
     assert_same_rows(decision, [expected])

@@ -50,20 +50,21 @@ def is_json_array_of_objects(text: Column) -> Column:
     return _is_one_value(text, "[", shape) & F.forall(parse_json(text, shape), F.isnotnull)
 
 
-def first_not_number(text_sql: str, keys: Sequence[str]) -> Column:
+def first_not_number(text_sql: str, numbers_sql: str, keys: Sequence[str]) -> Column:
     """The first of an object's keys that holds a string, a boolean, an array or an object.
 
     Only these keys are read, so nothing under another one can upset the judgement. A value passes
-    if it reads as a number both directly and from its text, and was not in quotes.
+    if it is in the struct ``numbers_sql`` of parsed doubles, its text reads as a number too, and it
+    was not in quotes.
     """
     dialect = ", ".join(f"'{name}', '{value}'" for name, value in _DIALECT.items())
     readings = ", ".join(
         f"from_json({text_sql}, '{', '.join(f'{key} {kind}' for key in keys)}', map({dialect})) "
         f"as as_{kind}"
-        for kind in ("string", "double", "variant")
+        for kind in ("string", "variant")
     )
     branches = " ".join(
-        f"when read.as_string.{key} is not null and (read.as_double.{key} is null "
+        f"when read.as_string.{key} is not null and ({numbers_sql}.{key} is null "
         f"or try_cast(btrim(read.as_string.{key}, '\"') as double) is null "
         f"or schema_of_variant(read.as_variant.{key}) = 'STRING') then '{key}'"
         for key in keys

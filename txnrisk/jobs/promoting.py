@@ -40,8 +40,8 @@ def promote_if_better(
             usable.select("sent_at", "message_id", *FEATURES, F.col(LABEL).cast("int"))
         )
         is_held_out = _among_newest(traffic, traffic.count() // HELD_OUT_ONE_IN)
-        test_rows = traffic.where(is_held_out)
-        training = _keyed(history, "txn_id").union(_keyed(traffic.where(~is_held_out), "message_id"))
+        test_rows, earlier = traffic.where(is_held_out), traffic.where(~is_held_out)
+        training = _keyed(history, "txn_id").union(_keyed(earlier, "message_id"))
 
         experiment = Experiment(training, Sampler("key", seed))
         available = count_classes(experiment.rows)
@@ -71,8 +71,8 @@ def _among_newest(traffic: DataFrame, count: int) -> Column:
     stamps = traffic.select(F.unix_micros("sent_at").alias("micros"), "message_id")
     numbered = with_position(stamps.orderBy(F.desc("micros"), F.desc("message_id")), "place")
     last = numbered.where(F.col("place") == count).first()
-    micros = F.unix_micros("sent_at")
-    return (micros > last.micros) | (micros == last.micros) & (F.col("message_id") >= last.message_id)
+    micros, message_id = F.unix_micros("sent_at"), F.col("message_id")
+    return (micros > last.micros) | (micros == last.micros) & (message_id >= last.message_id)
 
 
 def _keyed(payments: DataFrame, id_column: str) -> DataFrame:

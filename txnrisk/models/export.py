@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.frames import small_frame
 from txnrisk.models.classifiers import FittedModel
-from txnrisk.models.node_forest import MAX_NODES, Node, NodeForest
+from txnrisk.models.node_forest import MAX_NODES, Node
 from txnrisk.schemas import FEATURES, FOREST_NODE
 from txnrisk.sources.scratch import output_folder
 

@@ -58,7 +58,7 @@ def shared_names(headers: DataFrame, max_names: int = MAX_SHARED_NAMES) -> list[
 
 
 def column_names(names: Sequence[str]) -> dict[str, str]:
-    """A column for each header name: the library's own, or else one that no other can clash with."""
+    """A column for each header name: the library's own, or else one that cannot clash."""
     return {
         name: _OWN_NAMES.get(name) or f"x{place}_{re.sub('[^A-Za-z0-9]', '', name)}"
         for place, name in enumerate(names)
@@ -126,7 +126,8 @@ def encode_by_header(lines: DataFrame) -> DataFrame:
     members = F.zip_with("names", "numbers", lambda name, value: F.concat_ws(": ", name, value))
     payload = F.concat(F.lit("{"), F.array_join(members, ", "), F.lit("}"))
     usable = F.col("problem").isNull() & ~_holds_infinity("numbers")
-    return read_by_header(lines, headers, []).where(usable).select("line_id", payload.alias("payload"))
+    sent = read_by_header(lines, headers, []).where(usable)
+    return sent.select("line_id", payload.alias("payload"))
 
 
 def _holds_infinity(numbers: str) -> Column:

@@ -107,7 +107,7 @@ def _fault(reason: str, field: Column | None = None) -> Column:
 
 def _malformation(text: Column, keys: Sequence[str]) -> Column:
     """The first thing wrong with a message, short of missing values; null if there is none."""
-    not_number = json_text.first_not_number("string(payload)", keys)
+    not_number = json_text.first_not_number("string(payload)", "_json", keys)
     return (
         F.when(F.zeroifnull(F.octet_length(text)) == 0, _fault(EMPTY))
         .when(~F.is_valid_utf8(text), _fault(NOT_UTF8))

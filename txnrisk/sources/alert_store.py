@@ -47,7 +47,7 @@ class AlertStore:
         searched = 1
         while True:
             is_whole = searched >= len(dates)
-            last_dates = alerts if is_whole else alerts.where(f"log_date >= '{dates[searched - 1]}'")
+            last_dates = alerts if is_whole else alerts.where(f"log_date > '{dates[searched]}'")
             if (minute := _first_minute(last_dates, at_least)) is not None:
                 return last_dates.where(F.col("logged_at") >= period_start(F.lit(minute), MINUTE))
             if is_whole:

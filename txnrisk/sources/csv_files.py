@@ -25,13 +25,15 @@ def read_export_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
         return spread_out(spark.read.schema(NUMBERED_CSV_LINE).parquet(path), path)
 
     # A split's lines get consecutive slots, and the splits before it say where it begins.
-    slotted = materialize(_read_text(spark, path).withColumn("slot", F.monotonically_increasing_id()))
+    text = _read_text(spark, path)
+    slotted = materialize(text.withColumn("slot", F.monotonically_increasing_id()))
     splits = slotted.groupBy("source_file", "split").agg(
         F.min("slot").alias("first_slot"), F.count("*").alias("lines")
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split"))
     shift = (lines_so_far - F.col("lines") + 1 - F.col("first_slot")).alias("shift")
-    shifts = lookup_table(splits.select("source_file", "split", shift), F.octet_length("source_file"))
+    name_bytes = F.octet_length("source_file")
+    shifts = lookup_table(splits.select("source_file", "split", shift), name_bytes)
 
     line_no = (F.col("slot") + F.col("shift")).alias("line_no")
     return slotted.join(shifts, ["source_file", "split"]).select(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.tasks import map_columns, row_by_row
 from txnrisk.llm.text_blocks import TextBlock, mix
 from txnrisk.llm.vocabulary import ID_TYPE, TOKENIZING_BLOCK_BYTES, Vocabulary, load_vocabulary
+from txnrisk.sources.scratch import materialize
 
 AVERAGE_CHUNK_BYTES = 1024
 
@@ -31,15 +32,18 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 _HASHED_AT_ONCE = 1 << 16
 # The first window around a join: the word that was cut and one whole word on either side.
 _FIRST_REACH = 2
+# Texts are about two and a half times as long once they are unpacked.
+_PACKED_BLOCK_BYTES = TOKENIZING_BLOCK_BYTES // 3
 
 
 def encode_documents(
-    docs: DataFrame, definition: str, chunk_bytes: int = AVERAGE_CHUNK_BYTES
+    docs: DataFrame, definition: str, chunk_bytes: int = AVERAGE_CHUNK_BYTES, decode: bool = False
 ) -> DataFrame:
     """``doc_id``, the packed ``ids`` and ``reused_bytes``, the text encoded elsewhere, of each row.
 
     The ids are exactly the tokenizer's for the whole text. A null text is empty and has none. Rows
     with a null or repeated id are encoded like any other, and an empty table gives no rows.
+    ``decode`` adds the ``text`` of ``decode_documents`` without a second Python worker per task.
     """
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
 
@@ -50,7 +54,7 @@ def encode_documents(
         return [[list(map(_digest, chunks)) for chunks in cut_chunks(texts, chunk_bytes)]]
 
     digests = map_columns(keyed, ["row"], ["text"], "chunks array<binary>", lambda: digest_chunks)
-    occurrences = digests.select("row", F.explode("chunks").alias("digest"))
+    occurrences = materialize(digests).select("row", F.explode("chunks").alias("digest"))
     duties = (
         occurrences.groupBy("digest")
         .agg(F.count("*").alias("copies"), F.min("row").alias("row"))
@@ -66,7 +70,7 @@ def encode_documents(
         ["row", "packed", "owned"],
         "chunks array<struct<digest: binary, ids: binary>>",
         lambda: encoder().encode_owned,
-        TOKENIZING_BLOCK_BYTES // 2,
+        _PACKED_BLOCK_BYTES,
     ).select(F.inline("chunks"))
     handed_out = (
         occurrences.join(shared, "digest")
@@ -77,9 +81,9 @@ def encode_documents(
         texts.join(handed_out, "row", "left"),
         ["doc_id"],
         ["packed", "given"],
-        "ids binary, reused_bytes long",
-        lambda: encoder().assemble,
-        TOKENIZING_BLOCK_BYTES // 2,
+        "ids binary, reused_bytes long" + (", text string" if decode else ""),
+        lambda: encoder().assemble_and_decode if decode else encoder().assemble,
+        _PACKED_BLOCK_BYTES,
     )
 
 
@@ -169,6 +173,11 @@ class _ChunkEncoder:
         reused = [sum(len(part) for part, ids in parts if ids is not None) for parts in found]
         return join_chunks(self._vocabulary, chunks, chunk_ids), reused
 
+    def assemble_and_decode(self, packed: pa.Array, given: pa.Array) -> tuple[Sequence, ...]:
+        """The results of ``assemble``, and the text of the ids."""
+        ids, reused = self.assemble(packed, given)
+        return ids, reused, self._vocabulary.decode(pa.array(ids, pa.large_binary()))
+
     def _cut(self, packed: pa.Array) -> list[list[bytes]]:
         texts = pa.array([self._decompress(text) for text in packed.to_pylist()], pa.large_binary())
         return cut_chunks(texts, self._chunk_bytes)
@@ -187,7 +196,7 @@ def _digest(chunk: bytes) -> bytes:
 
 
 def _hash_below(data: np.ndarray, limit: int) -> np.ndarray:
-    """The places inside ``data`` where the polynomial hash of the window before is below a limit."""
+    """The places in ``data`` where the polynomial hash of the window before is below a limit."""
     found = [np.empty(0, np.int64)]
     for start in range(0, len(data) - _WINDOW_BYTES, _HASHED_AT_ONCE):
         hashes = _BYTE_VALUES.take(data[:-1][start : start + _HASHED_AT_ONCE + _WINDOW_BYTES - 1])

@@ -55,7 +55,9 @@ def count_document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return token_counts.count_tokens(docs, read_definition(COUNTING_VOCABULARY))
 
 
-def archive_and_index_pages(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def archive_and_index_pages(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Write all pages to a WARC archive, read it back and give each its place in the index."""
     folder = output_folder(spark, output)
     warc.write_archive(read_corpus_table(spark, tables, "pages"), folder)
@@ -76,7 +78,8 @@ def archive_and_index_pages(spark: SparkSession, tables: str, output: str | None
 def identify_document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Learn the languages from three quarters of the documents and predict them for all."""
     docs = read_corpus_table(spark, tables, "documents")
-    predicted = language.identify_languages(docs, language.fit_languages(docs.where(~is_held_out())))
+    model = language.fit_languages(docs.where(~is_held_out()))
+    predicted = language.identify_languages(docs, model)
     return predicted.select("doc_id", is_held_out().alias("held_out"), *predicted.columns[1:])
 
 
@@ -86,7 +89,7 @@ def extract_page_texts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def search_nearest_codes(spark: SparkSession, tables: str) -> DataFrame:
-    """For every fiftieth embedding, find the ten of all whose sign bits differ least from its own."""
+    """For every fiftieth embedding, find the ten of all whose sign bits differ least from it."""
     embeddings = read_corpus_table(spark, tables, "embeddings")
     asked = embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0)
     return hamming_search.nearest_codes(*map(hamming_search.sign_codes, (asked, embeddings)))
@@ -102,14 +105,12 @@ def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, tables: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    definition = read_definition(TRAINING_VOCABULARY)
     docs = read_corpus_table(spark, tables, "documents")
-    encoded = chunk_encoding.encode_documents(docs, definition).withColumns(
-        {
-            "n_tokens": (F.length("ids") / ID_TYPE.itemsize).cast("long"),
-            "ids_sha256": F.sha2("ids", 256),
-        }
+    definition = read_definition(TRAINING_VOCABULARY)
+    return chunk_encoding.encode_documents(docs, definition, decode=True).select(
+        "doc_id",
+        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+        "reused_bytes",
     )
-    decoded = chunk_encoding.decode_documents(encoded, definition)
-    text_digest = F.sha2("text", 256).alias("decoded_sha256")
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", text_digest, "reused_bytes")

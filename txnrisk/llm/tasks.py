@@ -57,6 +57,8 @@ def map_columns(
                 results = zip(compute(*block.columns[kept:]), types, strict=True)
                 computed = [pa.array(values, kind) for values, kind in results]
                 yield pa.RecordBatch.from_arrays(block.columns[:kept] + computed, names)
+                # Arrow would otherwise hold on to its peak memory, even while the worker is idle.
+                pa.default_memory_pool().release_unused()
 
     return map_batches(narrow, run, schema)
 

@@ -21,8 +21,8 @@ from txnrisk.llm.text_blocks import TextBlock
 
 ID_TYPE = np.dtype("<u4")
 # Each look-up passes over the whole span table, so texts are tokenized in large blocks.
-TOKENIZING_BLOCK_BYTES = 8 << 20
-REMEMBERED_SPANS = 750_000
+TOKENIZING_BLOCK_BYTES = 4 << 20
+REMEMBERED_SPANS = 400_000
 LONGEST_REMEMBERED_SPAN = 64
 
 _SPANS_PER_CALL = 4096

@@ -75,7 +75,8 @@ def url_key(url: str) -> str:
     if not (parts := _URL.fullmatch(url)):
         return url
     host = ",".join(reversed(parts["host"].split(".")))
-    port = "" if parts["port"] in (None, ":", _DEFAULT_PORTS.get(parts["scheme"])) else parts["port"]
+    is_default_port = parts["port"] in (None, ":", _DEFAULT_PORTS.get(parts["scheme"]))
+    port = "" if is_default_port else parts["port"]
     query = "?" + "&".join(sorted(parts["query"].split("&"))) if parts["query"] else ""
     return f"{host}{port}){parts['path'] or '/'}{query}"
 
@@ -114,7 +115,8 @@ def _sorted_runs(entries: DataFrame) -> DataFrame:
         date = "" if seconds is None else format_date(seconds)
         return (f"{url_key(url or '')} {date} {tie_break}",)
 
-    tie_break = F.concat_ws(" ", "entry.record_id", "entry.filename", F.lpad("entry.offset", 19, "0"))
+    offset = F.lpad("entry.offset", 19, "0")
+    tie_break = F.concat_ws(" ", "entry.record_id", "entry.filename", offset)
     parts = ["entry.url", F.unix_seconds("entry.captured_at"), tie_break]
     keyed = map_columns(entries, ["entry"], parts, "sort_key string", lambda: row_by_row(sort_key))
     return keyed.sortWithinPartitions("sort_key").withColumns(

@@ -5,9 +5,9 @@ bits must be close in some segment. So a search widens the radius one segment at
 covering one more bit of full distance, and stops once the k-th verified distance is covered
 (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
 
-The corpus is dealt into shards and the queries into blocks; a task searches one shard for one block.
-The shards are searched in growing waves, and the k-th distance found so far ends later searches
-early, so that they send back little.
+The corpus is dealt into shards and the queries into blocks; a task searches one shard for one
+block. The shards are searched in growing waves, and the k-th distance found so far ends later
+searches early, so that they send back little.
 """
 
 import functools
@@ -138,7 +138,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, width: int) -> pa.Ta
         shard = shard.sort_by("vec_id")
         ids, index = shard["vec_id"].to_numpy(), MultiIndex(_matrix(shard, width))
         bounds = block["bound"].fill_null(8 * width).to_pylist()
-        for query_id, code, bound in zip(block["query_id"].to_numpy(), _matrix(block, width), bounds):
+        asked = zip(block["query_id"].to_numpy(), _matrix(block, width), bounds)
+        for query_id, code, bound in asked:
             places, distances = index.search(code, k, bound)
             found.append(np.stack([np.full(len(places), query_id), ids[places], distances]))
     query_ids, vec_ids, distances = np.concatenate(found, axis=1)
@@ -157,7 +158,8 @@ def _flips(radius: int) -> np.ndarray:
 
 
 def _one_per_id(coded: DataFrame) -> DataFrame:
-    return coded.select("vec_id", "code").dropna().groupBy("vec_id").agg(F.min("code").alias("code"))
+    usable = coded.select("vec_id", "code").dropna()
+    return usable.groupBy("vec_id").agg(F.min("code").alias("code"))
 
 
 def _measure(coded: DataFrame) -> tuple[int, int]:

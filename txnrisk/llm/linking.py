@@ -99,11 +99,12 @@ def _second_seats(divided: DataFrame, block_weight: int) -> DataFrame:
     partners = stray_blocks + F.when(is_settled, 0).otherwise(settled_blocks)
 
     block, partner = F.col("block"), F.col("partner")
+    tile = F.xxhash64("group", F.least(block, partner), F.greatest(block, partner))
     return (
         divided.join(groups, "group")
         .withColumn("block", own.otherwise(_block_among(stray_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
-        .withColumn("tile", F.xxhash64("group", F.least(block, partner), F.greatest(block, partner)))
+        .withColumn("tile", tile)
         .withColumns({"probes": block <= partner, "is_probed": block >= partner})
     )
 

@@ -79,7 +79,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` numbers the rows. It is stored with them before anything refers to it."""
     weight = 1 + F.floor(F.octet_length("text") / _BYTES_PER_SEAT)
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), weight.alias("weight"))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    keyed = docs.select("doc_id", "text", text_hash, weight.alias("weight"))
     kept = ["doc_id", "text_hash", "weight"]
     sketched = map_columns(keyed, kept, ["text"], SKETCH_SCHEMA, lambda: similarity.sketch)
     return sketched.withColumn("node", F.monotonically_increasing_id())

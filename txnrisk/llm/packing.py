@@ -8,7 +8,6 @@ distributed sort, and a piece's number says which place of which sequence is its
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +33,7 @@ def cut_pieces(
     """Tokenize each document, add ``end_id`` and cut it into full sequences and a remainder.
 
     Gives ``doc_id``, ``start``, ``length``, ``doc_tokens`` and the packed ``ids`` of each piece.
-    A null or empty text is the end id alone. Rows with a null or repeated id are cut like any other.
+    A null or empty text is the end id alone. Rows with a null or repeated id are cut as well.
     """
     width, end = ID_TYPE.itemsize, np.array(end_id, ID_TYPE).tobytes()
 
@@ -72,7 +71,8 @@ def pack_pieces(
         carried.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("piece"))
     )
     length = F.col("length")
-    size = F.when(length.between(1, sequence_tokens), F.least(F.ceil(length / step), F.lit(capacity)))
+    steps = F.least(F.ceil(length / step), F.lit(capacity))
+    size = F.when(length.between(1, sequence_tokens), steps)
     sized = stored.select("key", "piece.doc_id", "piece.start", "piece.length").withColumn(
         "size", size.cast("int")
     )

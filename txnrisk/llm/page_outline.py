@@ -13,7 +13,9 @@ from enum import IntEnum
 from typing import NamedTuple, Self
 
 # Elements that lay out a page. Like siblings of the first kind are told apart by their place.
-CONTAINER_TAGS = frozenset("article aside center div footer header main nav section table td".split())
+CONTAINER_TAGS = frozenset(
+    "article aside center div footer header main nav section table td".split()
+)
 BLOCK_TAGS = CONTAINER_TAGS | frozenset(
     """address blockquote caption dd details dialog dl dt fieldset figcaption figure form
     h1 h2 h3 h4 h5 h6 hgroup li menu ol p pre summary th tr ul""".split()

@@ -1,9 +1,9 @@
 """Choosing documents that resemble a target corpus, by importance resampling.
 
 Two bag-of-n-grams generative models over hashed features are fitted, one to the target text and one
-to all raw text. A document's importance weight is the ratio of its likelihoods under the two. Adding
-Gumbel noise to the log weights and keeping the top k draws k documents without replacement, in
-proportion to their weights (Xie et al., "Data Selection for Language Models via Importance
+to all raw text. A document's importance weight is the ratio of its likelihoods under the two.
+Adding Gumbel noise to the log weights and keeping the top k draws k documents without replacement,
+in proportion to their weights (Xie et al., "Data Selection for Language Models via Importance
 Resampling", 2023).
 
 The features are unigrams and bigrams of words, and of word shapes. A shape records capitals,

@@ -58,9 +58,9 @@ class Importance:
     result by ``noise_weight``. ``attenuation`` is the part of a branch's importance that comes from
     what is inside it; the rest is its own presentation.
 
-    Text below ``threshold`` goes. So does a whole branch below it that has less than ``minor_share``
-    of the important text, and a region beside one that has ``major_share`` of it across the site.
-    A branch with a headline or marked article text is never removed as a whole.
+    Text below ``threshold`` goes. So does a whole branch below it that has less than
+    ``minor_share`` of the important text, and a region beside one that has ``major_share`` of it
+    across the site. A branch with a headline or marked article text is never removed as a whole.
     """
 
     threshold: float = 0.5

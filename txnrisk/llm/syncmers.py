@@ -43,7 +43,7 @@ class Syncmers:
             raise ValueError("s must be positive, and k from 1 to 255 longer than s")
 
     def fingerprints(self, texts: Sequence[str]) -> list[str]:
-        """The fingerprint of each text. One that is too short to have a syncmer is its own anchor."""
+        """The fingerprint of each text. One too short to have a syncmer is its own anchor."""
         offsets = np.cumsum([0, *map(len, texts)])
         starts, hashes = self._select(np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"))
         anchors = np.empty(len(starts), _ANCHOR)
@@ -131,8 +131,8 @@ def match_fingerprints(
 ) -> DataFrame:
     """Add or replace each name in ``others``: how that column matches the ``fingerprint`` column.
 
-    A match has a ``likeness`` from 0 to 1 and the shared ``spans``, as in ``Syncmers.match``. A null
-    fingerprint counts as that of the empty text.
+    A match has a ``likeness`` from 0 to 1 and the shared ``spans``, as in ``Syncmers.match``. A
+    null fingerprint counts as that of the empty text.
     """
     (empty,) = syncmers.fingerprints([""])
 
@@ -141,7 +141,8 @@ def match_fingerprints(
 
     keep = [name for name in rows.columns if name not in others]
     schema = ", ".join(f"{name} {_MATCH_TYPE}" for name in others)
-    return map_columns(rows, keep, [fingerprint, *others.values()], schema, lambda: row_by_row(match))
+    inputs = [fingerprint, *others.values()]
+    return map_columns(rows, keep, inputs, schema, lambda: row_by_row(match))
 
 
 def read_anchors(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:

@@ -100,11 +100,12 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
-    return map_batches(manifest.repartitionByRange(max(manifest.count(), 1), "filename"), read, schema)
+    one_file_each = manifest.repartitionByRange(max(manifest.count(), 1), "filename")
+    return map_batches(one_file_each, read, schema)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit the ``payload_bytes`` of its response, and that page's id as ``refers_to``."""
+    """Give each revisit the ``payload_bytes`` of its response, whose page is ``refers_to``."""
     responses = records.where(F.col("record_type") == "response").select(
         F.col("record_id").alias("refers_to_record"), "page_id", "payload_bytes"
     )

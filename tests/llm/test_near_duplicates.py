@@ -97,17 +97,33 @@ def test_sketches_pass_pairs_that_lie_exactly_on_the_threshold(shared):
         assert passed.tolist() == [True, False]
 
 
-def test_links_that_avoid_a_groups_first_member_are_found(spark):
-    colours = np.random.default_rng(1).integers(0, 40, 120) * (np.arange(120) % 3 > 0)
+def seats_to_link_by_colour(spark, colours: np.ndarray, block_weight: int) -> int:
+    """Check that one group falls into its colours, and count the rows that this sends to tiles."""
+    seated = []
+
+    def fetch(seats):
+        seated.append(seats.count())
+        return seats.selectExpr("*", "node as place")
 
-    def same_colour(nodes):
-        own = colours[list(nodes)]
+    def same_colour(places):
+        own = colours[list(places)]
         return lambda one, others: own[others] == own[one]
 
-    members = frame(spark, [(7, n, 1) for n in range(120)], "group long, node long, weight long")
-    stars = link_within_groups(members, lambda s: s.selectExpr("*", "node as n"), same_colour, 8)
-    firsts = [colours.tolist().index(colour) for colour in colours]
-    assert_same_rows(stars, [(node, root) for node, root in enumerate(firsts) if node != root])
+    members = spark.range(len(colours)).selectExpr("7L as group", "id as node", "1 as weight")
+    stars = link_within_groups(members, fetch, same_colour, block_weight)
+    _, firsts, kinds = np.unique(colours, return_index=True, return_inverse=True)
+    roots = firsts[kinds].tolist()
+    assert_same_rows(stars, [(node, root) for node, root in enumerate(roots) if node != root])
+    return sum(seated)
+
+
+def test_links_that_avoid_a_groups_first_member_are_found(spark):
+    colours = np.random.default_rng(1).integers(0, 40, 300) * (np.arange(300) % 3 > 0)
+    seats_to_link_by_colour(spark, colours, block_weight=24)
+
+
+def test_a_huge_group_takes_linear_work_even_if_its_first_member_is_an_outlier(spark):
+    assert seats_to_link_by_colour(spark, np.arange(20_000) > 0, block_weight=128) < 2.3 * 20_000
 
 
 def test_long_paths_and_hubs_are_connected_across_tasks(spark):

@@ -3,10 +3,10 @@
 Members are compared inside tasks, in tiles of bounded weight, and only while they are not yet known
 to be connected. A task gives back at most one link per member.
 
-A first pass seats each member once, beside the smallest node that it shares a group with. That
-connects nearly all of a group of near copies, however large, with linear work. A second pass makes
-the result exact: in each group that is still divided, the members outside its largest component
-meet all the others.
+A first pass seats each member once, beside the smallest node that it shares a group with, and a few
+members of each block also visit another. That connects nearly all of a group of near copies,
+however large, with linear work. A second pass makes the result exact: in each group that is still
+divided, the members outside its largest component meet all the others.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.draws import uniform
 from txnrisk.llm.components import LINK_SCHEMA, connected_components
 from txnrisk.llm.joins import summarise, with_summary
 from txnrisk.llm.tasks import BLOCK_BYTES, Batches, blocks_of, map_batches
@@ -29,6 +30,7 @@ PairTest = Callable[[int, np.ndarray], np.ndarray]
 SEAT_COLUMNS = ("tile", "node", "component", "probes", "is_probed")
 
 _LINKS_PER_BATCH = 1 << 16
+_VISITORS_PER_BLOCK = 12
 
 
 def link_within_groups(
@@ -41,7 +43,7 @@ def link_within_groups(
 
     ``members`` has ``group``, ``node`` and a positive ``weight``. ``fetch`` takes rows of the
     ``SEAT_COLUMNS`` and appends the columns that the test needs. ``make_test`` gets those, one
-    sequence each, for the members of a tile, who weigh about two ``block_weight`` at most.
+    sequence each, for the members of a tile, who weigh a few ``block_weight`` at most.
     """
 
     def links_of(seats: DataFrame) -> DataFrame:
@@ -64,12 +66,17 @@ def link_within_groups(
 def _home_tiles(anchored: DataFrame, block_weight: int) -> DataFrame:
     homes = anchored.groupBy("node", "weight").agg(F.min("anchor").alias("anchor"))
     sized = with_summary(homes, ["anchor"], F.ceil(F.sum("weight") / block_weight).alias("blocks"))
-    tile = F.xxhash64("anchor", _block_among(F.col("blocks")))
-    return sized.select("node", "anchor", tile.alias("tile"))
+    block = _block_among(F.col("blocks"))
+    # Visitors tie the blocks into a binary tree, in case the anchor itself is like nobody.
+    is_visitor = uniform("node", "visitor") * block_weight < F.col("weight") * _VISITORS_PER_BLOCK
+    visited = F.when(is_visitor, F.shiftright(block, 1)).otherwise(block)
+    tiles = F.xxhash64("anchor", block).alias("tile"), F.xxhash64("anchor", visited).alias("visits")
+    return sized.select("node", "anchor", *tiles)
 
 
 def _first_seats(homes: DataFrame) -> DataFrame:
-    seats = homes.select("tile", F.explode(F.array("node", "anchor")).alias("node")).distinct()
+    places = "stack(3, tile, node, tile, anchor, visits, node) as (tile, node)"
+    seats = homes.selectExpr(places).distinct()
     return seats.withColumns(
         {"component": F.col("node"), "probes": F.lit(True), "is_probed": F.lit(True)}
     )

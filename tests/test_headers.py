@@ -7,13 +7,14 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import HEADER, KEYS, csv_line, write_tables
+from tests.building import HEADER, KEYS, csv_line, frame, write_tables
 from tests.comparing import assert_same_rows, tuples
 from tests.test_training import auc
 from txnrisk import schemas
 from txnrisk.jobs.loading import load_by_position, load_exports
 from txnrisk.jobs.training import train_from_exports
 from txnrisk.models.store import ModelStore
+from txnrisk.operators.scoring import judge_messages_with_model
 from txnrisk.plans import ingest, live, training
 from txnrisk.session import session_setting
 from txnrisk.sources.alert_store import AlertStore
@@ -137,7 +138,10 @@ def test_training_uses_the_columns_that_the_files_share(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/unusable_lines").count() == 3
     saved = json.loads((tmp_path / "out/forest/version=1/features.json").read_text())
     assert list(saved.values()) == ["risk.score", "Amount", "side"]
-    assert ModelStore(spark, f"{tmp_path}/out/forest").load().features == list(saved)
+    forest = ModelStore(spark, f"{tmp_path}/out/forest").load()
+    assert forest.features == list(saved)
+    with pytest.raises(ValueError, match="not read from messages"):
+        judge_messages_with_model(frame(spark, [], schemas.MESSAGE), forest)
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, tuples
 from txnrisk import schemas
 from txnrisk.jobs.publishing import publish_exports
 from txnrisk.operators import messages, scoring
-from txnrisk.operators.exports import typed_payments
+from txnrisk.operators.exports import payments_by_position
 from txnrisk.plans.ingest import publish_csv_as_messages
 from txnrisk.session import session_setting
 from txnrisk.sources import topics
@@ -112,7 +112,7 @@ def test_publishing_sends_each_line_once_in_a_repeatable_shuffle(spark, tables,
         assert_same_rows(publish_csv_as_messages(spark, tables), sent)
 
     received = messages.decode_messages(topics.FolderTopic(spark, f"{tmp_path}/topic").read())
-    loaded = typed_payments(read_table(spark, tables, "csv_lines"))
+    loaded = payments_by_position(read_table(spark, tables, "csv_lines")).where("problem is null")
     assert_same_rows(*(rows.select(*schemas.PAYMENT_COLUMNS) for rows in (received, loaded)))
 
 

@@ -49,6 +49,8 @@ class NodeForest:
     A table of more than ``max_nodes`` is refused, as every node goes into the query plan.
     """
 
+    features = FEATURES
+
     def __init__(self, table: DataFrame, max_nodes: int = MAX_NODES):
         rows = table.select(*Node.__dataclass_fields__).take(max_nodes + 1)
         if not rows:

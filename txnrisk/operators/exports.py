@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txnrisk.frames import with_evaluated
 from txnrisk.functions import csv_text
 from txnrisk.functions.numbers import constant
-from txnrisk.schemas import EXCHANGE_NAMES, FEATURES, FRAUD, LABEL, VALID
+from txnrisk.schemas import EXCHANGE_NAMES, FRAUD, LABEL, VALID
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -18,11 +18,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.where("fields is not null").select(*lines.columns, F.inline(F.array("fields")))
 
 
-def typed_payments(lines: DataFrame) -> DataFrame:
-    """One row per payment line: its file, 30 features and the label without its fraction."""
-    return parse_lines(lines).select("source_file", *FEATURES, F.col(LABEL).try_cast("int"))
-
-
 def with_training_label(lines: DataFrame) -> DataFrame:
     """Add the label of each line that a model can learn from, and null to the others.
 

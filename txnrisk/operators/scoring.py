@@ -4,6 +4,7 @@ A verdict is a ``probability``, a ``prediction`` of 0 or 1 and a ``risk_level``.
 row, with no shuffle and no state, so the same functions serve batches and streams.
 """
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.numbers import finite_or_zero
 from txnrisk.functions.risk import NORMAL, STANDARD_RULE, RiskRule, predicts_fraud, risk_level
 from txnrisk.operators.messages import INCOMPLETE, parse_messages
-from txnrisk.schemas import LABEL
+from txnrisk.schemas import FEATURES, LABEL
 
 RULE_INPUTS = ("time_s", "amount", LABEL)
 VERDICT = (
@@ -23,6 +24,8 @@ VERDICT = (
 class Model(Protocol):
     """Anything that estimates the chance of fraud from a payment's features."""
 
+    features: Sequence[str]
+
     def score(self, payments: DataFrame, output: str = "probability") -> DataFrame:
         """Add the chance of fraud; it is null unless all of the row's features are finite."""
 
@@ -62,9 +65,12 @@ def judge_messages_with_rule(messages: DataFrame, rule: RiskRule = STANDARD_RULE
 def judge_messages_with_model(messages: DataFrame, model: Model) -> DataFrame:
     """Every message with a model's verdict; it counts only where ``reason`` is null.
 
-    All 30 features must be present. The label is optional and never affects the score.
+    All the model's features must be present. The label is optional and never affects the score.
     """
-    return score_with_model(parse_messages(messages), model)
+    if foreign := [name for name in model.features if name not in FEATURES]:
+        raise ValueError(f"The model needs columns that are not read from messages: {foreign}")
+    optional = [name for name in RULE_INPUTS if name not in model.features]
+    return score_with_model(parse_messages(messages, model.features, optional), model)
 
 
 def is_accepted() -> Column:

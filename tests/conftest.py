@@ -10,11 +10,12 @@ from txnrisk.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     # Four cores, and two attempts per task. A zone that is off UTC by a fraction of an hour shows
-    # any reliance on the session's.
+    # any reliance on the session's. The jobs are too short to repay the JVM's optimising compiler.
     session = build_session(
         "txnrisk-tests",
         {
             "spark.master": "local[4,2]",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes a session, the documents that the stage before kept, and the folder of tables.
+Each stage takes a session, the documents that the stage before kept, and the folder of tables. All
+read whole texts, judge a row with a null or repeated id by its text, and turn no rows into no rows.
+The three filters return the columns that they were given, whatever further ones there are.
 """
 
 from functools import partial
@@ -16,7 +18,10 @@ from txnrisk.sources.scratch import materialize_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters or that no learned language clearly fits best."""
+    """Drop the documents that have no letters or that no learned language clearly fits best.
+
+    The languages are learned from the rows that have a ``lang``; without any, nothing is kept.
+    """
     hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     model = language.fit_languages(docs)
     judged = language.identify_languages(hashed, model, keep=("doc_id", "text_hash"))
@@ -24,18 +29,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resampling towards the well-labelled ones does not draw."""
+    """Drop the documents that resampling towards the well-labelled ones does not draw.
+
+    Null and empty texts are never drawn. Without a good label, all other documents are.
+    """
     drawn = quality.select_like_labelled(docs, read_corpus_table(spark, sf_dir, "labels"))
     return _without(docs, drawn.where("not kept"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the smallest id."""
+    """Of each group of copies and near copies, keep the document with the smallest id.
+
+    A repeated row stays once. Null and empty texts are copies of nothing, so they all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece, with its ids, a place in a sequence."""
+    """Tokenize the documents and give each piece, with its ids, a place in a sequence.
+
+    A null or empty text is one piece, the end id.
+    """
     pieces = packing.cut_pieces(docs, read_definition(TRAINING_VOCABULARY))
     return packing.pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 

@@ -61,7 +61,7 @@ def test_a_full_span_table_keeps_its_most_used_spans():
         asked.extend(spans)
         return pa.array(map(len, spans))
 
-    table = SpanTable(lengths, pa.int64(), capacity=1)
+    table = SpanTable(lengths, pa.int64(), capacity_bytes=30)
     for _ in range(2):
         found = table.look_up(pa.array([b"a", b"bb", b"bb"], pa.large_binary()))
     assert found.to_pylist() == [1, 2, 2] and asked == ["a", "bb", "a"]

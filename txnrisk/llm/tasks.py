@@ -17,6 +17,9 @@ from txnrisk.sources import filesystem
 from txnrisk.sources.scratch import output_folder
 
 BLOCK_BYTES = 1 << 20
+# Spark's default of 64 MB is held several times over by each task and its worker.
+BATCH_BYTES = 8 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -26,8 +29,14 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow``, with this library importable on the executors."""
-    supply_library(rows.sparkSession)
+    """``mapInArrow``, with this library importable on the executors.
+
+    A session that has not chosen a size for its Arrow batches is given ``BATCH_BYTES``.
+    """
+    spark = rows.sparkSession
+    supply_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return rows.mapInArrow(function, schema)
 
 

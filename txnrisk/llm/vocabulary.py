@@ -21,15 +21,15 @@ from txnrisk.llm.text_blocks import TextBlock
 
 ID_TYPE = np.dtype("<u4")
 # Each look-up passes over the whole span table, so texts are tokenized in large blocks.
-TOKENIZING_BLOCK_BYTES = 4 << 20
-REMEMBERED_SPANS = 400_000
-LONGEST_REMEMBERED_SPAN = 64
+TOKENIZING_BLOCK_BYTES = 9 << 20
+SPAN_TABLE_BYTES = 32 << 20
 
-_SPANS_PER_CALL = 4096
+_SPANS_PER_CALL = 256
+_OFFSET_BYTES = 8
 # The split pattern of the word-level vocabularies. None of its branches matches white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Every non-ASCII white space character has one of these as its last byte but one in UTF-8.
-_WIDE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xC2)
+_IS_WIDE_SPACE_MARK = np.isin(np.arange(256), (0x80, 0x81, 0x9A, 0xC2))
 
 
 def read_definition(file: str, folder: str | None = None) -> str:
@@ -48,31 +48,48 @@ class SpanTable:
         self,
         compute: Callable[[list[str]], pa.Array],
         value_type: pa.DataType,
-        capacity: int = REMEMBERED_SPANS,
+        capacity_bytes: int = SPAN_TABLE_BYTES,
     ):
-        self._compute, self._capacity = compute, capacity
+        self._compute, self._capacity_bytes = compute, capacity_bytes
         self._spans = pa.array([], pa.large_binary())
         self._values = pa.array([], value_type)
         self._uses = np.empty(0, np.int64)
 
     def look_up(self, spans: pa.LargeBinaryArray) -> pa.Array:
         """The function's result for each span."""
-        known = len(self._spans)
-        coded = pa.concat_arrays([self._spans, spans]).dictionary_encode()
-        distinct, places = coded.dictionary, coded.indices[known:]
-        fresh = (
-            self._compute(distinct.slice(at, _SPANS_PER_CALL).cast(pa.large_string()).to_pylist())
-            for at in range(known, len(distinct), _SPANS_PER_CALL)
-        )
-        values = pa.concat_arrays([self._values, *fresh])
-
-        uses = np.bincount(places.to_numpy(), minlength=len(distinct))
-        uses[:known] += self._uses
-        kept = np.flatnonzero(pc.binary_length(distinct).to_numpy() <= LONGEST_REMEMBERED_SPAN)
-        if len(kept) > self._capacity:
-            kept = np.sort(kept[np.argpartition(-uses[kept], self._capacity)[: self._capacity]])
-        self._spans, self._values, self._uses = distinct.take(kept), values.take(kept), uses[kept]
-        return values.take(places)
+        coded = spans.dictionary_encode()
+        distinct, codes = coded.dictionary, coded.indices.to_numpy()
+        # The table probes the block, not the other way round, so only the block is ever hashed.
+        code_of_row = pc.index_in(self._spans, value_set=distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(code_of_row >= 0)
+        rows = np.full(len(distinct), -1)
+        rows[code_of_row[known]] = known
+
+        unknown = np.flatnonzero(rows < 0)
+        rows[unknown] = len(self._spans) + np.arange(len(unknown))
+        self._add(distinct.take(unknown))
+        self._uses[rows] += np.bincount(codes, minlength=len(distinct))
+        results = self._values.take(rows).take(codes)
+        if self._spans.nbytes + self._values.nbytes > self._capacity_bytes:
+            self._forget_least_used()
+        return results
+
+    def _add(self, spans: pa.LargeBinaryArray) -> None:
+        texts = spans.cast(pa.large_string())
+        calls = range(0, len(spans), _SPANS_PER_CALL)
+        values = (self._compute(texts.slice(at, _SPANS_PER_CALL).to_pylist()) for at in calls)
+        self._values = pa.concat_arrays([self._values, *values])
+        self._spans = pa.concat_arrays([self._spans, spans])
+        self._uses = np.concatenate([self._uses, np.zeros(len(spans), np.int64)])
+
+    def _forget_least_used(self) -> None:
+        """Shrink to three quarters of the capacity, keeping the spans with most uses per byte."""
+        sizes = pc.binary_length(self._spans).to_numpy() + _OFFSET_BYTES
+        best_first = np.argsort(sizes / self._uses)
+        share = 0.75 * self._capacity_bytes / (self._spans.nbytes + self._values.nbytes)
+        kept = np.sort(best_first[np.cumsum(sizes[best_first]) <= share * sizes.sum()])
+        self._spans, self._values = self._spans.take(kept), self._values.take(kept)
+        self._uses = self._uses[kept]
 
 
 class Vocabulary:
@@ -82,7 +99,11 @@ class Vocabulary:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._separable = _spans_are_independent(json.loads(definition))
+        settings = json.loads(definition)
+        self._separable = _spans_are_independent(settings)
+        added = settings["added_tokens"]
+        verbatim = (token for token in added if not (token["normalized"] or token["single_word"]))
+        self._separator = next(verbatim, None) if self._separable else None
         self._ids = SpanTable(self._encode_spans, pa.large_binary())
 
     def spans(self, texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
@@ -95,7 +116,7 @@ class Vocabulary:
         if self._separable:
             is_space = block.is_space()
             after_word = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
-            maybe_wide_space = np.isin(block.data[after_word - 2], _WIDE_SPACE_MARKS)
+            maybe_wide_space = _IS_WIDE_SPACE_MARK[block.data[after_word - 2]]
             begins[after_word[~maybe_wide_space]] = True
         begins[block.offsets] = True
         bounds = np.flatnonzero(begins)
@@ -133,9 +154,26 @@ class Vocabulary:
         return pa.array(map(self.tokenizer.id_to_token, every_id), pa.string())
 
     def _encode_spans(self, spans: list[str]) -> pa.LargeBinaryArray:
+        ids, ends = self._encode_joined(spans) or self._encode_apart(spans)
+        bounds = np.append(0, ends) * ID_TYPE.itemsize
+        return TextBlock(ids.view(np.uint8), bounds).cut(bounds)
+
+    def _encode_joined(self, spans: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The quicker way: as one text with a special token after each span, if none holds it."""
+        if self._separator is None:
+            return None
+        text = self._separator["content"].join([*spans, ""])
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        separators = np.flatnonzero(ids == self._separator["id"])
+        if len(separators) != len(spans):
+            return None
+        return np.delete(ids, separators), separators - np.arange(len(spans))
+
+    def _encode_apart(self, spans: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoding = self.tokenizer.encode(spans, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(spans) + 1)) * ID_TYPE.itemsize
-        return TextBlock(np.array(encoding.ids, ID_TYPE).view(np.uint8), bounds).cut(bounds)
+        ends = np.searchsorted(encoding.word_ids, np.arange(len(spans)), "right")
+        return np.array(encoding.ids, ID_TYPE), ends
 
 
 @functools.lru_cache(maxsize=1)

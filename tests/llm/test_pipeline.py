@@ -1,7 +1,8 @@
 """The whole pipeline, on the sample documents with made-up cases planted among them."""
 
 import corpus_pipeline
-from tests.building import frame
+from tests.comparing import assert_same_rows, tuples
+from tests.llm.corpora import cluttered
 from txnrisk.llm.queries import read_corpus_table
 from txnrisk.sources.scratch import materialize
 from txnrisk.sources.tables import table_path
@@ -18,14 +19,16 @@ def test_each_stage_drops_its_own_cases_and_clean_documents_stay(spark, tables):
     }
     cases = [(stage, text) for stage, texts in planted.items() for text in texts]
     rows = [(10**9 + n, text, None, stage, None) for n, (stage, text) in enumerate(cases)]
-    docs = sample.union(frame(spark, rows, sample.schema.toDDL()))
+    rows += [rows[-1], (None, *rows[-1][1:])]
+    docs = given = cluttered(spark, tuples(sample) + rows, sample.schema.toDDL())
 
     *filters, (_, pack) = corpus_pipeline.STAGES
     for name, stage in filters:
         docs = materialize(stage(spark, docs, tables))
         kept, rows = docs.toPandas(), [row for row in rows if row[3] != name]
-        assert docs.dtypes == sample.dtypes
-        assert sorted(kept.doc_id[kept.doc_id >= 10**9]) == [row[0] for row in rows]
+        assert docs.dtypes == given.dtypes
+        still_there = docs.where(docs.source.isin(*planted)).select("doc_id", "text")
+        assert_same_rows(still_there, [row[:2] for row in rows])
         assert clean.doc_id.isin(kept.doc_id).mean() > (0.99 if rows else 0.8)
 
     pieces = pack(spark, docs, tables).toPandas()

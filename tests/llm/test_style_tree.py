@@ -28,6 +28,8 @@ MARKED = """<body class="has-sidebar"><header><h1>Site</h1></header><div id=cook
 <ol><li><a href=a>{4}</a></ol></article><section><p>{5}</section>
 <section id=comments><article><p>{6}</article></section></main><aside>{7}</aside></div>
 <form><label>{8}</label></form><footer>{9}</footer>"""
+WRAPPED = "<form><div class=post-header><h1>Title</h1></div><p>Text<button>Go</button></form>"
+SHORT = "<article><h1>Hi</h1></article>"
 
 
 def test_entropy_alone_finds_the_template_and_copies_do_not_sway_it(spark):
@@ -63,6 +65,7 @@ def test_markup_decides_where_entropy_cannot_and_odd_rows_have_a_result(spark):
     long = prose(rng, 100_000)
     cases = [((n, "http://marked.example/", page), wanted) for n, page in enumerate(marked)]
     cases += [cases[0], ((None, None, marked[0]), wanted), ((5, "no host", "😀 < b"), "😀 < b")]
+    cases += [((9, None, WRAPPED), "Title Text"), ((10, None, f"{SHORT}<p>{long[:99]}"), "Hi")]
     cases += [((6, None, None), ""), ((7, "http://a.example", ""), "")]
     cases += [((8, "http://deep.example", "<div>" * 3_000 + long), long)]
     extracted = extract_main_text(cluttered(spark, [row for row, _ in cases], PAGE))

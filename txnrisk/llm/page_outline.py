@@ -43,7 +43,7 @@ NOISE_WORDS = frozenset(
     sponsored subscribe toolbar topbar widget""".split()
 )
 MAX_LINK_SHARE = 0.6
-# An element marked as the article is believed if it has this share of the page's plain text.
+# An element marked as the article is believed if it has the headline or this share of the text.
 MIN_ARTICLE_SHARE = 0.2
 
 _MARKUP = re.compile(
@@ -57,6 +57,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as has-sidebar or tag-social describe the page, not the element.
 _DESCRIBES_PAGE = re.compile(r"(?:^|[-_])(?:has|with|no)[-_]|^(?:tag|category)[-_]")
+_ARTICLE_HEADER = re.compile(r"(?:article|entry|post|story)[-_]*header")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MAY_NAME_OR_HIDE = re.compile(r"class|id\s*=|role|hidden|style|itemprop", re.IGNORECASE)
 
@@ -211,12 +212,9 @@ def _describe(name: str, attributes: str) -> _Tag:
 
 def _assign_roles(nodes: list[Node]) -> None:
     """Noise is what is marked so, mostly links, or outside an element marked as the article."""
-    holds = [{node.tag.marks, node.tag.name} & {"article", "main", "h1"} for node in nodes]
-    for node in reversed(nodes[1:]):
-        holds[node.parent.index] |= holds[node.index]
+    wrappers = _wrappers(nodes)
     for node in nodes[1:]:
-        wraps_article = "main" in holds[node.index] or holds[node.index] >= {"article", "h1"}
-        if node.parent.role is Role.NOISE or node.tag.is_noise and not wraps_article:
+        if node.parent.role is Role.NOISE or node.tag.is_noise and node not in wrappers:
             node.role = Role.NOISE
     for node in nodes[1:]:
         if _is_headline_in_header(node):
@@ -234,13 +232,29 @@ def _assign_roles(nodes: list[Node]) -> None:
             node.role = Role.ARTICLE
 
 
+def _wrappers(nodes: list[Node]) -> set[Node]:
+    """The nodes that plainly hold the article, whatever they are called."""
+    holds = [{node.tag.marks, node.tag.name} & {"article", "main", "h1"} for node in nodes]
+    prose = [node.chars - node.link_chars if node.tag.name == "p" else 0 for node in nodes]
+    for node in reversed(nodes[1:]):
+        holds[node.parent.index] |= holds[node.index]
+        prose[node.parent.index] += prose[node.index]
+    return {
+        node
+        for node, held, chars in zip(nodes, holds, prose)
+        if "main" in held
+        or held >= {"article", "h1"}
+        or (held == holds[0] == {"h1"} and 2 * chars > prose[0])
+    }
+
+
 def _is_headline_in_header(node: Node) -> bool:
     """Whether this is the ``h1`` in the header of an article, which belongs to that article."""
     article = node.parent.parent
     return (
         node.tag.name == "h1"
         and "header" in node.parent.tag.label
-        and article.tag.marks is not None
+        and (article.tag.marks is not None or _ARTICLE_HEADER.search(node.parent.label) is not None)
         and article.role is not Role.NOISE
     )
 
@@ -251,4 +265,5 @@ def _marked_as(plain: list[Node], kind: str) -> set[Node]:
         if node.tag.marks == kind or node.parent in inside:
             inside.add(node)
     marked, total = (sum(node.chars - node.link_chars for node in part) for part in (inside, plain))
-    return inside if marked >= MIN_ARTICLE_SHARE * total else set()
+    has_headline = any(node.tag.name == "h1" for node in inside)
+    return inside if has_headline or marked >= MIN_ARTICLE_SHARE * total else set()

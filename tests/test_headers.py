@@ -161,3 +161,8 @@ def test_models_trained_by_header_hold_up(spark, tables):
     test = scored[scored.side == "test"]
     assert auc(test.class_label, test.logistic_probability) > 0.8
     assert auc(test.class_label, test.forest_probability) > 0.8
+
+
+def test_without_exports_nothing_is_loaded_or_scored(spark, empty_tables):
+    assert ingest.load_csv_by_header(spark, empty_tables).isEmpty()
+    assert live.exports_to_live_alerts(spark, empty_tables).isEmpty()

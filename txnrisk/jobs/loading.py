@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.exports import payments_by_position
 from txnrisk.operators.headers import payments_by_header
-from txnrisk.session import run_together
 from txnrisk.sources.csv_files import read_export_lines, read_standard_lines
 from txnrisk.sources.scratch import short_lived
 from txnrisk.sources.tables import replace_parquet
@@ -34,12 +33,8 @@ def _store(judged: DataFrame, output: str) -> DataFrame:
     cached = judged.withColumn("line_text", F.when(failed, F.col("line_text"))).persist()
     payments = cached.where(~failed).drop("line_text", "problem")
     quarantine = cached.where(failed).select("source_file", "line_text", "problem")
-    writes = [
-        lambda: replace_parquet(payments, f"{output}/transactions"),
-        lambda: replace_parquet(quarantine, f"{output}/quarantine"),
-    ]
     try:
-        cached.count()
-        return run_together(judged.sparkSession, writes)[0]
+        replace_parquet(quarantine, f"{output}/quarantine")
+        return replace_parquet(payments, f"{output}/transactions")
     finally:
         cached.unpersist()

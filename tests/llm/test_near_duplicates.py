@@ -11,6 +11,7 @@ from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, cluttered, prose
 from tests.test_task_retries import dying_once
+from txnrisk.llm import near_duplicates
 from txnrisk.llm.components import connected_components
 from txnrisk.llm.linking import link_within_groups
 from txnrisk.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -68,6 +69,20 @@ def test_components_equal_those_of_all_pairs(spark, width, block_documents):
     assert_same_rows(found, rows)
 
 
+def test_texts_that_share_most_but_not_enough_are_ruled_out_by_counting(spark, monkeypatch):
+    members = []
+
+    def counting(rows, *arguments):
+        members.append(rows.select("node").distinct().count())
+        return link_within_groups(rows, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "link_within_groups", counting)
+    passage = prose(random.Random(3), 300)
+    texts = [" ".join([passage, *(f"{n}-{word}" for word in range(45))]) for n in range(200)]
+    found = find_near_duplicates(cluttered(spark, list(enumerate(texts))), block_documents=32)
+    assert found.where("kept").count() == 200 and members == [200, 0]
+
+
 def test_one_row_stays_whatever_the_ids(spark):
     rows = [(2, "a b"), (2, "a b"), (None, "a b"), (None, "c"), (3, "d"), (3, "D"), (3, "e")]
     rows += [(4, None), (5, None)]
@@ -109,7 +124,8 @@ def seats_to_link_by_colour(spark, colours: np.ndarray, block_weight: int) -> in
         own = colours[list(places)]
         return lambda one, others: own[others] == own[one]
 
-    members = spark.range(len(colours)).selectExpr("7L as group", "id as node", "1 as weight")
+    columns = "7L as group", "id as node", "1 as weight", "id as oddness"
+    members = spark.range(len(colours)).selectExpr(*columns)
     stars = link_within_groups(members, fetch, same_colour, block_weight)
     _, firsts, kinds = np.unique(colours, return_index=True, return_inverse=True)
     roots = firsts[kinds].tolist()

@@ -3,7 +3,7 @@
 Members are compared inside tasks, in tiles of bounded weight, and only while they are not yet known
 to be connected. A task gives back at most one link per member.
 
-A first pass seats each member once, beside the smallest node that it shares a group with, and a few
+A first pass seats each member once, beside the least odd member of one of its groups, and a few
 members of each block also visit another. That connects nearly all of a group of near copies,
 however large, with linear work. A second pass makes the result exact: in each group that is still
 divided, the members outside its largest component meet all the others.
@@ -41,9 +41,10 @@ def link_within_groups(
 ) -> DataFrame:
     """The components, as stars, of all pairs that share a group and pass a symmetric test.
 
-    ``members`` has ``group``, ``node`` and a positive ``weight``. ``fetch`` takes rows of the
-    ``SEAT_COLUMNS`` and appends the columns that the test needs. ``make_test`` gets those, one
-    sequence each, for the members of a tile, who weigh a few ``block_weight`` at most.
+    ``members`` has ``group``, ``node``, a positive ``weight`` and an ``oddness``, which affects
+    only the work. ``fetch`` takes rows of the ``SEAT_COLUMNS`` and appends the columns that the
+    test needs. ``make_test`` gets those, one sequence each, for the members of a tile, who weigh a
+    few ``block_weight`` at most.
     """
 
     def links_of(seats: DataFrame) -> DataFrame:
@@ -51,9 +52,9 @@ def link_within_groups(
         tiles = fetched.repartition("tile").sortWithinPartitions("tile")
         return map_batches(tiles, lambda batches: _link_tiles(batches, make_test), LINK_SCHEMA)
 
-    ends = F.min("node").alias("anchor"), F.max("node").alias("last")
-    spanned = with_summary(members, ["group"], *ends)
-    anchored = materialize(spanned.where(F.col("anchor") < F.col("last")).drop("last"))
+    summary = F.min_by("node", "oddness").alias("anchor"), F.count("*").alias("size")
+    in_company = with_summary(members, ["group"], *summary).where(F.col("size") > 1)
+    anchored = materialize(in_company.select("group", "node", "weight", "anchor"))
     homes = materialize(_home_tiles(anchored, block_weight))
     stars = connected_components(links_of(_first_seats(homes)))
 

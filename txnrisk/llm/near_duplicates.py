@@ -8,7 +8,8 @@
    which is where shared lines and passages end up.
 3. The sketch of the union of two sets estimates their similarity and filters the overlaps, leaving
    clusters of candidates.
-4. Exact Jaccard similarity on the full sets decides the links within those clusters.
+4. Exact Jaccard similarity on the full sets decides the links within those clusters. In a large
+   one, members with too many shingles of their own to be like any other are ruled out by counting.
 
 Steps 3 and 4 run on ``link_within_groups``, so no list or cluster is capped, expanded into pairs or
 sent to one task. Only the texts of candidates are ever shuffled into tiles.
@@ -39,9 +40,10 @@ def find_near_duplicates(
     repeated id are grouped by their texts like any other; null counts as the greatest id, and of
     several texts under a component's id, one is kept. An empty table gives no rows.
     """
+    texts = docs.select("doc_id", "text")
 
     def build() -> DataFrame:
-        sketched = materialize(_sketch(docs, similarity))
+        sketched = materialize(_sketch(texts, similarity))
         nodes = materialize(_with_representatives(sketched.drop("sketch")))
         stands_for_set = (F.col("node") == F.col("representative")) & (F.col("n_shingles") > 0)
         distinct = sketched.join(lookup_table(nodes.where(stands_for_set).select("node")), "node")
@@ -52,12 +54,11 @@ def find_near_duplicates(
 
         def with_texts(seats: DataFrame) -> DataFrame:
             named = seats.join(nodes.select("node", "doc_id", "text_hash"), "node")
-            seated = join_documents(docs.select("doc_id", "text"), named, "inner")
-            return seated.select(*SEAT_COLUMNS, "text")
+            return join_documents(texts, named, "inner").select(*SEAT_COLUMNS, "text")
 
-        lists = materialize(_inverted_lists(distinct))
+        lists = _inverted_lists(distinct)
         likely = link_within_groups(lists, with_sketches, similarity.estimate_test, block_documents)
-        clusters = _clusters(likely).join(nodes.select("node", "weight"), "node")
+        clusters = _without_outliers(_clusters(likely, nodes), texts, similarity, block_documents)
         linked = link_within_groups(clusters, with_texts, similarity.exact_test, block_documents)
         return _label_components(nodes, linked)
 
@@ -105,13 +106,44 @@ def _inverted_lists(distinct: DataFrame) -> DataFrame:
         entries.join(lengths, "group")
         .withColumn("place", F.row_number().over(longest_first))
         .where(F.col("place") >= F.col("min_overlaps"))
-        .select("group", "node", F.lit(1).alias("weight"))
+        .select("group", "node", F.lit(1).alias("weight"), F.col("node").alias("oddness"))
     )
 
 
-def _clusters(stars: DataFrame) -> DataFrame:
+def _clusters(stars: DataFrame, nodes: DataFrame) -> DataFrame:
     member = F.explode(F.array("node", "root")).alias("node")
-    return stars.select(F.col("root").alias("group"), member).distinct()
+    members = stars.select(F.col("root").alias("group"), member).distinct().join(nodes, "node")
+    return materialize(with_summary(members, ["group"], F.sum("weight").alias("group_weight")))
+
+
+def _without_outliers(
+    clusters: DataFrame, texts: DataFrame, similarity: Similarity, block_documents: int
+) -> DataFrame:
+    """The members that may have a link, with the shingles that they alone have as ``oddness``.
+
+    Two members' own shingles are in their union but not in their intersection, which bounds their
+    similarity. Counting is not worth while in a cluster that fits into one tile.
+    """
+    crowded = clusters.where(F.col("group_weight") > block_documents)
+    sets = map_columns(
+        join_documents(texts, crowded.select("group", "node", "doc_id", "text_hash"), "inner"),
+        ["group", "node"],
+        ["text"],
+        "shingles array<long>",
+        lambda: lambda column: [list(similarity.hashed_sets(column))],
+    )
+    own_shingles = (
+        sets.select("group", "node", F.explode("shingles").alias("shingle"))
+        .groupBy("group", "shingle")
+        .agg(F.min("node").alias("node"), F.max("node").alias("last"))
+        .where(F.col("node") == F.col("last"))
+        .groupBy("node")
+        .agg(F.count("*").alias("oddness"))
+    )
+    counted = materialize(clusters.join(own_shingles, "node", "left").fillna(0, ["oddness"]))
+    size = F.col("n_shingles")
+    may_link = similarity.is_similar(size - F.col("oddness"), size + F.col("fewest"))
+    return with_summary(counted, ["group"], F.min("oddness").alias("fewest")).where(may_link)
 
 
 def _label_components(nodes: DataFrame, stars: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import functools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, count, pairwise
@@ -10,6 +10,7 @@ from itertools import accumulate, count, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import Column
 
 from txnrisk.llm.linking import PairTest
 from txnrisk.llm.text_blocks import GOLDEN_RATIO, TextBlock, hash_words, mix
@@ -39,22 +40,31 @@ class Similarity:
         if not 2 / 3 < self.threshold <= 1:
             raise ValueError(f"The threshold must be above 2/3 and at most 1: {self.threshold}")
 
-    def sketch(self, texts: pa.Array) -> list[Sequence]:
-        """The ``SKETCH_SCHEMA`` columns of texts. The digest stands for the whole set."""
+    def hashed_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """For each text, the hashes of its distinct shingles, ascending."""
         block = TextBlock.of(texts)
         words = block.words()
         word_hashes = hash_words(block.lower_case(), words)
         shingles = _hash_shingles(word_hashes, self.shingle_words)
-        rows = []
         for first, last in pairwise(words.offsets.tolist()):
             if last - first >= self.shingle_words:
-                values = _sorted_distinct(shingles[first : last - self.shingle_words + 1])
+                yield _sorted_distinct(shingles[first : last - self.shingle_words + 1])
             else:
-                values = _hash_shingles(word_hashes[first:last], max(last - first, 1))
+                yield _hash_shingles(word_hashes[first:last], max(last - first, 1))
+
+    def sketch(self, texts: pa.Array) -> list[Sequence]:
+        """The ``SKETCH_SCHEMA`` columns of texts. The digest stands for the whole set."""
+        rows = []
+        for values in self.hashed_sets(texts):
             size, digest = len(values), xxhash.xxh3_128_digest(values)
             rows.append((size, digest, values[: self.sketch_size], self.min_overlaps(size)))
         return list(zip(*rows))
 
+    def is_similar[Counts: (np.ndarray, Column)](self, shared: Counts, union: Counts) -> Counts:
+        """Whether sets with such an intersection and union are near copies, without rounding."""
+        needed, out_of = self._fraction
+        return shared * out_of >= union * needed
+
     def min_overlaps(self, size: int) -> int:
         """How many of its retained values a set shares with any near copy, successor and all.
 
@@ -82,7 +92,8 @@ class Similarity:
             shared = (in_both & (place_in_union < self.sketch_size)).sum(axis=1)
             smaller = np.minimum(sizes[one], sizes[others])
             larger = np.maximum(sizes[one], sizes[others])
-            exactly = self._is_similar(in_both.sum(axis=1), smaller + larger)
+            overlap = in_both.sum(axis=1)
+            exactly = self.is_similar(overlap, smaller + larger - overlap)
             likely = (shared >= self._likely_shared) & (smaller * out_of >= larger * needed)
             return np.where(larger <= self.sketch_size, exactly, likely)
 
@@ -107,14 +118,10 @@ class Similarity:
             is_own[sets[one]] = False
             starts = np.cumsum(sizes[others]) - sizes[others]
             shared = np.add.reduceat(in_both, starts, dtype=np.int64)
-            return self._is_similar(shared, sizes[one] + sizes[others])
+            return self.is_similar(shared, sizes[one] + sizes[others] - shared)
 
         return test
 
-    def _is_similar(self, shared: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
-        needed, out_of = self._fraction
-        return shared * out_of >= (summed_sizes - shared) * needed
-
     @functools.cached_property
     def _fraction(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()

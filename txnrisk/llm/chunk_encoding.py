@@ -32,8 +32,8 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 _HASHED_AT_ONCE = 1 << 16
 # The first window around a join: the word that was cut and one whole word on either side.
 _FIRST_REACH = 2
-# Texts are about two and a half times as long once they are unpacked.
-_PACKED_BLOCK_BYTES = TOKENIZING_BLOCK_BYTES // 3
+# Texts are about twice as long once they are unpacked.
+_PACKED_BLOCK_BYTES = TOKENIZING_BLOCK_BYTES // 2
 
 
 def encode_documents(

@@ -16,7 +16,7 @@ from txnrisk.llm.packing_plan import DEFAULT_DEPTH, Pattern, plan_windows
 from txnrisk.llm.tasks import map_columns
 from txnrisk.llm.vocabulary import ID_TYPE, TOKENIZING_BLOCK_BYTES, load_vocabulary
 from txnrisk.operators.ordering import with_position
-from txnrisk.sources.scratch import materialize
+from txnrisk.sources.scratch import lookup_table, materialize
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -92,7 +92,7 @@ def pack_pieces(
         .withColumn("sequence_id", F.col("first_sequence") + repeat)
         .select("key", "sequence_id", (F.sum(length).over(in_sequence) - length).alias("offset"))
     )
-    return stored.join(places, "key").select("piece.*", "sequence_id", "offset")
+    return stored.join(lookup_table(places), "key").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(

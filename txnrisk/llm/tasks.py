@@ -18,7 +18,7 @@ from txnrisk.sources.scratch import output_folder
 
 BLOCK_BYTES = 1 << 20
 # Spark's default of 64 MB is held several times over by each task and its worker.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]

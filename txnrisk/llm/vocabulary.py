@@ -21,8 +21,8 @@ from txnrisk.llm.text_blocks import TextBlock
 
 ID_TYPE = np.dtype("<u4")
 # Each look-up passes over the whole span table, so texts are tokenized in large blocks.
-TOKENIZING_BLOCK_BYTES = 9 << 20
-SPAN_TABLE_BYTES = 32 << 20
+TOKENIZING_BLOCK_BYTES = 5 << 20
+SPAN_TABLE_BYTES = 16 << 20
 
 _SPANS_PER_CALL = 256
 _OFFSET_BYTES = 8

@@ -67,6 +67,36 @@ def test_a_full_span_table_keeps_its_most_used_spans():
     assert found.to_pylist() == [1, 2, 2] and asked == ["a", "bb", "a"]
 
 
+def test_the_spellings_of_a_word_are_one_span():
+    vocabulary = Vocabulary(read_definition(TRAINING_VOCABULARY))
+    spans, _ = vocabulary.spans(pa.array([" Café,\ncafé.\tCafé café."]))
+    assert set(spans.cast(pa.large_string()).to_pylist()) == {" café", ",", "."}
+
+
+@each_vocabulary
+@pytest.mark.parametrize(
+    ("changes", "added"),
+    [
+        ({}, []),
+        ({}, ["end", "s.t"]),
+        ({"normalizer": {"type": "NFD"}}, []),
+        ({"pre_tokenizer": {"type": "Whitespace"}}, []),
+        ({"pre_tokenizer": {"type": "WhitespaceSplit"}}, []),
+    ],
+)
+def test_cutting_and_respelling_spans_changes_no_token(file, changes, added):
+    tokenizer = Tokenizer.from_str(json.dumps(json.loads(read_definition(file)) | changes))
+    tokenizer.add_special_tokens(added)
+    parts = [*" \n\t\x0b\xa0 .,;!?'JHITSstaé×İß»ЖΣ7日\u030c\u0331\u0307\u037e", "End", " J"]
+    parts += ["<|endoftext|>", " <|Endoftext|>", "s.t"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5_000)]
+    vocabulary = Vocabulary(tokenizer.to_str())
+    for block in (texts, [prose(rng, 300).title()], ["."], ["a."], [" A"], [""]):
+        expected = [packed(ids_of(tokenizer, text)) for text in block]
+        assert vocabulary.encode(pa.array(block)).to_pylist() == expected
+
+
 @each_vocabulary
 def test_shared_chunks_give_the_librarys_ids_and_text(spark, file):
     rng, definition = random.Random(1), read_definition(file)

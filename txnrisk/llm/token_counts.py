@@ -92,10 +92,8 @@ class TokenCounter:
         specials = sorted((t["content"] for t in settings["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self._vocabulary = Vocabulary(definition)
-        tokenizer = self._vocabulary.tokenizer
-        normalizer = tokenizer.normalizer
-        self._normalize = str if normalizer is None else normalizer.normalize_str
-        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._normalize = self._vocabulary.normalize
+        self._split = self._vocabulary.tokenizer.pre_tokenizer.pre_tokenize_str
         self._counts = SpanTable(self._count_spans, pa.int64())
 
     def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,9 @@
 """Published BPE vocabularies, and exact tokenizing that does the work for each word only once.
 
-A *span* is a word with the white space before it. Most tokenizers never let one span affect
-another, so a text's tokens are those of its spans, and a task can remember them. Token ids travel
-as one binary value of little-endian unsigned 32-bit integers, the layout that training reads.
+A *span* is a word with the white space before it, or the punctuation after one. Most tokenizers
+never let one span affect another, so a text's tokens are those of its spans, and a task can
+remember them. Token ids travel as one binary value of little-endian unsigned 32-bit integers, the
+layout that training reads.
 """
 
 import functools
@@ -10,12 +11,14 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from txnrisk.llm.text_blocks import TextBlock
 
@@ -24,12 +27,16 @@ ID_TYPE = np.dtype("<u4")
 TOKENIZING_BLOCK_BYTES = 5 << 20
 SPAN_TABLE_BYTES = 16 << 20
 
-_SPANS_PER_CALL = 256
+_SPANS_PER_CALL = 1024
 _OFFSET_BYTES = 8
 # The split pattern of the word-level vocabularies. None of its branches matches white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Every non-ASCII white space character has one of these as its last byte but one in UTF-8.
 _IS_WIDE_SPACE_MARK = np.isin(np.arange(256), (0x80, 0x81, 0x9A, 0xC2))
+# No combining character begins with a smaller byte in UTF-8.
+_FIRST_COMBINING_BYTE = 0xCC
+_FIRST_THREE_BYTE_CHARACTER = 0x800
+_CLOSING_MARKS = ".,;:!?"
 
 
 def read_definition(file: str, folder: str | None = None) -> str:
@@ -92,6 +99,50 @@ class SpanTable:
         self._uses = self._uses[kept]
 
 
+class _SpanCutter:
+    """Cuts texts into independent spans, and spells alike those that a tokenizer treats alike.
+
+    The fewer distinct spans a corpus has, the fewer ever reach the tokenizer.
+    """
+
+    def __init__(self, settings: dict, normalize: Callable[[str], str]):
+        splitter = next(_steps(settings["pre_tokenizer"], "pretokenizers"))["type"]
+        normalizers = [step["type"] for step in _steps(settings["normalizer"], "normalizers")]
+        added = [token["content"] for token in settings["added_tokens"]]
+        self._drops_spaces = splitter != "ByteLevel"
+        self._drops_case = "Lowercase" in normalizers and not any(t[:1].isalpha() for t in added)
+        marks = "" if splitter == "WhitespaceSplit" else _CLOSING_MARKS
+        reserved = "".join(token + normalize(token) for token in added)
+        self._marks = [ord(mark) for mark in marks if mark not in reserved]
+        # Whether a text that ends in two given bytes ends in a letter once it is normalized.
+        self._ends_in_letter = np.zeros((256, 256), bool)
+        for character in map(chr, range(_FIRST_THREE_BYTE_CHARACTER)):
+            self._ends_in_letter[..., *character.encode()] = normalize(character).isalpha()
+
+    def cuts(self, block: TextBlock) -> np.ndarray:
+        """The places, in no order, where white space follows a word or a mark follows a letter."""
+        data, is_space = block.data, block.is_space()
+        spaces = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
+        maybe_after_wide_space = _IS_WIDE_SPACE_MARK[data[spaces - 2]]
+        cuts = [spaces[~maybe_after_wide_space]]
+        for mark in self._marks:
+            marks = np.flatnonzero(data[1:] == mark) + 1
+            cuts.append(marks[self._ends_in_letter[data[marks - 2], data[marks - 1]]])
+        return np.concatenate(cuts)
+
+    def respelled(self, block: TextBlock) -> TextBlock:
+        """The texts with plain spaces and small initials, as far as that changes no token."""
+        data, is_space = block.data.copy(), block.is_space()
+        if self._drops_spaces:
+            np.putmask(data, is_space, ord(" "))
+        if self._drops_case:
+            is_capital = data[1:-1] - np.uint8(ord("A")) < 26
+            # Some accents compose with a small letter but not with its capital.
+            is_bare = data[2:] < _FIRST_COMBINING_BYTE
+            data[1:-1][is_space[:-2] & is_capital & is_bare] += ord("a") - ord("A")
+        return TextBlock(data, block.offsets)
+
+
 class Vocabulary:
     """A tokenizer without truncation, padding or added begin and end tokens."""
 
@@ -100,10 +151,14 @@ class Vocabulary:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         settings = json.loads(definition)
-        self._separable = _spans_are_independent(settings)
+        normalizer = self.tokenizer.normalizer
+        self.normalize = str if normalizer is None else normalizer.normalize_str
+        separable = _spans_are_independent(settings)
+        self._cutter = _SpanCutter(settings, self.normalize) if separable else None
         added = settings["added_tokens"]
         verbatim = (token for token in added if not (token["normalized"] or token["single_word"]))
-        self._separator = next(verbatim, None) if self._separable else None
+        self._separator = next(verbatim, None) if separable else None
+        self._ends_word = _word_end_flags(settings) if separable else None
         self._ids = SpanTable(self._encode_spans, pa.large_binary())
 
     def spans(self, texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
@@ -113,11 +168,9 @@ class Vocabulary:
         """
         block = TextBlock.of(texts)
         begins = np.zeros(len(block.data) + 1, bool)
-        if self._separable:
-            is_space = block.is_space()
-            after_word = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
-            maybe_wide_space = _IS_WIDE_SPACE_MARK[block.data[after_word - 2]]
-            begins[after_word[~maybe_wide_space]] = True
+        if self._cutter is not None:
+            begins[self._cutter.cuts(block)] = True
+            block = self._cutter.respelled(block)
         begins[block.offsets] = True
         bounds = np.flatnonzero(begins)
         return block.cut(bounds), np.searchsorted(bounds, block.offsets)
@@ -154,17 +207,28 @@ class Vocabulary:
         return pa.array(map(self.tokenizer.id_to_token, every_id), pa.string())
 
     def _encode_spans(self, spans: list[str]) -> pa.LargeBinaryArray:
-        ids, ends = self._encode_joined(spans) or self._encode_apart(spans)
-        bounds = np.append(0, ends) * ID_TYPE.itemsize
-        return TextBlock(ids.view(np.uint8), bounds).cut(bounds)
+        is_word = np.array([span.lstrip(" ").isalpha() for span in spans])
+        words, others = list(compress(spans, is_word)), list(compress(spans, ~is_word))
+        encoded = self._encode_any(others), self._encode_words(words) or self._encode_any(words)
+        words_last = pa.concat_arrays([_packed_spans(ids, ends) for ids, ends in encoded])
+        return words_last.take(np.argsort(np.argsort(is_word, kind="stable")))
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The quickest way: as one plain text, if each word has just one token that ends a word."""
+        if self._ends_word is None:
+            return None
+        ids = self._ids_of(" ".join(word.lstrip(" ") for word in words))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, ends) if len(ends) == len(words) else None
+
+    def _encode_any(self, spans: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return self._encode_joined(spans) or self._encode_apart(spans)
 
     def _encode_joined(self, spans: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
         """The quicker way: as one text with a special token after each span, if none holds it."""
         if self._separator is None:
             return None
-        text = self._separator["content"].join([*spans, ""])
-        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
+        ids = self._ids_of(self._separator["content"].join([*spans, ""]))
         separators = np.flatnonzero(ids == self._separator["id"])
         if len(separators) != len(spans):
             return None
@@ -175,6 +239,10 @@ class Vocabulary:
         ends = np.searchsorted(encoding.word_ids, np.arange(len(spans)), "right")
         return np.array(encoding.ids, ID_TYPE), ends
 
+    def _ids_of(self, text: str) -> np.ndarray:
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
 
 @functools.lru_cache(maxsize=1)
 def load_vocabulary(definition: str) -> Vocabulary:
@@ -182,6 +250,28 @@ def load_vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
+def _packed_spans(ids: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    bounds = np.append(0, ends) * ID_TYPE.itemsize
+    return TextBlock(ids.view(np.uint8), bounds).cut(bounds)
+
+
+def _word_end_flags(settings: dict) -> np.ndarray | None:
+    """Which ids end a word, if spaces have no ids and every run of letters ends in such an id."""
+    suffix, ids = settings["model"].get("end_of_word_suffix"), settings["model"]["vocab"]
+    splitter, *byte_steps = _steps(settings["pre_tokenizer"], "pretokenizers")
+    # An added token with an ASCII digit or sign in it cannot stand for a part of a run of letters.
+    if (
+        not (suffix and byte_steps)
+        or splitter["type"] == "ByteLevel"
+        or any(symbol + suffix not in ids for symbol in ByteLevel.alphabet())
+        or not all(re.search("[!-@]", token["content"]) for token in settings["added_tokens"])
+    ):
+        return None
+    flags = np.zeros(max(ids.values()) + 1, bool)
+    flags[[number for token, number in ids.items() if token.endswith(suffix)]] = True
+    return flags
+
+
 def _spans_are_independent(settings: dict) -> bool:
     """Whether every step of a tokenizer is one that is known to stop at the end of a word."""
     splitters = list(_steps(settings["pre_tokenizer"], "pretokenizers"))

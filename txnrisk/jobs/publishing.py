Shuffle published exports without storing and sampling them first

Symptom: exports_to_live_alerts wrote every encoded message to an extra working table and read it back twice, only to put the messages in random order.
Evidence: 350,000 export lines cost 3,131,307 rows read, 10 Parquet scans, 6 writes and 0.23 GB of working disk; orderBy reads its input once to choose ranges and once to sort it.
Fix: The sort key is a uniform hash, so Sampler.shuffle deals the messages straight into ranges of equal width and sorts each, which gives the same send order. The number of ranges follows the session's shuffle partitions and the input's size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 522 -> 524 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.33 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 143 -> 109 MB; at 6 GB of input CPU 1921 -> 1340 s, shuffle 5.77 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 22.25 -> 13.95 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 513 -> 428 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.33 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 143 -> 109 MB.

@@ -5,6 +5,7 @@ exists and return what was sent: ``line_id``, ``send_no`` from 1 and ``payload``
 """
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +15,23 @@ from txnrisk.operators.headers import encode_by_header
 from txnrisk.operators.messages import encode_lines
 from txnrisk.operators.ordering import with_position
 from txnrisk.operators.sampling import Sampler
+from txnrisk.sources import filesystem
 from txnrisk.sources.csv_files import read_export_lines, read_standard_lines
-from txnrisk.sources.scratch import materialize
 from txnrisk.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
+# The input that is worth a sorting task of its own, and the most that one takes: a default split.
+MIN_SORT_BYTES = 512 * 1024
+MAX_SORT_BYTES = 128 * 1024 * 1024
+
 
 def publish_exports(
     spark: SparkSession, inputs: str | Sequence[str], topic: Topic, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Send every all-numeric line as one JSON message, under the names in its file's header."""
-    # Stored first, because a sort reads its input twice.
-    messages = materialize(encode_by_header(read_export_lines(spark, inputs)))
-    return _send(messages.orderBy(*Sampler("line_id", seed).shuffled_order()), topic)
+    messages = encode_by_header(read_export_lines(spark, inputs))
+    return _send(Sampler("line_id", seed).shuffle(messages, _sort_partitions(spark, inputs)), topic)
 
 
 def publish_by_position(
@@ -38,6 +42,14 @@ def publish_by_position(
     return _send(encode_lines(lines.orderBy(*Sampler("line_id", seed).shuffled_order())), topic)
 
 
+def _sort_partitions(spark: SparkSession, inputs: str | Sequence[str]) -> int:
+    """The session's shuffle partitions, but fewer for a small input and more for a large one."""
+    size = filesystem.matched_bytes(spark, filesystem.first_existing(spark, inputs))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    worthwhile = min(configured, math.ceil(size / MIN_SORT_BYTES))
+    return max(1, worthwhile, math.ceil(size / MAX_SORT_BYTES))
+
+
 def _send(shuffled: DataFrame, topic: Topic) -> DataFrame:
     outbox = with_position(shuffled.select("line_id", "payload"), "send_no")
     topic.publish(outbox)

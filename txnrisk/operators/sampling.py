@@ -94,6 +94,18 @@ class Sampler:
         """Sort keys that put the rows in a random order without ties."""
         return [random_bits(self.key, "shuffle", self.seed), F.col(self.key)]
 
+    def shuffle(self, rows: DataFrame, partitions: int) -> DataFrame:
+        """Sort the rows by ``shuffled_order``, within and across partitions, reading them once.
+
+        ``orderBy`` reads them a second time to choose its ranges. The draws are uniform whatever
+        the keys are, so ranges of equal width already hold about equally many keys.
+        """
+        draw, key = self.shuffled_order()
+        # The upper 32 bits are exact as a double, so no draw is rounded out of the last range.
+        range_no = F.width_bucket(F.shiftright(draw, 32), F.lit(-(2**31)), F.lit(2**31), partitions)
+        in_ranges = rows.repartitionById(partitions, range_no.cast("int") - 1)
+        return in_ranges.sortWithinPartitions(draw, key)
+
     def undersample(self, rows: DataFrame) -> DataFrame:
         """Keep every fraud and about as many valid rows; drop all other labels."""
         before = count_classes(rows)

@@ -84,6 +84,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
+def matched_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all the files and folders that a path or glob pattern matches."""
+    system, location = _resolve(spark, pattern)
+    return sum(
+        match.getLen() if match.isFile() else system.getContentSummary(match.getPath()).getLength()
+        for match in system.globStatus(location) or ()
+    )
+
+
 class OwnFolder:
     """A folder that this run made under a fresh name: the only kind that is ever removed."""
 

@@ -31,6 +31,13 @@ def test_positions_have_no_gaps_across_partitions(spark, size):
     assert_same_rows(ordering.with_position(ordered, "place"), expected)
 
 
+@pytest.mark.parametrize("size", [0, 1, 2_000])
+def test_numbering_reports_how_many_rows_there_are(spark, size):
+    counts = []
+    ordering.with_position(spark.range(size).orderBy(F.desc("id")), "place", counts.append)
+    assert counts == [size]
+
+
 def test_running_totals_span_partitions_and_sections(spark, monkeypatch):
     monkeypatch.setattr(ordering, "SECTION_BITS", 4)
     rng = random.Random(5)

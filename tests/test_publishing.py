@@ -88,6 +88,29 @@ def test_messages_pass_through_one_working_table(spark, odd_lines, topic, tmp_pa
     assert sum("payload" in table.columns for table in working_tables) == 1
 
 
+@pytest.mark.parametrize(("lines", "sent"), [([], 0), (ODD_LINES, 341)])
+def test_the_number_sent_is_reported_without_another_job(
+    spark, topic, tmp_path, monkeypatch, caplog, lines, sent
+):
+    publish = topic.publish
+    context = spark.sparkContext
+
+    def publish_and_mark_later_jobs(records):
+        publish(records)
+        context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+
+    monkeypatch.setattr(topic, "publish", publish_and_mark_later_jobs)
+    path = table_path(write_tables(tmp_path, csv_lines=lines), "csv_lines")
+    try:
+        with caplog.at_level("INFO", "txnrisk"):
+            publishing.publish_exports(spark, path, topic)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert caplog.messages == [f"Sent {sent} messages"]
+    assert topic.read().count() == sent
+    assert context.statusTracker().getJobIdsForGroup(tmp_path.name) == []
+
+
 @pytest.mark.parametrize(
     ("path", "kilobytes", "tasks"),
     [("in/a.csv", 1, 1), ("in/a.csv", 2, 2), ("in", 10, 4), ("in/*.csv", 30, 6)],

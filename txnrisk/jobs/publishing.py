Report the number of sent messages without scanning them again

Symptom: After publishing, exports_to_live_alerts went over all its messages once more, only to log how many were sent.
Evidence: That count was 347,279 of the 2,436,749 rows read for 350,000 export lines, with a scan and an exchange of its own, although numbering the messages had just counted them.
Fix: with_position can hand its count to the caller, and publishing logs that number.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 522 -> 524 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.33 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 143 -> 109 MB; at 6 GB of input CPU 1921 -> 1340 s, shuffle 5.77 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 22.25 -> 13.95 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 513 -> 428 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.33 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 143 -> 109 MB.

@@ -51,7 +51,8 @@ def _sort_partitions(spark: SparkSession, inputs: str | Sequence[str]) -> int:
 
 
 def _send(shuffled: DataFrame, topic: Topic) -> DataFrame:
-    outbox = with_position(shuffled.select("line_id", "payload"), "send_no")
+    counts: list[int] = []
+    outbox = with_position(shuffled.select("line_id", "payload"), "send_no", on_count=counts.append)
     topic.publish(outbox)
-    log.info("Sent %d messages", outbox.count())
+    log.info("Sent %d messages", counts[0])
     return outbox.select("line_id", "send_no", "payload")

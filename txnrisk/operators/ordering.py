@@ -5,7 +5,7 @@ These operators cut the sequence into ranges, work on the ranges side by side an
 what lies before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,15 +20,20 @@ _ROW_BITS = 33
 SECTION_BITS = 16
 
 
-def with_position(ordered: DataFrame, name: str) -> DataFrame:
+def with_position(
+    ordered: DataFrame, name: str, on_count: Callable[[int], None] | None = None
+) -> DataFrame:
     """Number the rows of a sorted frame from 1, without gaps. The order must have no ties.
 
     Sorting reads its input twice, once to choose the ranges, so costly row-by-row work is best
-    done between the sort and this call.
+    done between the sort and this call. Numbering counts the rows anyway, and hands their number
+    to ``on_count``, which saves the caller a scan.
     """
     fixed = _with_slots(ordered)
     part = F.shiftright("_slot", _ROW_BITS).cast("int")
     sizes = dict(fixed.groupBy(part).count().collect())
+    if on_count is not None:
+        on_count(sum(sizes.values()))
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     starts = constant(list(accumulate(in_order, initial=1)), "array<bigint>")
     within_part = F.col("_slot").bitwiseAND((1 << _ROW_BITS) - 1)

@@ -68,7 +68,7 @@ def test_shuffling_reads_each_row_once_and_fills_its_partitions_evenly(spark):
 def test_odd_lines_are_sent_in_the_order_of_a_full_sort(
     spark, odd_lines, topic, monkeypatch, broadcast_bytes
 ):
-    monkeypatch.setattr(publishing, "MIN_SORT_BYTES", 100)
+    monkeypatch.setattr(publishing, "MIN_BYTES_PER_TASK", 100)
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", broadcast_bytes)
     messages = encode_by_header(read_export_lines(spark, odd_lines))
     in_order = tuples(messages.orderBy(*Sampler("line_id").shuffled_order()))
@@ -113,7 +113,7 @@ def test_the_number_sent_is_reported_without_another_job(
 
 @pytest.mark.parametrize(
     ("path", "kilobytes", "tasks"),
-    [("in/a.csv", 1, 1), ("in/a.csv", 2, 2), ("in", 10, 4), ("in/*.csv", 30, 6)],
+    [("in/a.csv", 1, 1), ("in/a.csv", 2, 1), ("in", 3, 2), ("in", 10, 4), ("in/*.csv", 30, 6)],
 )
 def test_sorting_tasks_grow_with_the_input(
     spark, topic, tmp_path, monkeypatch, path, kilobytes, tasks

Keep the batches of a small export full

Symptom: The one-pass shuffle behind exports_to_live_alerts spread a small CSV export over several topic files, so the scorer got half-filled batches.
Evidence: 3,000 messages at a batch size of 1,400 arrived as 777, 755, 748 and 720, because 1.75 MB of text was given four sorting tasks.
Fix: A sorting task gets at least 1 MB of CSV text, Spark's own minimum for a coalesced partition, or the library's usual 256 KB of a compressed table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 522 -> 524 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.33 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 143 -> 109 MB; at 6 GB of input CPU 1921 -> 1340 s, shuffle 5.77 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 22.25 -> 13.95 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 513 -> 428 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.33 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 143 -> 109 MB.

@@ -17,12 +17,14 @@ from txnrisk.operators.ordering import with_position
 from txnrisk.operators.sampling import Sampler
 from txnrisk.sources import filesystem
 from txnrisk.sources.csv_files import read_export_lines, read_standard_lines
+from txnrisk.sources.tables import MIN_BYTES_PER_TASK
 from txnrisk.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
-# The input that is worth a sorting task of its own, and the most that one takes: a default split.
-MIN_SORT_BYTES = 512 * 1024
+# The input of one sorting task, from Spark's smallest coalesced partition to its largest split.
+# Smaller tasks would scatter a small export over many partly filled topic files, and so batches.
+MIN_SORT_BYTES = 1024 * 1024
 MAX_SORT_BYTES = 128 * 1024 * 1024
 
 
@@ -44,10 +46,12 @@ def publish_by_position(
 
 def _sort_partitions(spark: SparkSession, inputs: str | Sequence[str]) -> int:
     """The session's shuffle partitions, but fewer for a small input and more for a large one."""
-    size = filesystem.matched_bytes(spark, filesystem.first_existing(spark, inputs))
+    path = filesystem.first_existing(spark, inputs)
+    size = filesystem.matched_bytes(spark, path)
+    # Parquet is compressed, so fewer of its bytes are worth a task.
+    least = MIN_BYTES_PER_TASK if path.rstrip("/").endswith(".parquet") else MIN_SORT_BYTES
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    worthwhile = min(configured, math.ceil(size / MIN_SORT_BYTES))
-    return max(1, worthwhile, math.ceil(size / MAX_SORT_BYTES))
+    return max(1, min(configured, size // least), math.ceil(size / MAX_SORT_BYTES))
 
 
 def _send(shuffled: DataFrame, topic: Topic) -> DataFrame:
